@@ -177,3 +177,44 @@ def invalid_request_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def host_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, HOST_LABELS)
+
+
+def robot_traffic_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's requests split by the host's label: robot, human, unlabeled."""
+    from accesslens.operators.labels import host_class_per_day
+
+    return host_class_per_day(latest_requests(spark, folder, ["ts", "host"]), host_labels(spark, folder))
+
+
+def top_human_urls_per_day(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """Each day's top urls after removing hosts labelled robot."""
+    from accesslens.operators.labels import without_robots
+
+    dated = _dated(spark, folder, ["host", "url"], drop_undated=True).where(F.col("url").isNotNull())
+    counts = without_robots(dated, host_labels(spark, folder), ["day", "url"])
+    return ranking.keep_top(counts, measure="hits", n=n, group=["day"])
+
+
+def approx_unique_visitors_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    from accesslens.operators.approx import approx_unique_visitors_per_day as estimate
+
+    return estimate(latest_requests(spark, folder, ["ts", "host"]))
+
+
+def approx_response_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from accesslens.operators.approx import approx_size_quantiles
+
+    return approx_size_quantiles(latest_requests(spark, folder, ["ts", "bytes"]))
+
+
+def approx_heavy_hitter_urls(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    from accesslens.operators.approx import heavy_hitter_urls
+
+    return heavy_hitter_urls(latest_requests(spark, folder, ["ts", "url"]), share)
+
+
+def sample_requests(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible uniform sample of the latest request versions."""
+    from accesslens.operators.approx import sample_by_key
+
+    return sample_by_key(latest_requests(spark, folder), fraction, seed)
