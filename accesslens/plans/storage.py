@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accesslens.operators import parse, ranking, records
+from accesslens.operators import parse, records
 from accesslens.plans.logs import access_lines
 from accesslens.plans.requests import request_records
 from accesslens.sources import fs, store
@@ -167,12 +167,16 @@ def update_daily_reports(spark: SparkSession, lines: DataFrame, state: str, n: i
         ranked = ranked.withColumn("rnk", F.col("rnk").cast("int"))
         # Every touched day has a key, so it gets rows unless n <= 0.
         store.overwrite_partitions(ranked, f"{state}/reports", ["day"])
-    spark.createDataFrame([(int(i),) for i in new_ids], "delivery_id BIGINT").write.mode("append").parquet(
-        f"{state}/processed"
-    )
+    mark_processed(spark, state, new_ids)
     return len(touched)
 
 
+def mark_processed(spark: SparkSession, state: str, delivery_ids: list[int]) -> None:
+    """Record deliveries as processed (the last step of an update)."""
+    rows = [(int(i),) for i in delivery_ids]
+    spark.createDataFrame(rows, "delivery_id BIGINT").write.mode("append").parquet(f"{state}/processed")
+
+
 def read_daily_reports_state(spark: SparkSession, state: str) -> DataFrame:
     schema = "report STRING, key STRING, hits BIGINT, rnk INT, day DATE"
     if not fs.exists(spark, f"{state}/reports"):

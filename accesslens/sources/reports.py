@@ -7,18 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# CSV dialect shared by writer and reader: a header line, fields with quotes,
-# commas or line breaks are quoted, and quotes are doubled inside them.  An
-# empty string is written as "" so it reads back as an empty string, not NULL.
+# CSV dialect: a header line; fields holding quotes, commas or line breaks
+# are quoted, with quotes doubled inside.  An empty string is written as ""
+# and a NULL as nothing at all, so the two stay apart.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "emptyValue": '""',
-    "nullValue": "",
     "lineSep": "\n",
     "encoding": "UTF-8",
 }
+_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "nullValue": ""}
+# On reading, only an unquoted empty field is NULL: the NULL marker is a
+# character that never stands alone in a report field, while "" reads as
+# the empty string.
+_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_csv_report(
@@ -42,13 +45,13 @@ def write_csv_report(
         frame = frame.repartition(1)
     if order_by:
         frame = frame.sortWithinPartitions(*order_by)
-    frame.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    frame.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a report written by :func:`write_csv_report` with its header."""
     return (
-        spark.read.options(**_CSV_OPTIONS)
+        spark.read.options(**_READ_OPTIONS)
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
         .option("enforceSchema", "false")
