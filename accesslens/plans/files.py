@@ -17,7 +17,7 @@ from accesslens.operators import parse, ranking
 from accesslens.plans.requests import top_urls_per_day
 from accesslens.sources import logfiles
 from accesslens.sources.reports import read_csv_report, write_csv_report
-from accesslens.sources.tables import ACCESS_LINES, MIRROR_LINES, table_path
+from accesslens.sources.tables import ACCESS_LINES, MIRROR_LINES, spread, table_path
 from accesslens.workspace import fresh_dir
 
 URL_REPORT_SCHEMA = "day DATE, url STRING, hits BIGINT, rnk INT"
@@ -64,7 +64,7 @@ def run_daily_reports(
     The parsed (day, url, host) columns are persisted so both reports read
     one parse, and released in any case, also when a write fails.
     """
-    parsed = parse.parse_log(lines.select(column), column=column, tz=tz).select("day", "url", "host")
+    parsed = parse.parse_log(spread(lines.select(column)), column=column, tz=tz).select("day", "url", "host")
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     paths = {"urls": f"{out_dir.rstrip('/')}/urls", "visitors": f"{out_dir.rstrip('/')}/visitors"}
     try:

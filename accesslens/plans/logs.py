@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import clf
 from accesslens.operators import compare, deliveries, parse, profile
-from accesslens.sources.tables import ACCESS_LINES, LOG_DELIVERIES, MIRROR_LINES, read_table
+from accesslens.sources.tables import ACCESS_LINES, LOG_DELIVERIES, MIRROR_LINES, read_table, spread
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,12 +24,12 @@ def log_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_access_log(spark: SparkSession, folder: str, tz: str = "UTC") -> DataFrame:
     """Typed requests from every primary log line with a usable timestamp."""
-    return parse.parse_log(access_lines(spark, folder).select("line"), tz=tz)
+    return parse.parse_log(spread(access_lines(spark, folder).select("line")), tz=tz)
 
 
 def quarantine_unparsed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Primary log lines the parse drops, with the reason."""
-    lines = access_lines(spark, folder)
+    lines = spread(access_lines(spark, folder))
     return parse.unparsed_lines(lines, keep=["file", "line_no", "delivery_id"]).select(
         "file", "line_no", "delivery_id", "line", "reason"
     )
@@ -84,7 +84,7 @@ def server_log_health(spark: SparkSession, folder: str) -> DataFrame:
 
     The manifest side has one row per delivery; the join is planned by
     Spark (broadcast when its statistics say it is small)."""
-    lines = access_lines(spark, folder).select("delivery_id", "received_at", "line")
+    lines = spread(access_lines(spark, folder).select("delivery_id", "received_at", "line"))
     marked = lines.select(
         "delivery_id",
         F.to_date("received_at").alias("day"),

@@ -13,6 +13,7 @@ from accesslens.operators import parse, records
 from accesslens.plans.logs import access_lines
 from accesslens.plans.requests import request_records
 from accesslens.sources import fs, store
+from accesslens.sources.tables import spread
 from accesslens.workspace import fresh_dir
 
 REQUEST_SCHEMA = (
@@ -28,7 +29,7 @@ def store_requests_by_day(lines: DataFrame, target: str, *, tz: str = "UTC") ->
     """Parse ``lines`` and write the requests partitioned by day into
     ``target``, replacing only the days the lines cover; rerunning on the
     same lines leaves the table as it was."""
-    store.overwrite_partitions(parse.parse_log(lines.select("line"), tz=tz), target, ["day"])
+    store.overwrite_partitions(parse.parse_log(spread(lines.select("line")), tz=tz), target, ["day"])
 
 
 def read_requests_by_day(spark: SparkSession, target: str) -> DataFrame:
@@ -51,7 +52,7 @@ def store_parsed_and_quarantined(lines: DataFrame, target: str, *, tz: str = "UT
     ``requests`` (parsed rows with file, line_no, delivery_id) and
     ``quarantine`` (dropped rows with the reason)."""
     keep = ["file", "line_no", "delivery_id"]
-    marked = parse.parse_with_status(lines, keep=keep, tz=tz).persist(StorageLevel.MEMORY_AND_DISK)
+    marked = parse.parse_with_status(spread(lines), keep=keep, tz=tz).persist(StorageLevel.MEMORY_AND_DISK)
     paths = {"requests": f"{target}/requests", "quarantine": f"{target}/quarantine"}
     try:
         marked.where(F.col("reason").isNull()).drop("reason", "line").write.mode("overwrite").parquet(
@@ -129,10 +130,11 @@ def update_daily_reports(spark: SparkSession, lines: DataFrame, state: str, n: i
     """Process the deliveries in ``lines`` not yet processed into the stored
     daily reports under ``state``; returns how many days were rewritten.
 
-    Each delivery's counts per (report, day, key) are stored in their own
-    partition (``partials``), written by dynamic partition overwrite, so
-    processing a delivery again after a stop replaces its counts instead of
-    adding them twice.  Only the days the new lines touch are re-ranked and
+    Each delivery's counts per (report, day, key) are stored in the
+    delivery's own partition (``partials``), written by dynamic partition
+    overwrite, so processing a delivery again after a stop replaces its
+    counts instead of adding them twice.  Re-ranking reads only the touched
+    days (a filter pushed into the Parquet scan).  Only the days the new lines touch are re-ranked and
     rewritten in ``reports``; other days keep their rows.  A delivery is
     marked processed last.
     """
@@ -140,7 +142,7 @@ def update_daily_reports(spark: SparkSession, lines: DataFrame, state: str, n: i
     pending = lines.select("delivery_id", "line")
     if done is not None:
         pending = pending.join(done, "delivery_id", "left_anti")
-    parsed = parse.parse_log(pending, keep=["delivery_id"], tz=tz)
+    parsed = parse.parse_log(spread(pending), keep=["delivery_id"], tz=tz)
     counts = None
     for report, key in REPORT_KEYS.items():
         part = (
@@ -155,7 +157,7 @@ def update_daily_reports(spark: SparkSession, lines: DataFrame, state: str, n: i
         new_ids = [r[0] for r in pending.select("delivery_id").distinct().collect()]
         if not new_ids:
             return 0
-        store.overwrite_partitions(counts, f"{state}/partials", ["day", "delivery_id"])
+        store.overwrite_partitions(counts, f"{state}/partials", ["delivery_id"])
         touched = [r[0] for r in counts.select("day").distinct().collect()]
     finally:
         counts.unpersist()

@@ -43,3 +43,18 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored table ``name`` of ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``frame`` spread over at least ``min_partitions`` tasks (default: the
+    session's parallelism) before CPU-heavy per-row work such as parsing.
+
+    A scan of a few large unsplittable files (gzip, single row group) gives
+    few tasks; a round-robin repartition then puts every core to work.  A
+    scan that already has enough partitions, as any large input does, is
+    returned unchanged, so no shuffle is added at scale."""
+    spark = frame.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= wanted:
+        return frame
+    return frame.repartition(wanted)
