@@ -28,17 +28,22 @@ HOST_SHAPE = r"^\s*(\S+)"
 IDENT_SHAPE = r"^\s*\S+\s+(\S+)"
 AUTH_USER_SHAPE = r"^\s*\S+\s+\S+\s+(\S+)"
 
-# After the timestamp: the quoted request, closed by the first quote that is
-# followed by a status (three digits or '-') and an optional size (digits or
-# '-') and then a blank or the line end, or by nothing but blanks.
-# Groups: 1 request, 2 status, 3 size.
+# After the first timestamp bracket: the quoted request, closed by the first
+# quote that is followed by a status (three digits or '-') and an optional
+# size (digits or '-') and then a blank or the line end, or by nothing but
+# blanks.  The whole line always matches; groups 1-3 (request, status,
+# size) are empty when a part is missing.
 TAIL_SHAPE = (
-    r"(?s)\[\d{1,2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\][^\"]*\""
-    r"(.*?)\"(?:\s+(\d{3}|-)(?:\s+(\d+|-))?(?:\s|$)|\s*$)"
+    r"(?s)^(?:.*?\[\d{1,2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\]"
+    r"(?:[^\"]*\"(.*?)\"(?:\s+(\d{3}|-)(?:\s+(\d+|-))?(?:\s|$)|\s*$))?)?.*$"
 )
+# The three groups, status and size first: they never hold the separator,
+# so a request holding it still splits into the right three parts.
+_TAIL_LAYOUT = "$2\u0000$3\u0000$1"
 
 BLANK_LINE = r"^\s*$"
 
+
 def _epoch_ntz() -> Column:
     """1970-01-01 00:00:00 as TIMESTAMP_NTZ."""
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
@@ -54,19 +59,18 @@ def host(line: Column) -> Column:
     return _field(line, HOST_SHAPE)
 
 
-def _run_unless_bracket(line: Column, pattern: str) -> Column:
-    run = _field(line, pattern)
+def _unless_bracket(run: Column) -> Column:
     return F.when(~run.startswith("["), run)
 
 
 def ident(line: Column) -> Column:
     """Second run, NULL when absent or when it opens the timestamp bracket."""
-    return _run_unless_bracket(line, IDENT_SHAPE)
+    return _unless_bracket(_field(line, IDENT_SHAPE))
 
 
 def auth_user(line: Column) -> Column:
     """Third run, NULL when absent or when it opens the timestamp bracket."""
-    return _run_unless_bracket(line, AUTH_USER_SHAPE)
+    return _unless_bracket(_field(line, AUTH_USER_SHAPE))
 
 
 def stamp_text(line: Column) -> Column:
@@ -100,9 +104,15 @@ def day(line: Column, tz: str = "UTC") -> Column:
     return F.to_date(event_time(line, tz))
 
 
+def tail_parts(line: Column) -> Column:
+    """[status, size, request] of the line, each '' when missing, from one
+    pass of the tail pattern."""
+    return F.split(F.regexp_replace(line, TAIL_SHAPE, _TAIL_LAYOUT), "\u0000", 3)
+
+
 def request(line: Column) -> Column:
-    """The quoted request text after the timestamp, or NULL."""
-    return F.regexp_extract(line, TAIL_SHAPE, 1)
+    """The quoted request text after the timestamp ('' when there is none)."""
+    return F.get(tail_parts(line), 2)
 
 
 def request_tokens(line: Column) -> Column:
@@ -113,12 +123,12 @@ def request_tokens(line: Column) -> Column:
 
 def status(line: Column) -> Column:
     """Status after the request as an int; NULL when absent or '-'."""
-    return F.regexp_extract(line, TAIL_SHAPE, 2).try_cast("int")
+    return F.get(tail_parts(line), 0).try_cast("int")
 
 
 def size(line: Column) -> Column:
     """Response size after the status as a bigint; NULL when absent or '-'."""
-    return F.regexp_extract(line, TAIL_SHAPE, 3).try_cast("bigint")
+    return F.get(tail_parts(line), 1).try_cast("bigint")
 
 
 def is_blank(line: Column) -> Column:
