@@ -63,6 +63,7 @@ def stationary_rank(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     max_rounds: int = 300,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph: (node, score), scores summing
     to 1, with teleport ``1 - damping`` spread evenly and the mass of
@@ -86,23 +87,21 @@ def stationary_rank(
             "node", F.coalesce("out", F.lit(False)).alias("out"), F.lit(1.0 / n).alias("score")
         )
     )
-    for _ in range(max_rounds):
+    base = (1.0 - damping) / n
+    for done in range(1, max_rounds + 1):
         dangling = scores.where(~F.col("out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         flow = moves.join(scores.select(F.col("node").alias("u"), "score"), "u").groupBy("v").agg(
             F.sum(F.col("p") * F.col("score")).alias("inflow")
         )
-        base = (1.0 - damping) / n
+        spread = F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(float(n)))
         updated = scores.join(flow.withColumnRenamed("v", "node"), "node", "left").select(
-            "node",
-            "out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(float(n)))).alias(
-                "score"
-            ),
-            F.col("score").alias("__old"),
+            "node", "out", (F.lit(base) + spread).alias("score"), F.col("score").alias("__old")
         )
         updated = _cut(updated)
-        change = updated.agg(F.sum(F.abs(F.col("score") - F.col("__old")))).collect()[0][0] or 0.0
         scores = updated.drop("__old")
-        if change < tolerance:
-            break
+        # The change is measured every few rounds only: one small job.
+        if done % check_every == 0 or done == max_rounds:
+            change = updated.agg(F.sum(F.abs(F.col("score") - F.col("__old")))).collect()[0][0] or 0.0
+            if change < tolerance:
+                break
     return scores.select(F.col("node").alias(src), "score")

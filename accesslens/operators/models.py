@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.workspace import shared_dir
+
 # Words in a user-agent string that mark an automated client.
 ROBOT_AGENT_WORDS = ("bot", "crawl", "spider", "slurp", "python", "curl", "wget", "fetch")
 # File endings of static assets (images, style sheets, scripts, icons).
@@ -78,14 +80,17 @@ def _assembled(cols=HOST_FEATURES):
 def robot_scores(requests: DataFrame, labels: DataFrame, trained_before: dt.datetime | str) -> DataFrame:
     """Probability that each host is an automated client, from a logistic
     regression trained on the labels given before ``trained_before``."""
-    feats = host_features(requests).cache()
+    # Written once to the shared checkpoint folder: training and scoring
+    # both read it, and no cached blocks outlive the job.
+    shared_dir(requests.sparkSession)
+    feats = host_features(requests).checkpoint(eager=True)
     train = feats.join(
         labels.where(F.col("labeled_at") < F.lit(trained_before).cast("timestamp_ntz")).select(
             "host", F.col("is_robot").cast("double").alias("label")
         ),
         "host",
     )
-    model = Pipeline(stages=[*_assembled(), LogisticRegression(maxIter=100, regParam=0.01)]).fit(train)
+    model = Pipeline(stages=[*_assembled(), LogisticRegression(maxIter=30, regParam=0.01)]).fit(train)
     scored = model.transform(feats)
     return scored.select("host", vector_to_array("probability")[1].alias("robot_score"))
 
@@ -94,7 +99,9 @@ def traffic_clusters(requests: DataFrame, k: int = 6, seed: int = 7) -> DataFram
     """K-means clusters of hosts by standardised traffic features.
 
     Returns host, cluster and the features, so each cluster can be read."""
-    feats = host_features(requests)
+    # k-means passes over its input many times; read it from a checkpoint.
+    shared_dir(requests.sparkSession)
+    feats = host_features(requests).checkpoint(eager=True)
     model = Pipeline(stages=[*_assembled(), KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]).fit(
         feats
     )

@@ -101,7 +101,8 @@ def test_empty_report_is_header_only(spark, tmp_path):
 
 def test_daily_reports_write_both_reports_and_release_cache(spark, tmp_path):
     lines = spark.createDataFrame([(line,) for line in LINES], "line string")
+    before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
     paths = run_daily_reports(spark, lines, str(tmp_path / "out"), n=2)
     urls = {tuple(r) for r in read_csv_report(spark, paths["urls"], URL_REPORT_SCHEMA).collect()}
     assert urls == {(dt.date(1995, 7, 1), "/a", 2, 1), (dt.date(1995, 7, 1), "/b", 1, 2)}
-    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == 0
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == before

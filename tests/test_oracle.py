@@ -78,10 +78,14 @@ def test_every_sql_file_has_a_job():
     assert {p.stem for p in SQL_FILES} <= set(JOBS)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: p.stem)
 def test_matches_reference_sql(spark, data_root, scale, sql_file):
+    """sf0.01 is the regular sample; 'odd', when present beside it, holds
+    NULLs, repeated rows and repeated keys."""
     folder = data_root / scale
+    if not folder.exists():
+        pytest.skip(f"no {scale} tables")
     got = rows_of_spark(JOBS[sql_file.stem](spark, str(folder)))
     expected = rows_of_duckdb(sql_file.read_text(), folder, TABLES)
     assert got == expected

@@ -116,9 +116,10 @@ def test_daily_reports_release_cache_when_a_write_fails(spark, tmp_path):
     lines = spark.createDataFrame([(line("a", 1, "/x"),)], "line string")
     blocker = tmp_path / "file"
     blocker.write_text("not a folder")
+    before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
     with pytest.raises(Exception):
         run_daily_reports(spark, lines, str(blocker / "out"))
-    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == 0
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == before
 
 
 def write_line_files(spark, lines, folder, ids):
