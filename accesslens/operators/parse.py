@@ -111,3 +111,9 @@ def parse_with_status(
     return lines.select(*[F.col(c) for c in keep], line.alias(column), *request_fields(column, tz)).withColumn(
         "reason", reason
     )
+
+
+def drop_undated(fields: DataFrame) -> DataFrame:
+    """The nine request columns of extracted fields, without rows that have
+    no day."""
+    return fields.select(*REQUEST_COLUMNS).where(F.col("day").isNotNull())

@@ -21,10 +21,34 @@ def count_by(frame: DataFrame, keys: Sequence[str], *, name: str = "hits") -> Da
     return frame.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def drop_null_keys(requests: DataFrame, key: str, *, day: str = "day") -> DataFrame:
+    """Only ``day`` and ``key``, without rows whose key is NULL."""
+    return requests.select(day, key).where(F.col(key).isNotNull())
+
+
+def rank_within_day(hits: DataFrame, *, day: str = "day", measure: str = "hits", rank_name: str = "rnk") -> DataFrame:
+    """Every row with its rank by descending ``measure`` within its day;
+    ties share a rank and leave gaps.
+
+    The rank is 1 plus the number of rows of the day with a larger measure,
+    so it is read off a per-day histogram of measure values (few distinct
+    values per day) and joined back.  No task has to sort all keys of a day,
+    however many there are."""
+    levels = hits.groupBy(day, measure).agg(F.count(F.lit(1)).alias("__rows"))
+    larger = Window.partitionBy(day).orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = levels.select(
+        F.col(day).alias("__day"),
+        F.col(measure).alias("__measure"),
+        (F.coalesce(F.sum("__rows").over(larger), F.lit(0)) + 1).cast("int").alias(rank_name),
+    )
+    same = F.col(day).eqNullSafe(F.col("__day")) & (F.col(measure) == F.col("__measure"))
+    return hits.join(levels, same).drop("__day", "__measure")
+
+
 def daily_hits(requests: DataFrame, key: str, *, day: str = "day") -> DataFrame:
     """Requests per (day, key), leaving out NULL keys; an empty string and a
     NULL day are groups like any other."""
-    return count_by(requests.where(F.col(key).isNotNull()).select(day, key), [day, key])
+    return count_by(drop_null_keys(requests, key, day=day), [day, key])
 
 
 def keep_top(

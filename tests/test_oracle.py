@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 import accesslens.plans as plans
-from accesslens.plans import files, learned, logs, requests, storage, streams, visits
+from accesslens.plans import fields, files, learned, logs, requests, storage, streams, visits
 from conftest import TABLES, rows_of_duckdb, rows_of_spark
 
 JOBS = {
@@ -14,6 +14,15 @@ JOBS = {
     "scan_with_fallback": files.log_table_with_fallback,
     "write_csv_report": files.write_url_report,
     "parse_log": logs.parse_access_log,
+    "extract_host": fields.extract_host,
+    "extract_identity": fields.extract_identity,
+    "extract_day": fields.extract_day,
+    "extract_request": fields.extract_request,
+    "extract_status": fields.extract_status,
+    "extract_bytes": fields.extract_bytes,
+    "drop_undated": fields.drop_undated,
+    "drop_null_keys": fields.drop_null_keys,
+    "rank_within_day": fields.rank_within_day,
     "quarantine_unparsed_lines": storage.quarantine_unparsed_lines,
     "request_quality_profile": logs.request_quality_profile,
     "table_diff": logs.diff_primary_backup,

@@ -71,3 +71,15 @@ def test_rank_filter_is_planned_as_group_limit(spark):
     plan = top_per_day(frame(spark, rows, "url"), "url", 2)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "Python" not in plan
+
+
+def test_uncut_rank_from_histogram(spark):
+    from accesslens.operators.ranking import rank_within_day
+
+    rows = [(None, "a", 5), (None, "b", 5), (None, "c", 1), (D3, "x", 3), (D3, "y", 7), (D3, "z", 3), (D3, "w", 1)]
+    hits = spark.createDataFrame(rows, "day date, url string, hits bigint")
+    got = {(r.day, r.url): r.rnk for r in rank_within_day(hits).collect()}
+    assert got == {
+        (None, "a"): 1, (None, "b"): 1, (None, "c"): 3,
+        (D3, "y"): 1, (D3, "x"): 2, (D3, "z"): 2, (D3, "w"): 4,
+    }
