@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accesslens.operators.joins import join_by_size
+
 
 def received_line_counts(lines: DataFrame) -> DataFrame:
     """Distinct ``line_no`` values per ``delivery_id``.
@@ -89,11 +91,12 @@ def assemble_complete_files(deliveries: DataFrame, primary: DataFrame, backup: D
         primary.select("delivery_id", "line_no", "line", F.lit("primary").alias("location"))
         .unionByName(backup.select("delivery_id", "line_no", "line", F.lit("backup").alias("location")))
     )
-    picked = located.join(chosen, ["delivery_id", "location"], "left_semi")
+    # One chosen delivery per file: small, broadcast when its size allows.
+    picked = join_by_size(located, chosen, ["delivery_id", "location"], "left_semi")
     # Within one delivery a line_no holds one text; keep one row per line_no.
     one = picked.groupBy("delivery_id", "location", "line_no").agg(F.min("line").alias("line"))
     files = deliveries.select("delivery_id", "file")
-    return one.join(files, "delivery_id").select("file", "line_no", "line", "location", "delivery_id")
+    return join_by_size(one, files, "delivery_id").select("file", "line_no", "line", "location", "delivery_id")
 
 
 def reconcile_locations(primary: DataFrame, backup: DataFrame) -> DataFrame:

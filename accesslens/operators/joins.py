@@ -1,0 +1,42 @@
+"""Joins whose small side is broadcast only behind a size check.
+
+A broadcast ships one side whole to every task, so it is used only when
+Catalyst's size estimate of that side is known and below a bound; otherwise
+the join stays a shuffle join, which adaptive execution may still turn into
+a broadcast at run time or split when one key is skewed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest estimated size of a side that is broadcast on purpose.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(frame: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``frame``'s optimized plan, if known."""
+    try:
+        stats = frame._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return None
+
+
+def join_by_size(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "inner",
+    *,
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Join, broadcasting ``small`` only when its estimated size is known
+    and below ``limit_bytes``."""
+    size = estimated_bytes(small)
+    if size is not None and size <= limit_bytes:
+        small = F.broadcast(small)
+    return big.join(small, on, how)

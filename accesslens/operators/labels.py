@@ -3,9 +3,8 @@
 Requests are first aggregated per host (and day or url), so a host that
 sends a large share of all traffic becomes a handful of rows before it
 meets the labels; the join then moves aggregates, not requests.  The label
-table has one row per host.  It is broadcast only when its estimated size is
-below a bound (see :func:`join_by_size`); otherwise the join is a shuffle
-join that adaptive execution may still switch to broadcast at run time.
+table has one row per host and is broadcast only behind a size check
+(:func:`accesslens.operators.joins.join_by_size`).
 """
 
 from __future__ import annotations
@@ -15,34 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest estimated size of a side that is broadcast on purpose.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-
-def estimated_bytes(frame: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``frame``'s optimized plan, if known."""
-    try:
-        stats = frame._jdf.queryExecution().optimizedPlan().stats()
-        return int(str(stats.sizeInBytes()))
-    except Exception:
-        return None
-
-
-def join_by_size(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    limit_bytes: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
-    """Join, broadcasting ``small`` only when its estimated size is known
-    and below ``limit_bytes``."""
-    size = estimated_bytes(small)
-    if size is not None and size <= limit_bytes:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
+from accesslens.operators.joins import join_by_size
 
 def host_class_per_day(requests: DataFrame, labels: DataFrame) -> DataFrame:
     """Per (day, host_class): requests, distinct hosts and share of the day.

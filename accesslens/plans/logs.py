@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions import clf
 from accesslens.operators import compare, deliveries, parse, profile
+from accesslens.operators.joins import join_by_size
 from accesslens.sources.tables import ACCESS_LINES, LOG_DELIVERIES, MIRROR_LINES, read_table, spread
 
 
@@ -82,8 +83,9 @@ def server_log_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per edge server and UTC day of arrival: deliveries, lines, and the
     lines the parse can't read.
 
-    The manifest side has one row per delivery; the join is planned by
-    Spark (broadcast when its statistics say it is small)."""
+    The manifest has one row per delivery; it is broadcast when its
+    estimated size allows, so a delivery holding many lines does not load
+    one task of a shuffle join."""
     lines = spread(access_lines(spark, folder).select("delivery_id", "received_at", "line"))
     marked = lines.select(
         "delivery_id",
@@ -91,7 +93,7 @@ def server_log_health(spark: SparkSession, folder: str) -> DataFrame:
         clf.epoch_seconds(F.col("line")).isNull().alias("__unparsed"),
     )
     servers = log_deliveries(spark, folder).select("delivery_id", "server")
-    health = marked.join(servers, "delivery_id").groupBy("server", "day").agg(
+    health = join_by_size(marked, servers, "delivery_id").groupBy("server", "day").agg(
         F.countDistinct("delivery_id").alias("deliveries"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if("__unparsed").alias("unparsed"),
