@@ -162,7 +162,8 @@ def update_daily_reports(spark: SparkSession, lines: DataFrame, state: str, n: i
     finally:
         counts.unpersist()
     if touched:
-        partials = spark.read.parquet(f"{state}/partials").where(F.col("day").isin(touched))
+        schema = "day DATE, key STRING, hits BIGINT, report STRING, delivery_id BIGINT"
+        partials = spark.read.schema(schema).parquet(f"{state}/partials").where(F.col("day").isin(touched))
         totals = partials.groupBy("report", "day", "key").agg(F.sum("hits").cast("bigint").alias("hits"))
         window = Window.partitionBy("report", "day").orderBy(F.col("hits").desc())
         ranked = totals.withColumn("rnk", F.rank().over(window)).where(F.col("rnk") <= F.lit(int(n)))

@@ -97,7 +97,11 @@ def ingest_requests(spark: SparkSession, source: str, state: str, *, tz: str = "
 
 def read_ingested_requests(spark: SparkSession, state: str) -> DataFrame:
     cols = ["file", "line_no", "delivery_id", *parse.REQUEST_COLUMNS]
-    return spark.read.parquet(f"{state}/requests").select(*cols)
+    schema = (
+        "file STRING, line_no BIGINT, delivery_id BIGINT, host STRING, ident STRING, auth_user STRING, "
+        "day DATE, method STRING, url STRING, protocol STRING, status INT, bytes BIGINT, batch_id INT"
+    )
+    return spark.read.schema(schema).parquet(f"{state}/requests").select(*cols)
 
 
 # --- each day's top URLs kept current ---------------------------------------------
@@ -128,7 +132,8 @@ def track_top_urls(spark: SparkSession, source: str, state: str, n: int = 2, *,
             touched = [r[0] for r in counts.select("day").distinct().collect()]
         finally:
             counts.unpersist()
-        stored = spark.read.parquet(counts_path).where(F.col("day").isin(touched))
+        stored = spark.read.schema("day DATE, url STRING, hits BIGINT, batch_id INT").parquet(counts_path)
+        stored = stored.where(F.col("day").isin(touched))
         totals = stored.groupBy("day", "url").agg(F.sum("hits").cast("bigint").alias("hits"))
         store.overwrite_partitions(rank_top_keys(totals, n), ranking_path, ["day"])
 
@@ -144,6 +149,10 @@ def read_top_urls(spark: SparkSession, ranking_path: str) -> DataFrame:
 # --- hourly counts with a lateness bound -------------------------------------------
 
 LATENESS_SECONDS = 24 * 3600
+# State tables of the hourly counts; read with their schema, since a batch
+# may write an empty table.
+_HOUR_COUNTS = "window_t BIGINT, requests BIGINT, bytes BIGINT, batch_id INT"
+_ARRIVAL_MARKS = "received_at TIMESTAMP_NTZ, max_t BIGINT, batch_id INT"
 
 
 def count_hours(
@@ -175,7 +184,8 @@ def count_hours(
             marks_here = timed.groupBy("received_at").agg(F.max("t").alias("max_t"))
             earlier = None
             if fs.exists(spark, paths["marks"]):
-                earlier = spark.read.parquet(paths["marks"]).where(F.col("batch_id") != F.lit(int(batch_id)))
+                earlier = spark.read.schema(_ARRIVAL_MARKS).parquet(paths["marks"])
+                earlier = earlier.where(F.col("batch_id") != F.lit(int(batch_id)))
                 earlier = earlier.select("received_at", "max_t")
             all_marks = marks_here if earlier is None else earlier.unionByName(marks_here)
             # One row per arrival time: bounded by the number of deliveries.
@@ -190,15 +200,16 @@ def count_hours(
             )
             _write_batch(hours, paths["counts"], batch_id)
             _write_batch(marks_here, paths["marks"], batch_id)
-            watermark = spark.read.parquet(paths["marks"]).agg(F.max("max_t")).collect()[0][0]
+            watermark = spark.read.schema(_ARRIVAL_MARKS).parquet(paths["marks"]).agg(F.max("max_t")).collect()[0][0]
             if watermark is not None:
                 limit = watermark - int(lateness_seconds)
-                totals = spark.read.parquet(paths["counts"]).groupBy("window_t").agg(
+                totals = spark.read.schema(_HOUR_COUNTS).parquet(paths["counts"]).groupBy("window_t").agg(
                     F.sum("requests").cast("bigint").alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")
                 )
                 closed_now = totals.where(F.col("window_t") + 3600 <= F.lit(limit))
                 if fs.exists(spark, paths["closed"]):
-                    done = spark.read.parquet(paths["closed"]).where(F.col("batch_id") != F.lit(int(batch_id)))
+                    done = spark.read.schema(_HOUR_COUNTS).parquet(paths["closed"])
+                    done = done.where(F.col("batch_id") != F.lit(int(batch_id)))
                     closed_now = closed_now.join(done.select("window_t"), "window_t", "left_anti")
                 _write_batch(closed_now, paths["closed"], batch_id)
         finally:
@@ -209,7 +220,7 @@ def count_hours(
 
 
 def read_hour_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    totals = spark.read.parquet(counts_path).groupBy("window_t").agg(
+    totals = spark.read.schema(_HOUR_COUNTS).parquet(counts_path).groupBy("window_t").agg(
         F.sum("requests").cast("bigint").alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")
     )
     start = F.timestamp_add("SECOND", F.col("window_t"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
@@ -234,6 +245,7 @@ def upsert_records(spark: SparkSession, source: str, table: str, state: str) ->
 # --- visits emitted when they end ------------------------------------------------------
 
 VISIT_GAP = "30 minutes"
+VISIT_SCHEMA = "host STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, requests BIGINT, distinct_urls BIGINT"
 
 
 def visit_sessions(

@@ -168,3 +168,61 @@ def test_stream_upserts_equal_latest_versions(spark, tmp_path):
     jobs.upsert_records(spark, f"{source}/*", table, state)
     jobs.upsert_records(spark, f"{source}/*", table, state)
     assert rows_of(store.read_snapshot(spark, table)) == rows_of(latest_versions(frame))
+
+
+def test_hourly_stream_drops_late_lines_and_closes_windows_once(spark, tmp_path):
+    def at(day, hour, minute=0):
+        return f'h - - [{day:02d}/Jul/2024:{hour:02d}:{minute:02d}:00 +0000] "GET /a HTTP/1.0" 200 5'
+
+    deliveries = {
+        1: [at(1, 10), at(1, 11)],
+        2: [at(3, 12), at(1, 9)],          # 1 Jul 09:00 is more than 24 h before 1 Jul 11:00? no: kept
+        3: [at(1, 11, 30), at(3, 13)],     # 1 Jul 11:30 is more than 24 h before 3 Jul 12:00: late
+        4: [at(5, 0)],
+    }
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    for delivery, lines in deliveries.items():
+        rows = [("f", i, text, delivery) for i, text in enumerate(lines)]
+        frame = spark.createDataFrame(rows, "file string, line_no bigint, line string, delivery_id bigint")
+        frame = frame.selectExpr(
+            "file", "line_no", "line", "delivery_id",
+            f"TIMESTAMP_NTZ'2024-08-01 00:00:00' + make_interval(0, 0, 0, 0, {delivery}, 0, 0) AS received_at",
+        )
+        frame.coalesce(1).write.parquet(f"{source}/d{delivery}")
+        paths = jobs.count_hours(spark, f"{source}/*", state)
+    counts = {r.window_start: (r.requests, r.bytes) for r in jobs.read_hour_counts(spark, paths["counts"]).collect()}
+    assert counts == {
+        dt.datetime(2024, 7, 1, 9): (1, 5),
+        dt.datetime(2024, 7, 1, 10): (1, 5),
+        dt.datetime(2024, 7, 1, 11): (1, 5),
+        dt.datetime(2024, 7, 3, 12): (1, 5),
+        dt.datetime(2024, 7, 3, 13): (1, 5),
+        dt.datetime(2024, 7, 5, 0): (1, 5),
+    }
+    closed = spark.read.parquet(paths["closed"]).collect()
+    windows = [r.window_t for r in closed]
+    assert len(windows) == len(set(windows))
+    # The watermark is 5 Jul 00:00 minus 24 h: windows ending by 4 Jul 00:00 are closed.
+    assert sorted(windows) == sorted(
+        int((w - dt.datetime(1970, 1, 1)).total_seconds()) for w in counts if w < dt.datetime(2024, 7, 3, 23)
+    )
+
+
+def test_streamed_visits_match_batch_visits_once_ended(spark, tmp_path):
+    from accesslens.operators.visits import sessionize
+
+    rows = []
+    rid = 0
+    for host, starts in (("a", [0, 10, 50, 200]), ("b", [5, 6, 7, 100, 101]), ("c", [300])):
+        for minute in starts:
+            rid += 1
+            ts = T + dt.timedelta(minutes=minute)
+            rows.append((rid, host, "-", "-", ts, "GET", f"/{minute % 3}", "HTTP/1.0", 200, 1, "-", "ua", "s", ts))
+    frame = spark.createDataFrame(rows, jobs.RECORD_SCHEMA)
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    frame.write.parquet(f"{source}/a")
+    streamed = spark.read.parquet(jobs.visit_sessions(spark, f"{source}/*", state))
+    batch = sessionize(frame.select("request_id", "host", "ts", "url"))
+    got = sorted(tuple(r) for r in streamed.collect())
+    ended = [r for r in sorted(tuple(r) for r in batch.collect()) if r[2] <= T + dt.timedelta(minutes=300 - 90)]
+    assert got == ended
