@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 IPV4_SHAPE = r"^\d+\.\d+\.\d+\.\d+$"
+# Scheme, optional user info, then the host part of an absolute URL.
+URL_HOST_SHAPE = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
 def utc_day(ts: Column) -> Column:
@@ -59,3 +61,8 @@ def size_bucket(size: Column) -> Column:
     Uses the bit length of the integer, not a floating logarithm, so exact
     powers of two never fall into the bucket below."""
     return F.when(size == 0, F.lit(-1)).otherwise((F.length(F.bin(size)) - 1).cast("int"))
+
+
+def url_site(url: Column) -> Column:
+    """Lower-cased host part of an absolute URL, NULL when it has none."""
+    return F.lower(F.nullif(F.regexp_extract(url, URL_HOST_SHAPE, 1), F.lit("")))

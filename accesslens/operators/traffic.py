@@ -276,3 +276,37 @@ def robots_txt_fetchers(requests: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
     )
     return per_host.where(F.col("fetches") > 0)
+
+
+def referrer_site_rollup(requests: DataFrame) -> DataFrame:
+    """Requests and distinct visitors per referring site (host part of the
+    referrer URL, lower-cased), with the site's share of referred requests.
+    Referrers that are NULL or '-' are not referrals; referrers without a
+    readable site form the NULL group."""
+    referred = requests.where(F.col("referrer").isNotNull() & (F.col("referrer") != "-"))
+    sites = referred.withColumn("site", web.url_site(F.col("referrer")))
+    counts = sites.groupBy("site").agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("host").alias("visitors"))
+    return with_global_share(counts)
+
+
+def url_status_changes(requests: DataFrame) -> DataFrame:
+    """Days on which a url's dominant status differs from its dominant status
+    on the url's previous day with requests.
+
+    The dominant status of a (url, day) is its most frequent non-NULL status,
+    the smallest one among ties.  The window runs per url over one row per
+    active day, so a popular url stays small here."""
+    dated = _dated(requests).where(F.col("url").isNotNull() & F.col("status").isNotNull())
+    per_status = dated.groupBy("url", "day", "status").agg(F.count(F.lit(1)).alias("__n"))
+    dominant = per_status.groupBy("url", "day").agg(
+        F.max_by("status", F.struct(F.col("__n"), -F.col("status"))).alias("status")
+    )
+    previous = Window.partitionBy("url").orderBy("day")
+    flagged = dominant.select(
+        "url",
+        "day",
+        F.lag("day").over(previous).alias("prev_day"),
+        F.lag("status").over(previous).alias("prev_status"),
+        "status",
+    )
+    return flagged.where(F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status")))

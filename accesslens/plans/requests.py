@@ -142,6 +142,14 @@ def user_agent_share(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.user_agent_share(latest_requests(spark, folder, ["user_agent", "host"]))
 
 
+def referrer_site_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.referrer_site_rollup(latest_requests(spark, folder, ["referrer", "host"]))
+
+
+def url_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.url_status_changes(latest_requests(spark, folder, ["ts", "url", "status"]))
+
+
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Arrival lags over every stored record: each copy is an arrival."""
     return traffic.late_arrival_profile(request_records(spark, folder).select("ts", "logged_at"))

@@ -57,6 +57,8 @@ JOBS = {
     "top_referrers_per_day": requests.top_referrers_per_day,
     "user_agent_share": requests.user_agent_share,
     "late_arrival_profile": requests.late_arrival_profile,
+    "referrer_site_rollup": requests.referrer_site_rollup,
+    "url_status_changes": requests.url_status_changes,
     "traffic_anomaly_days": requests.traffic_anomaly_days,
     "error_burst_hosts": requests.error_burst_hosts,
     "robots_txt_fetchers": requests.robots_txt_fetchers,
