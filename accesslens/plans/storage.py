@@ -143,15 +143,19 @@ def update_daily_reports(spark: SparkSession, lines: DataFrame, state: str, n: i
     if done is not None:
         pending = pending.join(done, "delivery_id", "left_anti")
     parsed = parse.parse_log(spread(pending), keep=["delivery_id"], tz=tz)
-    counts = None
-    for report, key in REPORT_KEYS.items():
-        part = (
-            parsed.where(F.col(key).isNotNull())
-            .groupBy("delivery_id", "day", F.col(key).alias("key"))
-            .agg(F.count(F.lit(1)).alias("hits"))
-            .withColumn("report", F.lit(report))
-        )
-        counts = part if counts is None else counts.unionByName(part)
+    # One pass over the parsed lines feeds both reports: each request gives
+    # a (report, key) pair per report, counted in a single aggregation.
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(report).alias("report"), F.col(key).alias("key")) for report, key in REPORT_KEYS.items()])
+    )
+    counts = (
+        parsed.select("delivery_id", "day", pairs.alias("p"))
+        .where(F.col("p.key").isNotNull())
+        .groupBy("delivery_id", "day", F.col("p.report").alias("report"), F.col("p.key").alias("key"))
+        .agg(F.count(F.lit(1)).alias("hits"))
+        # A delivery's counts land in a few files of its own partition.
+        .repartition("delivery_id", "day")
+    )
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_ids = [r[0] for r in pending.select("delivery_id").distinct().collect()]

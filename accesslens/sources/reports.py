@@ -17,11 +17,24 @@ _CSV_OPTIONS = {
     "lineSep": "\n",
     "encoding": "UTF-8",
 }
-_WRITE_OPTIONS = {**_CSV_OPTIONS, "emptyValue": '""', "nullValue": ""}
+_WRITE_OPTIONS = {
+    **_CSV_OPTIONS,
+    "emptyValue": '""',
+    "nullValue": "",
+    # The writer trims values by default; report keys stay verbatim.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # On reading, only an unquoted empty field is NULL: the NULL marker is a
 # character that never stands alone in a report field, while "" reads as
 # the empty string.
-_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+_READ_OPTIONS = {
+    **_CSV_OPTIONS,
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv_report(

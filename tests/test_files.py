@@ -73,6 +73,8 @@ def test_csv_report_round_trip(spark, tmp_path):
         (day, "", 4, 2),
         (day, "/café/日本", 4, 2),
         (day, "/" + "x" * 5000, 1, 4),
+        (day, " /spaced out ", 1, 4),
+        (day, "/line\nbreak", 1, 4),
         (None, "/nullday", 3, 1),
     ]
     report = spark.createDataFrame(rows, URL_REPORT_SCHEMA)
@@ -86,6 +88,8 @@ def test_csv_report_round_trip(spark, tmp_path):
         (day, 'a,b "quoted"', 5, 1),
         (day, "", 4, 2),
         (day, "/café/日本", 4, 2),
+        (day, " /spaced out ", 1, 4),
+        (day, "/line\nbreak", 1, 4),
         (day, "/" + "x" * 5000, 1, 4),
     ]
 
