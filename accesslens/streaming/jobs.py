@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from accesslens.functions import clf
 from accesslens.operators import parse, records
 from accesslens.sources import fs, store
+from accesslens.sources.tables import spread
 
 LINE_SCHEMA = "file STRING, line_no BIGINT, line STRING, delivery_id BIGINT, received_at TIMESTAMP_NTZ"
 RECORD_SCHEMA = (
@@ -82,7 +83,7 @@ def ingest_requests(spark: SparkSession, source: str, state: str, *, tz: str = "
     keep = ["file", "line_no", "delivery_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marked = parse.parse_with_status(batch, keep=keep, tz=tz).cache()
+        marked = parse.parse_with_status(spread(batch), keep=keep, tz=tz).cache()
         try:
             _write_batch(marked.where(F.col("reason").isNull()).drop("reason", "line"), paths["requests"], batch_id)
             _write_batch(
@@ -123,7 +124,7 @@ def track_top_urls(spark: SparkSession, source: str, state: str, n: int = 2, *,
     counts_path, ranking_path = f"{state}/counts", f"{state}/ranking"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse.parse_log(batch.select("line"), tz=tz).where(F.col("url").isNotNull())
+        parsed = parse.parse_log(spread(batch.select("line")), tz=tz).where(F.col("url").isNotNull())
         counts = parsed.groupBy("day", "url").agg(F.count(F.lit(1)).alias("hits")).cache()
         try:
             if counts.isEmpty():
@@ -176,7 +177,7 @@ def count_hours(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seconds = clf.epoch_seconds(F.col("line"))
-        timed = batch.select("received_at", seconds.alias("t"), clf.size(F.col("line")).alias("bytes")).where(
+        timed = spread(batch).select("received_at", seconds.alias("t"), clf.size(F.col("line")).alias("bytes")).where(
             F.col("t").isNotNull()
         )
         timed = timed.cache()
