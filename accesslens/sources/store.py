@@ -3,17 +3,20 @@
 Plain Parquet has no MERGE, so a keyed table is kept as numbered snapshots
 plus one commit marker per merged batch:
 
-    <table>/snapshot-000007/   the Parquet data of one version
-    <table>/_commits/<batch>   names the snapshot that batch produced
-
-Merging a batch writes the next snapshot in full and only then its marker,
-so a stop at any point leaves the last committed snapshot intact; a batch
-whose marker exists is skipped, so a batch merged twice changes nothing and
-a restarted job neither loses nor repeats a batch.
+    <table>/snapshot-000007-<id>/   the Parquet data of one version
+    <table>/_commits/<batch>        names the snapshot that batch produced
+
+Merging a batch writes the next snapshot, under a name no earlier attempt
+used, in full and only then its marker, so a stop at any point leaves the
+last committed snapshot intact; a batch whose marker exists is skipped, so a
+batch merged twice changes nothing and a restarted job neither loses nor
+repeats a batch.  Nothing is ever deleted: an attempt cut short leaves an
+uncommitted folder that no reader looks at.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,11 @@ SNAPSHOT_PREFIX = "snapshot-"
 
 
 def _snapshot_name(seq: int) -> str:
-    return f"{SNAPSHOT_PREFIX}{seq:06d}"
+    return f"{SNAPSHOT_PREFIX}{seq:06d}-{uuid.uuid4().hex[:12]}"
+
+
+def _snapshot_seq(name: str) -> int:
+    return int(name[len(SNAPSHOT_PREFIX):].split("-")[0])
 
 
 def committed_snapshot(spark: SparkSession, table: str) -> str | None:
@@ -34,7 +41,7 @@ def committed_snapshot(spark: SparkSession, table: str) -> str | None:
     if not markers:
         return None
     names = [fs.read_text(spark, f"{table}/{COMMITS}/{m}").strip() for m in markers]
-    return max(names)
+    return max(names, key=_snapshot_seq)
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
@@ -68,10 +75,10 @@ def merge_batch(
     rows = batch
     if current_name is not None:
         rows = spark.read.parquet(f"{table}/{current_name}").unionByName(batch)
-    seq = 0 if current_name is None else int(current_name[len(SNAPSHOT_PREFIX):]) + 1
-    target = f"{table}/{_snapshot_name(seq)}"
-    combine(rows).write.mode("overwrite").parquet(target)
-    fs.write_text(spark, f"{table}/{COMMITS}/{batch_id}", _snapshot_name(seq))
+    seq = 0 if current_name is None else _snapshot_seq(current_name) + 1
+    name = _snapshot_name(seq)
+    combine(rows).write.mode("errorifexists").parquet(f"{table}/{name}")
+    fs.write_text(spark, f"{table}/{COMMITS}/{batch_id}", name)
     return True
 
 

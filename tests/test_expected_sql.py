@@ -1,5 +1,5 @@
-"""Every query with reference SQL returns the same rows as DuckDB running
-that SQL over the same Parquet tables."""
+"""Every query with expected-result SQL beside it returns the same rows as
+DuckDB running that SQL over the same Parquet tables."""
 
 from pathlib import Path
 
@@ -91,7 +91,7 @@ def test_every_sql_file_has_a_job():
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda p: p.stem)
-def test_matches_reference_sql(spark, data_root, scale, sql_file):
+def test_matches_expected_sql(spark, data_root, scale, sql_file):
     """sf0.01 is the regular sample; 'odd', when present beside it, holds
     NULLs, repeated rows and repeated keys."""
     folder = data_root / scale

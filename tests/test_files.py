@@ -10,6 +10,7 @@ from accesslens.plans.files import URL_REPORT_SCHEMA, read_log_table, run_daily_
 from accesslens.sources.logfiles import NoReadableLocation, read_log_lines
 from accesslens.sources.reports import csv_part_files, read_csv_report, write_csv_report
 
+# Log lines made up for the test.
 LINES = [
     'a.example - - [01/Jul/1995:10:00:00 -0400] "GET /a HTTP/1.0" 200 10',
     "",

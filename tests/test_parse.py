@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from accesslens.operators.parse import REQUEST_COLUMNS, parse_log, parse_with_status, unparsed_lines
 
+# Log lines in these tests are made up for the test.
 PREFIX = "a.example - - [01/Jul/1995:10:00:00 -0400]"
 BASE = dict(
     host="a.example", ident="-", auth_user="-", day=dt.date(1995, 7, 1), method="GET", url="/a",

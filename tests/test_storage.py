@@ -53,6 +53,7 @@ def test_merge_resumes_after_a_stop_before_commit(spark, tmp_path):
     assert rows_of(store.read_snapshot(spark, table)) == [(1, "a", 200, T)]
 
 
+# Log lines made up for the test.
 def line(host, day, url):
     return f'{host} - - [{day:02d}/Jul/2024:10:00:00 +0000] "GET {url} HTTP/1.0" 200 1'
 

@@ -37,6 +37,7 @@ def brute_force(rows, gap=dt.timedelta(minutes=30)):
     return sorted(visits), moves, {u: tuple(c) for u, c in ends.items()}
 
 
+# Requests made up for the test.
 def make_rows(seed=3, n=600):
     rng = random.Random(seed)
     start = dt.datetime(2024, 6, 1, 23, 0, 0)
