@@ -12,14 +12,17 @@ from accesslens.sources.tables import ACCESS_LINES, LOG_DELIVERIES, MIRROR_LINES
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered log lines at the primary location."""
     return read_table(spark, folder, ACCESS_LINES)
 
 
 def mirror_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered log lines at the backup location."""
     return read_table(spark, folder, MIRROR_LINES)
 
 
 def log_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery manifest: one row per delivered file copy."""
     return read_table(spark, folder, LOG_DELIVERIES)
 
 
@@ -64,18 +67,21 @@ def dedupe_delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivery's received lines against the count its sender declared."""
     return deliveries.validate_deliveries(
         log_deliveries(spark, folder), access_lines(spark, folder), mirror_lines(spark, folder)
     )
 
 
 def assemble_complete_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One complete copy of every file, primary when whole, else the best copy."""
     return deliveries.assemble_complete_files(
         log_deliveries(spark, folder), access_lines(spark, folder), mirror_lines(spark, folder)
     )
 
 
 def reconcile_primary_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file held at both locations: lines that match, differ, or exist on one side."""
     return deliveries.reconcile_locations(access_lines(spark, folder), mirror_lines(spark, folder))
 
 

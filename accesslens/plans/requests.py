@@ -71,82 +71,102 @@ def missing_values_of_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_request_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, bytes and error responses per UTC clock hour."""
     return traffic.hourly_request_counts(latest_requests(spark, folder, ["ts", "bytes", "status"]))
 
 
 def daily_traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: requests, distinct visitors and URLs, bytes, client and server errors."""
     return traffic.daily_traffic_summary(latest_requests(spark, folder, ["ts", "host", "url", "bytes", "status"]))
 
 
 def status_class_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's requests per status class (1xx-5xx, invalid) with their share."""
     return traffic.status_class_per_day(latest_requests(spark, folder, ["ts", "status"]))
 
 
 def top_not_found_urls_per_day(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Each day's URLs with the most 404 responses, top ``n`` with ties (broken links)."""
     return traffic.top_not_found_urls_per_day(latest_requests(spark, folder, ["ts", "url", "status"]), n)
 
 
 def error_rate_per_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, 4xx/5xx errors and error rate of every URL over the whole period."""
     return traffic.error_rate_per_url(latest_requests(spark, folder, ["url", "status"]))
 
 
 def top_bandwidth_visitors_per_day(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Each day's hosts that were served the most bytes, top ``n`` with ties."""
     return traffic.top_bandwidth_visitors_per_day(latest_requests(spark, folder, ["ts", "host", "bytes"]), n)
 
 
 def top_urls_overall(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The most requested URLs over the whole period, top ``n`` with ties."""
     return traffic.top_urls_overall(latest_requests(spark, folder, ["url"]), n)
 
 
 def top_paths_per_day(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
+    """Each day's most requested paths (query strings ignored), top ``n`` with ties."""
     return traffic.top_paths_per_day(latest_requests(spark, folder, ["ts", "url"]), n)
 
 
 def busiest_hour_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's busiest UTC hour(s) by requests."""
     return traffic.busiest_hour_per_day(latest_requests(spark, folder, ["ts"]))
 
 
 def new_urls_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: URLs requested for the first time, and all distinct URLs."""
     return traffic.new_urls_per_day(latest_requests(spark, folder, ["ts", "url"]))
 
 
 def rolling_7day_url_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (url, day): that day's requests and those of the trailing seven days."""
     return traffic.rolling_7day_url_hits(latest_requests(spark, folder, ["ts", "url"]))
 
 
 def url_day_over_day_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (url, day): requests, the previous calendar day's requests and the change."""
     return traffic.url_day_over_day_change(latest_requests(spark, folder, ["ts", "url"]))
 
 
 def host_domain_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and distinct hosts per visitor domain (ipv4/ipv6 for bare addresses)."""
     return traffic.host_domain_rollup(latest_requests(spark, folder, ["host"]))
 
 
 def auth_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per authenticated user and day: requests and distinct hosts used."""
     return traffic.auth_user_activity(latest_requests(spark, folder, ["ts", "auth_user", "host"]))
 
 
 def method_protocol_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per (method, protocol) with their share of all requests."""
     return traffic.method_protocol_mix(latest_requests(spark, folder, ["method", "protocol"]))
 
 
 def response_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, requests and bytes in powers-of-two size buckets."""
     return traffic.response_size_histogram(latest_requests(spark, folder, ["ts", "bytes"]))
 
 
 def top_referrers_per_day(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Each day's most frequent referring pages, top ``n`` with ties."""
     return traffic.top_referrers_per_day(latest_requests(spark, folder, ["ts", "referrer"]), n)
 
 
 def user_agent_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, distinct hosts and share of all requests per user-agent string."""
     return traffic.user_agent_share(latest_requests(spark, folder, ["user_agent", "host"]))
 
 
 def referrer_site_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, distinct visitors and share of referred traffic per referring site."""
     return traffic.referrer_site_rollup(latest_requests(spark, folder, ["referrer", "host"]))
 
 
 def url_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a URL's dominant status differs from its previous active day."""
     return traffic.url_status_changes(latest_requests(spark, folder, ["ts", "url", "status"]))
 
 
@@ -156,14 +176,17 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Every calendar day with its requests, the previous week's mean, and an anomaly flag."""
     return traffic.traffic_anomaly_days(latest_requests(spark, folder, ["ts"]))
 
 
 def error_burst_hosts(spark: SparkSession, folder: str, threshold: int = 20) -> DataFrame:
+    """(host, hour) pairs with at least ``threshold`` 404 responses, a sign of scanning."""
     return traffic.error_burst_hosts(latest_requests(spark, folder, ["ts", "host", "status", "url"]), threshold)
 
 
 def robots_txt_fetchers(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts that fetched /robots.txt: how often, when first, and all their requests."""
     return traffic.robots_txt_fetchers(latest_requests(spark, folder, ["host", "url", "ts"]))
 
 
@@ -184,6 +207,7 @@ def invalid_request_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def host_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewed robot/human verdicts, one per host."""
     return read_table(spark, folder, HOST_LABELS)
 
 
@@ -204,18 +228,21 @@ def top_human_urls_per_day(spark: SparkSession, folder: str, n: int = 3) -> Data
 
 
 def approx_unique_visitors_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct visitors per day (HyperLogLog++ sketch)."""
     from accesslens.operators.approx import approx_unique_visitors_per_day as estimate
 
     return estimate(latest_requests(spark, folder, ["ts", "host"]))
 
 
 def approx_response_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile response size per day."""
     from accesslens.operators.approx import approx_size_quantiles
 
     return approx_size_quantiles(latest_requests(spark, folder, ["ts", "bytes"]))
 
 
 def approx_heavy_hitter_urls(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    """Each day's URLs taking at least ``share`` of the day's requests."""
     from accesslens.operators.approx import heavy_hitter_urls
 
     return heavy_hitter_urls(latest_requests(spark, folder, ["ts", "url"]), share)

@@ -33,6 +33,7 @@ def store_requests_by_day(lines: DataFrame, target: str, *, tz: str = "UTC") ->
 
 
 def read_requests_by_day(spark: SparkSession, target: str) -> DataFrame:
+    """The stored day-partitioned request table, in request-column order."""
     cols = [c.split()[0] for c in REQUEST_SCHEMA.split(", ")]
     return spark.read.schema(REQUEST_SCHEMA).parquet(target).select(*cols)
 
@@ -185,6 +186,7 @@ def mark_processed(spark: SparkSession, state: str, delivery_ids: list[int]) ->
 
 
 def read_daily_reports_state(spark: SparkSession, state: str) -> DataFrame:
+    """The stored daily reports: report, day, key, hits, rnk."""
     schema = "report STRING, key STRING, hits BIGINT, rnk INT, day DATE"
     if not fs.exists(spark, f"{state}/reports"):
         return spark.createDataFrame([], schema).select("report", "day", "key", "hits", "rnk")

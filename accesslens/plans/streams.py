@@ -16,28 +16,33 @@ from accesslens.workspace import fresh_dir
 
 
 def stream_ingest_requests(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Stream the primary log through parse-and-quarantine; return the request table."""
     path = state or fresh_dir(spark, "stream-ingest")
     jobs.ingest_requests(spark, table_path(folder, ACCESS_LINES), path)
     return jobs.read_ingested_requests(spark, path)
 
 
 def stream_top_urls_per_day(spark: SparkSession, folder: str, state: str | None = None, n: int = 2) -> DataFrame:
+    """Stream the primary log, keeping each day's top URLs current; return the ranking."""
     path = state or fresh_dir(spark, "stream-top-urls")
     return jobs.read_top_urls(spark, jobs.track_top_urls(spark, table_path(folder, ACCESS_LINES), path, n))
 
 
 def stream_hourly_hits(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Stream the primary log into hourly counts with a 24-hour lateness bound."""
     path = state or fresh_dir(spark, "stream-hourly")
     paths = jobs.count_hours(spark, table_path(folder, ACCESS_LINES), path)
     return jobs.read_hour_counts(spark, paths["counts"])
 
 
 def stream_upsert_request_records(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Stream request records into the table keyed by request id; return it."""
     path = state or fresh_dir(spark, "stream-upsert")
     table = jobs.upsert_records(spark, table_path(folder, REQUEST_RECORDS), f"{path}/table", path)
     return store.read_snapshot(spark, table)
 
 
 def stream_visit_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Stream request records into per-host visits, emitted when they end."""
     path = state or fresh_dir(spark, "stream-visits")
     return spark.read.schema(jobs.VISIT_SCHEMA).parquet(jobs.visit_sessions(spark, table_path(folder, REQUEST_RECORDS), path))

@@ -16,24 +16,30 @@ def sessionize_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_summary_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of visit start: visits, requests, mean requests and duration, bounces."""
     return visits.session_summary_per_day(sessionize_visits(spark, folder))
 
 
 def url_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often visitors go from one URL straight to another within a visit."""
     return visits.url_transitions(visits.mark_visits(latest_requests(spark, folder, _VISIT_COLUMNS)))
 
 
 def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per URL: visits that start on it and visits that end on it."""
     return visits.entry_exit_pages(visits.mark_visits(latest_requests(spark, folder, _VISIT_COLUMNS)))
 
 
 def visitor_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host: first and last request time, active days and requests."""
     return visitors.first_last_seen(latest_requests(spark, folder, ["host", "ts"]))
 
 
 def returning_visitors_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: distinct visitors split into first-time and returning."""
     return visitors.returning_visitors_per_day(latest_requests(spark, folder, ["host", "ts"]))
 
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first-day cohort and day offset 0-30: cohort size and active hosts."""
     return visitors.retention_cohorts(latest_requests(spark, folder, ["host", "ts"]))

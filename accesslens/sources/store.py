@@ -45,6 +45,7 @@ def committed_snapshot(spark: SparkSession, table: str) -> str | None:
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest committed snapshot of a keyed table, or None when it has none."""
     name = committed_snapshot(spark, table)
     if name is None:
         return None
@@ -52,6 +53,7 @@ def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def is_committed(spark: SparkSession, table: str, batch_id: str) -> bool:
+    """Whether the batch ``batch_id`` was merged into the table."""
     return fs.exists(spark, f"{table}/{COMMITS}/{batch_id}")
 
 

@@ -37,6 +37,7 @@ LINE_COLUMNS = ("file", "line_no", "line", "delivery_id", "received_at")
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of the Parquet dataset ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -97,6 +97,7 @@ def ingest_requests(spark: SparkSession, source: str, state: str, *, tz: str = "
 
 
 def read_ingested_requests(spark: SparkSession, state: str) -> DataFrame:
+    """The stored request table of an ingest stream."""
     cols = ["file", "line_no", "delivery_id", *parse.REQUEST_COLUMNS]
     schema = (
         "file STRING, line_no BIGINT, delivery_id BIGINT, host STRING, ident STRING, auth_user STRING, "
@@ -109,6 +110,7 @@ def read_ingested_requests(spark: SparkSession, state: str) -> DataFrame:
 
 
 def rank_top_keys(totals: DataFrame, n: int) -> DataFrame:
+    """Rows of each day ranked ``n`` or better by hits, ties kept."""
     window = Window.partitionBy("day").orderBy(F.col("hits").desc())
     ranked = totals.withColumn("rnk", F.rank().over(window)).where(F.col("rnk") <= F.lit(int(n)))
     return ranked.withColumn("rnk", F.col("rnk").cast("int"))
@@ -143,6 +145,7 @@ def track_top_urls(spark: SparkSession, source: str, state: str, n: int = 2, *,
 
 
 def read_top_urls(spark: SparkSession, ranking_path: str) -> DataFrame:
+    """The stored top-URL ranking: day, url, hits, rnk."""
     schema = "url STRING, hits BIGINT, rnk INT, day DATE"
     return spark.read.schema(schema).parquet(ranking_path).select("day", "url", "hits", "rnk")
 
@@ -221,6 +224,7 @@ def count_hours(
 
 
 def read_hour_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Requests and bytes per hour window summed over all micro-batches."""
     totals = spark.read.schema(_HOUR_COUNTS).parquet(counts_path).groupBy("window_t").agg(
         F.sum("requests").cast("bigint").alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")
     )
