@@ -51,6 +51,32 @@ def daily_hits(requests: DataFrame, key: str, *, day: str = "day") -> DataFrame:
     return count_by(drop_null_keys(requests, key, day=day), [day, key])
 
 
+def hits_by_report(
+    requests: DataFrame,
+    keys: dict[str, str],
+    *,
+    day: str = "day",
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """Requests per (report, day, key) for several reports in one pass.
+
+    ``keys`` maps a report name to its key column (for example
+    ``{"urls": "url", "visitors": "host"}``).  Each request gives one
+    (report, key) pair per report; a single aggregation, combined map-side,
+    counts them all, so the requests are read once however many reports
+    there are.  NULL keys are left out.  ``extra`` columns are kept as
+    further grouping keys.  Columns: *extra, report, day, key, hits."""
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(report).alias("report"), F.col(key).alias("key")) for report, key in keys.items()])
+    )
+    return (
+        requests.select(*extra, day, pairs.alias("__p"))
+        .where(F.col("__p.key").isNotNull())
+        .groupBy(*extra, F.col("__p.report").alias("report"), day, F.col("__p.key").alias("key"))
+        .agg(F.count(F.lit(1)).alias("hits"))
+    )
+
+
 def keep_top(
     counts: DataFrame,
     *,

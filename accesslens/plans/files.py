@@ -20,6 +20,8 @@ from accesslens.sources.reports import read_csv_report, write_csv_report
 from accesslens.sources.tables import ACCESS_LINES, MIRROR_LINES, spread, table_path
 from accesslens.workspace import fresh_dir
 
+# The two daily reports and the request column each one ranks.
+REPORT_KEYS = {"urls": "url", "visitors": "host"}
 URL_REPORT_SCHEMA = "day DATE, url STRING, hits BIGINT, rnk INT"
 HOST_REPORT_SCHEMA = "day DATE, host STRING, hits BIGINT, rnk INT"
 
@@ -61,21 +63,23 @@ def run_daily_reports(
     """Parse ``lines`` once and write the URL and visitor reports as CSV to
     ``out_dir``/urls and ``out_dir``/visitors; returns the two paths.
 
-    The parsed (day, url, host) columns are persisted so both reports read
-    one parse, and released in any case, also when a write fails.
+    One parse feeds both reports: a single aggregation counts (report, day,
+    key) for both, and one ranking keeps the top ``n`` of every report and
+    day.  Only that small ranked table is persisted to serve the two writes,
+    and it is released in any case, also when a write fails.
     """
-    parsed = parse.parse_log(spread(lines.select(column)), column=column, tz=tz).select("day", "url", "host")
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {"urls": f"{out_dir.rstrip('/')}/urls", "visitors": f"{out_dir.rstrip('/')}/visitors"}
+    parsed = parse.parse_log(spread(lines.select(column)), column=column, tz=tz)
+    counts = ranking.hits_by_report(parsed, REPORT_KEYS)
+    ranked = ranking.keep_top(counts, measure="hits", n=n, group=["report", "day"])
+    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+    base = out_dir.rstrip("/")
+    paths = {report: f"{base}/{report}" for report in REPORT_KEYS}
     try:
-        write_csv_report(
-            ranking.top_per_day(parsed, "url", n), paths["urls"], order_by=ranking.report_order("day", "url")
-        )
-        write_csv_report(
-            ranking.top_per_day(parsed, "host", n), paths["visitors"], order_by=ranking.report_order("day", "host")
-        )
+        for report, key in REPORT_KEYS.items():
+            rows = ranked.where(F.col("report") == report).select("day", F.col("key").alias(key), "hits", "rnk")
+            write_csv_report(rows, paths[report], order_by=ranking.report_order("day", key))
     finally:
-        parsed.unpersist()
+        ranked.unpersist()
     return paths
 
 

@@ -9,7 +9,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accesslens.operators import parse, records
+from accesslens.operators import parse, ranking, records
+from accesslens.plans.files import REPORT_KEYS
 from accesslens.plans.logs import access_lines
 from accesslens.plans.requests import request_records
 from accesslens.sources import fs, store
@@ -118,7 +119,6 @@ def latest_request_records(spark: SparkSession, folder: str, table: str | None =
 
 # --- daily reports kept current as deliveries arrive ------------------------------
 
-REPORT_KEYS = {"urls": "url", "visitors": "host"}
 
 
 def _processed_ids(spark: SparkSession, state: str) -> DataFrame | None:
@@ -144,19 +144,9 @@ def update_daily_reports(spark: SparkSession, lines: DataFrame, state: str, n: i
     if done is not None:
         pending = pending.join(done, "delivery_id", "left_anti")
     parsed = parse.parse_log(spread(pending), keep=["delivery_id"], tz=tz)
-    # One pass over the parsed lines feeds both reports: each request gives
-    # a (report, key) pair per report, counted in a single aggregation.
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(report).alias("report"), F.col(key).alias("key")) for report, key in REPORT_KEYS.items()])
-    )
-    counts = (
-        parsed.select("delivery_id", "day", pairs.alias("p"))
-        .where(F.col("p.key").isNotNull())
-        .groupBy("delivery_id", "day", F.col("p.report").alias("report"), F.col("p.key").alias("key"))
-        .agg(F.count(F.lit(1)).alias("hits"))
-        # A delivery's counts land in a few files of its own partition.
-        .repartition("delivery_id", "day")
-    )
+    # One pass over the parsed lines counts both reports; a delivery's
+    # counts then land in a few files of its own partition.
+    counts = ranking.hits_by_report(parsed, REPORT_KEYS, extra=["delivery_id"]).repartition("delivery_id", "day")
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_ids = [r[0] for r in pending.select("delivery_id").distinct().collect()]
