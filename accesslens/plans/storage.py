@@ -5,7 +5,6 @@ log deliveries arrive.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,43 +51,69 @@ def partition_requests_by_day(spark: SparkSession, folder: str, target: str | No
 def store_parsed_and_quarantined(lines: DataFrame, target: str, *, tz: str = "UTC") -> dict[str, str]:
     """Parse ``lines`` once and write two tables beside each other:
     ``requests`` (parsed rows with file, line_no, delivery_id) and
-    ``quarantine`` (dropped rows with the reason)."""
+    ``quarantine`` (dropped rows with the line and the reason).
+
+    Both come out of one write partitioned by outcome, so the lines are read
+    and parsed once and nothing is cached, however large the log."""
     keep = ["file", "line_no", "delivery_id"]
-    marked = parse.parse_with_status(spread(lines), keep=keep, tz=tz).persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {"requests": f"{target}/requests", "quarantine": f"{target}/quarantine"}
-    try:
-        marked.where(F.col("reason").isNull()).drop("reason", "line").write.mode("overwrite").parquet(
-            paths["requests"]
-        )
-        marked.where(F.col("reason").isNotNull()).select(*keep, "line", "reason").write.mode("overwrite").parquet(
-            paths["quarantine"]
-        )
-    finally:
-        marked.unpersist()
-    return paths
+    marked = parse.parse_with_status(spread(lines), keep=keep, tz=tz)
+    dropped = F.col("reason").isNotNull()
+    outcome = F.when(dropped, F.lit("quarantine")).otherwise(F.lit("requests"))
+    fields = [F.when(~dropped, F.col(c)).alias(c) for c in parse.REQUEST_COLUMNS]
+    rows = marked.select(
+        *keep, F.when(dropped, F.col("line")).alias("line"), *fields, "reason", outcome.alias("outcome")
+    )
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(target)
+    return {"requests": f"{target}/outcome=requests", "quarantine": f"{target}/outcome=quarantine"}
+
+
+PARSED_SCHEMA = (
+    "file STRING, line_no BIGINT, delivery_id BIGINT, line STRING, " + REQUEST_SCHEMA + ", reason STRING"
+)
+
+
+def read_or_empty(spark: SparkSession, schema: str, path: str) -> DataFrame:
+    """The Parquet table at ``path``; an empty table when no row was written
+    there (a partition with no rows has no folder)."""
+    if fs.exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def read_parsed(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The request table written by :func:`store_parsed_and_quarantined`."""
+    cols = ["file", "line_no", "delivery_id", *parse.REQUEST_COLUMNS]
+    return read_or_empty(spark, PARSED_SCHEMA, paths["requests"]).select(*cols)
+
+
+def read_quarantine(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The quarantine table written by :func:`store_parsed_and_quarantined`."""
+    cols = ["file", "line_no", "delivery_id", "line", "reason"]
+    return read_or_empty(spark, PARSED_SCHEMA, paths["quarantine"]).select(*cols)
 
 
 def quarantine_unparsed_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Parse the primary log into a request table and a quarantine table;
     return the quarantine."""
     paths = store_parsed_and_quarantined(access_lines(spark, folder), target or fresh_dir(spark, "parsed"))
-    return spark.read.parquet(paths["quarantine"]).select("file", "line_no", "delivery_id", "line", "reason")
+    return read_quarantine(spark, paths)
 
 
 def validate_request_records(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Check every record version; write failing versions (with the first
-    reason) to a quarantine table and passing ones to a clean table; return
-    the quarantine."""
+    reason) to a quarantine table and passing ones to a clean table, in one
+    write partitioned by outcome; return the quarantine."""
     base = target or fresh_dir(spark, "validated")
-    checked = records.with_failure_reason(request_records(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        checked.where(F.col("reason").isNotNull()).select("request_id", "logged_at", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{base}/quarantine")
-        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{base}/clean")
-    finally:
-        checked.unpersist()
-    return spark.read.parquet(f"{base}/quarantine")
+    checked = records.with_failure_reason(request_records(spark, folder))
+    outcome = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).otherwise(F.lit("clean"))
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(base)
+    schema = read_table_schema(request_records(spark, folder)) + ", reason STRING"
+    return read_or_empty(spark, schema, f"{base}/outcome=quarantine").select("request_id", "logged_at", "reason")
+
+
+def read_table_schema(frame: DataFrame) -> str:
+    """A DDL schema string of ``frame``'s columns."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema.fields)
 
 
 # --- latest version per request id -----------------------------------------------
@@ -147,17 +172,16 @@ def update_daily_reports(spark: SparkSession, lines: DataFrame, state: str, n: i
     # One pass over the parsed lines counts both reports; a delivery's
     # counts then land in a few files of its own partition.
     counts = ranking.hits_by_report(parsed, REPORT_KEYS, extra=["delivery_id"]).repartition("delivery_id", "day")
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        new_ids = [r[0] for r in pending.select("delivery_id").distinct().collect()]
-        if not new_ids:
-            return 0
-        store.overwrite_partitions(counts, f"{state}/partials", ["delivery_id"])
-        touched = [r[0] for r in counts.select("day").distinct().collect()]
-    finally:
-        counts.unpersist()
+    new_ids = [r[0] for r in pending.select("delivery_id").distinct().collect()]
+    if not new_ids:
+        return 0
+    store.overwrite_partitions(counts, f"{state}/partials", ["delivery_id"])
+    schema = "day DATE, key STRING, hits BIGINT, report STRING, delivery_id BIGINT"
+    # The days these deliveries touch, read back from what was just written
+    # (the scan reads only their partitions).
+    written = read_or_empty(spark, schema, f"{state}/partials").where(F.col("delivery_id").isin(new_ids))
+    touched = [r[0] for r in written.select("day").distinct().collect()]
     if touched:
-        schema = "day DATE, key STRING, hits BIGINT, report STRING, delivery_id BIGINT"
         partials = spark.read.schema(schema).parquet(f"{state}/partials").where(F.col("day").isin(touched))
         totals = partials.groupBy("report", "day", "key").agg(F.sum("hits").cast("bigint").alias("hits"))
         window = Window.partitionBy("report", "day").orderBy(F.col("hits").desc())

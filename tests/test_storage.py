@@ -227,3 +227,14 @@ def test_streamed_visits_match_batch_visits_once_ended(spark, tmp_path):
     got = sorted(tuple(r) for r in streamed.collect())
     ended = [r for r in sorted(tuple(r) for r in batch.collect()) if r[2] <= T + dt.timedelta(minutes=300 - 90)]
     assert got == ended
+
+
+def test_quarantine_tables_when_every_line_parses(spark, tmp_path):
+    frame = spark.createDataFrame(
+        [("f", 1, line("a", 1, "/x"), 1), ("f", 2, line("b", 2, "/y"), 1)],
+        "file string, line_no bigint, line string, delivery_id bigint",
+    )
+    paths = storage.store_parsed_and_quarantined(frame, str(tmp_path / "parsed"))
+    assert storage.read_quarantine(spark, paths).count() == 0
+    got = sorted((r.file, r.line_no, r.host, r.url) for r in storage.read_parsed(spark, paths).collect())
+    assert got == [("f", 1, "a", "/x"), ("f", 2, "b", "/y")]
