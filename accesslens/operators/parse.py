@@ -117,3 +117,16 @@ def drop_undated(fields: DataFrame) -> DataFrame:
     """The nine request columns of extracted fields, without rows that have
     no day."""
     return fields.select(*REQUEST_COLUMNS).where(F.col("day").isNotNull())
+
+
+def with_outcome(marked: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Rows of :func:`parse_with_status` laid out for one write that holds
+    both the request table and the quarantine: ``outcome`` is 'requests' or
+    'quarantine'; request fields are kept for parsed rows, the line for
+    dropped ones."""
+    dropped = F.col("reason").isNotNull()
+    outcome = F.when(dropped, F.lit("quarantine")).otherwise(F.lit("requests"))
+    fields = [F.when(~dropped, F.col(c)).alias(c) for c in REQUEST_COLUMNS]
+    return marked.select(
+        *keep, F.when(dropped, F.col("line")).alias("line"), *fields, "reason", outcome.alias("outcome")
+    )

@@ -56,13 +56,7 @@ def store_parsed_and_quarantined(lines: DataFrame, target: str, *, tz: str = "UT
     Both come out of one write partitioned by outcome, so the lines are read
     and parsed once and nothing is cached, however large the log."""
     keep = ["file", "line_no", "delivery_id"]
-    marked = parse.parse_with_status(spread(lines), keep=keep, tz=tz)
-    dropped = F.col("reason").isNotNull()
-    outcome = F.when(dropped, F.lit("quarantine")).otherwise(F.lit("requests"))
-    fields = [F.when(~dropped, F.col(c)).alias(c) for c in parse.REQUEST_COLUMNS]
-    rows = marked.select(
-        *keep, F.when(dropped, F.col("line")).alias("line"), *fields, "reason", outcome.alias("outcome")
-    )
+    rows = parse.with_outcome(parse.parse_with_status(spread(lines), keep=keep, tz=tz), keep)
     rows.write.mode("overwrite").partitionBy("outcome").parquet(target)
     return {"requests": f"{target}/outcome=requests", "quarantine": f"{target}/outcome=quarantine"}
 
@@ -72,24 +66,16 @@ PARSED_SCHEMA = (
 )
 
 
-def read_or_empty(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    """The Parquet table at ``path``; an empty table when no row was written
-    there (a partition with no rows has no folder)."""
-    if fs.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def read_parsed(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The request table written by :func:`store_parsed_and_quarantined`."""
     cols = ["file", "line_no", "delivery_id", *parse.REQUEST_COLUMNS]
-    return read_or_empty(spark, PARSED_SCHEMA, paths["requests"]).select(*cols)
+    return store.read_or_empty(spark, PARSED_SCHEMA, paths["requests"]).select(*cols)
 
 
 def read_quarantine(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """The quarantine table written by :func:`store_parsed_and_quarantined`."""
     cols = ["file", "line_no", "delivery_id", "line", "reason"]
-    return read_or_empty(spark, PARSED_SCHEMA, paths["quarantine"]).select(*cols)
+    return store.read_or_empty(spark, PARSED_SCHEMA, paths["quarantine"]).select(*cols)
 
 
 def quarantine_unparsed_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -108,7 +94,7 @@ def validate_request_records(spark: SparkSession, folder: str, target: str | Non
     outcome = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).otherwise(F.lit("clean"))
     checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(base)
     schema = read_table_schema(request_records(spark, folder)) + ", reason STRING"
-    return read_or_empty(spark, schema, f"{base}/outcome=quarantine").select("request_id", "logged_at", "reason")
+    return store.read_or_empty(spark, schema, f"{base}/outcome=quarantine").select("request_id", "logged_at", "reason")
 
 
 def read_table_schema(frame: DataFrame) -> str:
@@ -179,7 +165,7 @@ def update_daily_reports(spark: SparkSession, lines: DataFrame, state: str, n: i
     schema = "day DATE, key STRING, hits BIGINT, report STRING, delivery_id BIGINT"
     # The days these deliveries touch, read back from what was just written
     # (the scan reads only their partitions).
-    written = read_or_empty(spark, schema, f"{state}/partials").where(F.col("delivery_id").isin(new_ids))
+    written = store.read_or_empty(spark, schema, f"{state}/partials").where(F.col("delivery_id").isin(new_ids))
     touched = [r[0] for r in written.select("day").distinct().collect()]
     if touched:
         partials = spark.read.schema(schema).parquet(f"{state}/partials").where(F.col("day").isin(touched))

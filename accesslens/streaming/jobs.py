@@ -76,34 +76,40 @@ def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
 
 
 def ingest_requests(spark: SparkSession, source: str, state: str, *, tz: str = "UTC") -> dict[str, str]:
-    """Parse the lines arriving under ``source`` into ``state``/requests
-    (with file, line_no, delivery_id) and quarantine the lines the parse
-    drops into ``state``/quarantine."""
-    paths = {"requests": f"{state}/requests", "quarantine": f"{state}/quarantine"}
+    """Parse the lines arriving under ``source`` into a request table (with
+    file, line_no, delivery_id) and quarantine the lines the parse drops.
+
+    Each micro-batch is one write partitioned by outcome and batch id under
+    ``state``/parsed, so a batch is parsed once and a replayed batch replaces
+    exactly what it wrote before."""
+    base = f"{state}/parsed"
     keep = ["file", "line_no", "delivery_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marked = parse.parse_with_status(spread(batch), keep=keep, tz=tz).cache()
-        try:
-            _write_batch(marked.where(F.col("reason").isNull()).drop("reason", "line"), paths["requests"], batch_id)
-            _write_batch(
-                marked.where(F.col("reason").isNotNull()).select(*keep, "line", "reason"), paths["quarantine"], batch_id
-            )
-        finally:
-            marked.unpersist()
+        rows = parse.with_outcome(parse.parse_with_status(spread(batch), keep=keep, tz=tz), keep)
+        rows = rows.withColumn("batch_id", F.lit(int(batch_id)))
+        store.overwrite_partitions(rows, base, ["outcome", "batch_id"])
 
     run_batches(read_stream(spark, source, LINE_SCHEMA), handle, f"{state}/_checkpoint", "ingest_requests")
-    return paths
+    return {"requests": f"{base}/outcome=requests", "quarantine": f"{base}/outcome=quarantine"}
+
+
+_INGESTED = (
+    "file STRING, line_no BIGINT, delivery_id BIGINT, line STRING, host STRING, ident STRING, auth_user STRING, "
+    "day DATE, method STRING, url STRING, protocol STRING, status INT, bytes BIGINT, reason STRING, batch_id INT"
+)
 
 
 def read_ingested_requests(spark: SparkSession, state: str) -> DataFrame:
     """The stored request table of an ingest stream."""
     cols = ["file", "line_no", "delivery_id", *parse.REQUEST_COLUMNS]
-    schema = (
-        "file STRING, line_no BIGINT, delivery_id BIGINT, host STRING, ident STRING, auth_user STRING, "
-        "day DATE, method STRING, url STRING, protocol STRING, status INT, bytes BIGINT, batch_id INT"
-    )
-    return spark.read.schema(schema).parquet(f"{state}/requests").select(*cols)
+    return store.read_or_empty(spark, _INGESTED, f"{state}/parsed/outcome=requests").select(*cols)
+
+
+def read_ingested_quarantine(spark: SparkSession, state: str) -> DataFrame:
+    """The stored quarantine of an ingest stream: file, line_no, delivery_id, line, reason."""
+    cols = ["file", "line_no", "delivery_id", "line", "reason"]
+    return store.read_or_empty(spark, _INGESTED, f"{state}/parsed/outcome=quarantine").select(*cols)
 
 
 # --- each day's top URLs kept current ---------------------------------------------

@@ -153,7 +153,7 @@ def test_stream_ingest_is_exactly_once_across_restarts(spark, tmp_path):
     write_line_files(spark, lines, source, [4, 5, 6])
     jobs.ingest_requests(spark, f"{source}/*", state)
     assert jobs.read_ingested_requests(spark, state).count() == parse_log(lines).count()
-    assert spark.read.parquet(f"{state}/quarantine").count() == 6
+    assert jobs.read_ingested_quarantine(spark, state).count() == 6
 
 
 def test_stream_upserts_equal_latest_versions(spark, tmp_path):
