@@ -84,8 +84,10 @@ def robot_scores(requests: DataFrame, labels: DataFrame, trained_before: dt.date
     # both read it, and no cached blocks outlive the job.
     shared_dir(requests.sparkSession)
     feats = host_features(requests).checkpoint(eager=True)
+    # A text literal cast to TIMESTAMP_NTZ involves no time zone.
+    cutoff = F.lit(str(trained_before)).cast("timestamp_ntz")
     train = feats.join(
-        labels.where(F.col("labeled_at") < F.lit(trained_before).cast("timestamp_ntz")).select(
+        labels.where(F.col("labeled_at") < cutoff).select(
             "host", F.col("is_robot").cast("double").alias("label")
         ),
         "host",
