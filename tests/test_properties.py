@@ -2,13 +2,21 @@
 
 import pytest
 
-from accesslens.plans import logs, requests, visits
+from accesslens.plans import learned, logs, requests, visits
 
 JOBS = [
     requests.top_urls_per_day,
     requests.hourly_request_counts,
+    requests.busiest_hour_per_day,
+    requests.late_arrival_profile,
+    requests.robot_traffic_per_day,
+    requests.url_status_changes,
+    requests.sample_requests,
     visits.sessionize_visits,
+    visits.retention_cohorts,
     logs.parse_access_log,
+    logs.server_log_health,
+    learned.daily_traffic_forecast,
 ]
 
 
