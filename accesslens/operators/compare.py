@@ -77,10 +77,11 @@ def tables_equal(left: DataFrame, right: DataFrame, *, check_nullable: bool = Fa
             "schema_equal boolean, only_left bigint, only_right bigint, equal boolean",
         )
     diff = table_diff(left, right)
-    totals = diff.agg(
-        F.coalesce(F.sum(F.when(F.col("side") == "left", F.col("surplus"))), F.lit(0)).cast("bigint").alias("only_left"),
-        F.coalesce(F.sum(F.when(F.col("side") == "right", F.col("surplus"))), F.lit(0)).cast("bigint").alias("only_right"),
-    )
+    def surplus_of(side: str):
+        total = F.sum(F.when(F.col("side") == side, F.col("surplus")))
+        return F.coalesce(total, F.lit(0)).cast("bigint")
+
+    totals = diff.agg(surplus_of("left").alias("only_left"), surplus_of("right").alias("only_right"))
     return totals.select(
         F.lit(True).alias("schema_equal"),
         "only_left",

@@ -47,7 +47,9 @@ def validate_deliveries(deliveries: DataFrame, primary: DataFrame, backup: DataF
         .when(got > declared, F.lit("excess"))
         .otherwise(F.lit("complete"))
     )
-    return counted.select("delivery_id", "file", "location", "declared_lines", "received_lines", verdict.alias("verdict"))
+    return counted.select(
+        "delivery_id", "file", "location", "declared_lines", "received_lines", verdict.alias("verdict")
+    )
 
 
 def first_copies(lines: DataFrame) -> DataFrame:

@@ -104,9 +104,8 @@ def traffic_clusters(requests: DataFrame, k: int = 6, seed: int = 7) -> DataFram
     # k-means passes over its input many times; read it from a checkpoint.
     shared_dir(requests.sparkSession)
     feats = host_features(requests).checkpoint(eager=True)
-    model = Pipeline(stages=[*_assembled(), KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]).fit(
-        feats
-    )
+    kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
+    model = Pipeline(stages=[*_assembled(), kmeans]).fit(feats)
     return model.transform(feats).select("host", F.col("cluster").cast("int"), "requests", *HOST_FEATURES)
 
 

@@ -16,4 +16,5 @@ def missing_value_profile(frame: DataFrame) -> DataFrame:
     row per task is shuffled.  No rows give one row of zeros.
     """
     counts = [F.count_if(looks_missing(F.col(f"`{c}`"))).alias(c) for c in frame.columns]
-    return frame.agg(*counts).select(*[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(c) for c in frame.columns])
+    filled = [F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint").alias(c) for c in frame.columns]
+    return frame.agg(*counts).select(*filled)

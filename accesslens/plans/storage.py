@@ -94,7 +94,8 @@ def validate_request_records(spark: SparkSession, folder: str, target: str | Non
     outcome = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).otherwise(F.lit("clean"))
     checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(base)
     schema = read_table_schema(request_records(spark, folder)) + ", reason STRING"
-    return store.read_or_empty(spark, schema, f"{base}/outcome=quarantine").select("request_id", "logged_at", "reason")
+    failing = store.read_or_empty(spark, schema, f"{base}/outcome=quarantine")
+    return failing.select("request_id", "logged_at", "reason")
 
 
 def read_table_schema(frame: DataFrame) -> str:

@@ -45,4 +45,5 @@ def stream_upsert_request_records(spark: SparkSession, folder: str, state: str |
 def stream_visit_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Stream request records into per-host visits, emitted when they end."""
     path = state or fresh_dir(spark, "stream-visits")
-    return spark.read.schema(jobs.VISIT_SCHEMA).parquet(jobs.visit_sessions(spark, table_path(folder, REQUEST_RECORDS), path))
+    visits = jobs.visit_sessions(spark, table_path(folder, REQUEST_RECORDS), path)
+    return spark.read.schema(jobs.VISIT_SCHEMA).parquet(visits)

@@ -45,7 +45,9 @@ def stream_path(spark: SparkSession, source: str) -> str:
     return source
 
 
-def read_stream(spark: SparkSession, source: str, schema: str | StructType, *, max_files: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, source: str, schema: str | StructType, *, max_files: int | None = None
+) -> DataFrame:
     """A Parquet file stream: every file that lands under ``source``."""
     reader = spark.readStream.schema(schema)
     if max_files:
@@ -206,7 +208,8 @@ def count_hours(
                 F.col("prior_max").isNull() | (F.col("t") >= F.col("prior_max") - F.lit(int(lateness_seconds)))
             )
             hours = kept.groupBy((F.floor(F.col("t") / 3600) * 3600).alias("window_t")).agg(
-                F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")
+                F.count(F.lit(1)).alias("requests"),
+                F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
             )
             _write_batch(hours, paths["counts"], batch_id)
             _write_batch(marks_here, paths["marks"], batch_id)
@@ -256,7 +259,9 @@ def upsert_records(spark: SparkSession, source: str, table: str, state: str) ->
 # --- visits emitted when they end ------------------------------------------------------
 
 VISIT_GAP = "30 minutes"
-VISIT_SCHEMA = "host STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, requests BIGINT, distinct_urls BIGINT"
+VISIT_SCHEMA = (
+    "host STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, requests BIGINT, distinct_urls BIGINT"
+)
 
 
 def visit_sessions(
