@@ -2,7 +2,8 @@
 
 Distinct visitors use HyperLogLog++ sketches and quantiles use Spark's
 mergeable quantile summaries: each task builds a fixed-size sketch that is
-merged after the shuffle, so memory does not grow with the data.
+merged after the shuffle, so memory does not grow with the data.  Heavy
+hitters keep per-batch candidates only (see :func:`heavy_hitter_urls`).
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.operators.joins import join_by_size
+
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Accuracy parameter of the quantile sketch: rank error about 1/accuracy.
@@ -39,18 +42,50 @@ def approx_size_quantiles(
     return qs.select("day", *[F.col("__q")[i].cast("bigint").alias(name) for i, name in enumerate(names)])
 
 
+def _batch_candidates(share: float):
+    """Per Arrow batch: the (day, url) pairs holding at least ``share`` of
+    that batch's requests of the day, plus the batch's request count per day
+    (as rows with a NULL url)."""
+
+    def candidates(batches):
+        import pandas as pd
+
+        for batch in batches:
+            if batch.empty:
+                continue
+            per_url = batch.groupby(["day", "url"], sort=False).size()
+            per_day = batch.groupby("day", sort=False).size()
+            need = per_day.reindex(per_url.index.get_level_values("day")).to_numpy() * share
+            heavy = per_url[per_url.to_numpy() >= need].reset_index()[["day", "url"]]
+            heavy["n"] = 0
+            days = per_day.reset_index(name="n")
+            days["url"] = None
+            yield pd.concat([heavy, days[["day", "url", "n"]]], ignore_index=True)
+
+    return candidates
+
+
 def heavy_hitter_urls(requests: DataFrame, share: float = 0.01) -> DataFrame:
     """Per UTC day, the urls taking at least ``share`` of the day's requests
     (among requests with a url), with their counts.
 
-    Counts per (day, url) are a partial-then-final aggregate; the day totals
-    have one row per day, so joining them back is cheap.  The counts are
-    exact, which is within any stated error bound."""
-    dated = requests.where(F.col("ts").isNotNull() & F.col("url").isNotNull()).withColumn("day", F.to_date("ts"))
-    per_url = dated.groupBy("day", "url").agg(F.count(F.lit(1)).alias("est_hits"))
-    totals = dated.groupBy("day").agg(F.count(F.lit(1)).alias("__m"))
+    Two passes with memory bounded by one Arrow batch per task.  First each
+    batch keeps the urls holding at least ``share`` of its own requests of
+    the day: a url with that share of the whole day holds it in at least one
+    batch (its surplus over ``share`` summed over batches is not negative),
+    so no heavy url is missed, and a batch yields at most 1/``share`` of
+    them per day.  Then only those candidates are counted exactly, so the
+    shuffle carries candidates rather than every distinct (day, url)."""
+    dated = requests.where(F.col("ts").isNotNull() & F.col("url").isNotNull()).select(
+        F.to_date("ts").alias("day"), "url"
+    )
+    marks = dated.mapInPandas(_batch_candidates(share), "day date, url string, n long")
+    totals = marks.where(F.col("url").isNull()).groupBy("day").agg(F.sum("n").alias("__m"))
+    candidates = marks.where(F.col("url").isNotNull()).select("day", "url").distinct()
+    counted = join_by_size(dated, candidates, ["day", "url"], "left_semi")
+    exact = counted.groupBy("day", "url").agg(F.count(F.lit(1)).alias("est_hits"))
     # One row per calendar day: its size is bounded by the days covered.
-    joined = per_url.join(F.broadcast(totals), "day")
+    joined = exact.join(F.broadcast(totals), "day")
     return joined.where(F.col("est_hits") >= F.lit(share) * F.col("__m")).select("day", "url", "est_hits")
 
 
