@@ -61,7 +61,7 @@ def stationary_rank(
     weight: str,
     *,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     max_rounds: int = 300,
     check_every: int = 5,
 ) -> DataFrame:
@@ -71,6 +71,8 @@ def stationary_rank(
 
     Power iteration until the L1 change drops below ``tolerance``.
     """
+    # The edges are read three times below; compute them once.
+    edges = _cut(edges.select(src, dst, weight))
     arcs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
     arcs = arcs.where(F.col("w") > 0)
     nodes = _cut(

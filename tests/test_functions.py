@@ -63,3 +63,12 @@ def test_hour_start_keeps_wall_clock(spark):
 )
 def test_looks_missing(spark, value, ddl, missing):
     assert one(spark, looks_missing, value, ddl) is missing
+
+
+def test_spread_only_when_partitions_are_few(spark):
+    from accesslens.sources.tables import spread
+
+    few = spark.range(100).coalesce(1)
+    assert spread(few, 4).rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(6)
+    assert spread(many, 4) is many
