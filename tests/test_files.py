@@ -111,3 +111,14 @@ def test_daily_reports_write_both_reports_and_release_cache(spark, tmp_path):
     urls = {tuple(r) for r in read_csv_report(spark, paths["urls"], URL_REPORT_SCHEMA).collect()}
     assert urls == {(dt.date(1995, 7, 1), "/a", 2, 1), (dt.date(1995, 7, 1), "/b", 1, 2)}
     assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == before
+
+
+def test_fallback_skips_a_location_that_exists_but_cannot_be_read(spark, tmp_path):
+    broken = tmp_path / "primary.parquet"
+    broken.mkdir()
+    # Made up for the test: a file that claims to be Parquet but is not.
+    (broken / "part-0.parquet").write_bytes(b"not parquet at all")
+    backup = tmp_path / "backup.parquet"
+    spark.createDataFrame([(7, "y")], "line_no bigint, line string").write.parquet(str(backup))
+    frame = read_log_table(spark, [str(broken), str(backup)])
+    assert [tuple(r) for r in frame.collect()] == [(7, "y")]
