@@ -44,3 +44,21 @@ def test_both_reports_rank_with_group_limit(spark):
     counts = ranking.hits_by_report(parse.parse_log(lines), {"urls": "url", "visitors": "host"})
     plan = physical_plan(ranking.keep_top(counts, measure="hits", n=2, group=["report", "day"]))
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_visit_windows_never_partition_by_host_alone(spark):
+    import datetime as dt
+    import re
+
+    from accesslens.operators.visits import sessionize
+
+    # Made up for the test: one host sends a third of all requests.
+    start = dt.datetime(2024, 6, 1)
+    rows = [(i, "relay.example" if i % 3 == 0 else f"h{i % 7}", start + dt.timedelta(minutes=i), "/") for i in range(300)]
+    frame = spark.createDataFrame(rows, "request_id bigint, host string, ts timestamp_ntz, url string")
+    plan = physical_plan(sessionize(frame))
+    windows = [w for w in plan.splitlines() if "Window [" in w and "request_id" in w]
+    assert windows
+    for line in windows:
+        keys = re.search(r"windowspecdefinition\(([^,]+), ([^,]+),", line)
+        assert keys and keys.group(1).startswith("host") and keys.group(2).startswith("__b")
