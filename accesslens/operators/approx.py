@@ -42,6 +42,32 @@ def approx_size_quantiles(
     return qs.select("day", *[F.col("__q")[i].cast("bigint").alias(name) for i, name in enumerate(names)])
 
 
+def visitor_bandwidth_percentiles(requests: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per UTC day: visitors, bytes served, and the median, 90th and 99th
+    percentile of bytes served per visitor (the sum of a host's non-NULL
+    bytes that day, 0 when none).
+
+    Per-visitor sums are one aggregate (combined map-side, so a busy host is
+    one partial row per task); the percentiles come from the mergeable
+    quantile sketch, with a rank error of about 1/``accuracy``."""
+    dated = requests.where(F.col("ts").isNotNull() & F.col("host").isNotNull())
+    per_visitor = dated.groupBy(F.to_date("ts").alias("day"), "host").agg(
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("__b")
+    )
+    return per_visitor.groupBy("day").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.sum("__b").cast("bigint").alias("bytes"),
+        F.percentile_approx("__b", [0.5, 0.9, 0.99], accuracy).alias("__q"),
+    ).select(
+        "day",
+        "visitors",
+        "bytes",
+        F.col("__q")[0].cast("bigint").alias("p50"),
+        F.col("__q")[1].cast("bigint").alias("p90"),
+        F.col("__q")[2].cast("bigint").alias("p99"),
+    )
+
+
 def _batch_candidates(share: float):
     """Per Arrow batch: the (day, url) pairs holding at least ``share`` of
     that batch's requests of the day, plus the batch's request count per day

@@ -253,3 +253,10 @@ def sample_requests(spark: SparkSession, folder: str, fraction: float = 0.01, se
     from accesslens.operators.approx import sample_by_key
 
     return sample_by_key(latest_requests(spark, folder), fraction, seed)
+
+
+def visitor_bandwidth_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: visitors, bytes served, and percentiles of bytes per visitor."""
+    from accesslens.operators.approx import visitor_bandwidth_percentiles as percentiles
+
+    return percentiles(latest_requests(spark, folder, ["ts", "host", "bytes"]))

@@ -162,3 +162,22 @@ def test_clusters_cover_every_named_host(spark, data_root, job):
     hosts = duck(folder, "SELECT count(DISTINCT host) AS n FROM latest WHERE host IS NOT NULL AND host <> ''").n[0]
     assert got.host.is_unique and len(got) == hosts
     assert got.cluster.nunique() > 1
+
+
+def test_visitor_bandwidth_percentiles_rank_error(spark, data_root):
+    folder = data_root / "sf0.01"
+    got = requests.visitor_bandwidth_percentiles(spark, str(folder)).toPandas()
+    sums = duck(folder, "SELECT CAST(ts AS DATE) AS day, host, coalesce(sum(bytes), 0) AS b FROM latest "
+                "WHERE ts IS NOT NULL AND host IS NOT NULL GROUP BY 1, 2")
+    got["day"] = pd.to_datetime(got.day)
+    sums["day"] = pd.to_datetime(sums.day)
+    assert len(got) == sums.day.nunique()
+    for day, group in sums.groupby("day"):
+        values = np.sort(group.b.values)
+        row = got[got.day == day].iloc[0]
+        assert row.visitors == len(values) and row.bytes == values.sum()
+        for q, column in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = row[column]
+            assert v in set(values)
+            assert np.searchsorted(values, v, "left") <= (q + 0.01) * len(values)
+            assert np.searchsorted(values, v, "right") >= (q - 0.01) * len(values)
