@@ -16,6 +16,7 @@ LAZY_JOBS = [
     requests.method_protocol_mix, requests.user_agent_share, requests.late_arrival_profile,
     requests.traffic_anomaly_days, requests.robot_traffic_per_day, requests.top_human_urls_per_day,
     requests.approx_unique_visitors_per_day, requests.approx_response_size_quantiles, requests.sample_requests,
+    requests.visitor_bandwidth_percentiles, requests.referrer_site_rollup, requests.url_status_changes,
     visits.sessionize_visits, visits.url_transitions, visits.entry_exit_pages, visits.retention_cohorts,
     fields.extract_request, fields.rank_within_day,
 ]
