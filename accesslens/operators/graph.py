@@ -1,10 +1,9 @@
 """Graph algorithms on DataFrames: connected components and stationary rank.
 
-Both iterate joins and aggregates until a fixed point.  Every iteration
-checkpoints its result into the session's shared checkpoint folder (never a
-local checkpoint), which cuts the growing lineage and lets a job survive the
-loss of executors.  Each iteration brings one number to the driver: how much
-changed.
+Both iterate joins and aggregates until a fixed point.  Every iteration writes
+its result into the session's shared folder (never a local checkpoint), which
+cuts the growing lineage and lets a job survive the loss of executors.  Each
+iteration brings a few numbers to the driver: how much changed.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.workspace import shared_dir
+from accesslens.workspace import fresh_dir, shared_dir
 
 
 def _cut(frame: DataFrame) -> DataFrame:
@@ -20,37 +19,70 @@ def _cut(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, node: str, via: str, *, max_rounds: int = 100) -> DataFrame:
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    """``frame`` stored at ``path`` and read back: the plan starts afresh and
+    Spark's size estimates come from the files."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of the graph whose edges are the (left, right)
+    pairs of ``links``: one row (node, component) per node that has an edge to
+    another node, ``component`` being the smallest node of its component.
+
+    Alternating large-star and small-star steps (Kiveris et al., 2014) hang
+    every node below ever smaller neighbours until each component is one star;
+    a chain of n nodes takes about log n rounds.  Neighbour lists are never
+    gathered: each step is a minimum per node and a join.  Null ends and
+    self-links are ignored."""
+    spark = links.sparkSession
+    folder = fresh_dir(spark, "components")
+    edges = (
+        links.where(F.col(left) != F.col(right))
+        .select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+        .distinct()
+    )
+    edges = _written(edges, f"{folder}/0")
+    before, done = None, 0
+    while True:
+        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before or now[0] == 0:
+            break
+        before, done = now, done + 1
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("low"))
+        large = (
+            both.join(lowest, "u")
+            .where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.least("u", "low").alias("v"))
+            .distinct()
+        )
+        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(lowest, "u").where(F.col("v") != F.col("low")).select(F.col("v").alias("u"), F.col("low").alias("v"))
+        small = small.unionByName(lowest.select("u", F.col("low").alias("v"))).distinct()
+        edges = _written(small, f"{folder}/{done}")
+    roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def connected_components(memberships: DataFrame, node: str, via: str) -> DataFrame:
     """Components of the graph linking ``node`` values that share a ``via``
-    value (a bipartite node-via graph; node pairs are never enumerated).
+    value.
 
     Returns (node, group_id, group_size) with group_id the smallest node of
-    the component.  Labels travel node -> via -> node by min-aggregation,
-    and each round also jumps every label to its label's label, so long
-    chains shrink by halves.
+    the component.  Every ``via`` value links its nodes to the smallest of
+    them, so node pairs are never enumerated.
     """
-    links = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
-    links = _cut(links)
-    labels = _cut(links.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_rounds):
-        via_label = links.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl"))
-        spread = links.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("spread"))
-        stepped = labels.join(spread, "n", "left").select(
-            "n", F.least("label", F.coalesce("spread", "label")).alias("label")
-        )
-        jumped = stepped.alias("a").join(
-            stepped.select(F.col("n").alias("label"), F.col("label").alias("jump")), "label", "left"
-        ).select("n", F.least("label", F.coalesce("jump", "label")).alias("label"))
-        jumped = _cut(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("n").alias(node), F.col("label").alias("group_id"), F.col("group_size").cast("bigint")
+    shared = memberships.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct()
+    shared = _written(shared, fresh_dir(memberships.sparkSession, "memberships"))
+    hubs = shared.groupBy("v").agg(F.min("n").alias("hub"))
+    found = linked_components(shared.join(hubs, "v"), "n", "hub")
+    groups = shared.select("n").distinct().join(found.withColumnRenamed("node", "n"), "n", "left")
+    groups = groups.select("n", F.coalesce("component", "n").alias("group_id"))
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group_id").select(
+        F.col("n").alias(node), "group_id", F.col("group_size").cast("bigint")
     )
 
 

@@ -2,12 +2,14 @@
 held-out accuracy, or stated error bounds."""
 
 import math
+import random
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
+from accesslens.operators import graph
 from accesslens.plans import learned, requests, visits
 
 LATEST = (
@@ -110,6 +112,16 @@ def test_sample_is_reproducible_and_sized(spark, data_root):
     assert abs(len(first) - p * population) <= 4 * math.sqrt(population * p * (1 - p)) + 1
 
 
+def test_long_chain_of_hosts_is_one_group(spark):
+    order = list(range(5000))
+    random.Random(3).shuffle(order)
+    pairs = [(f"host{host:04d}", f"login{at + step}") for at, host in enumerate(order) for step in (0, 1)]
+    chain = spark.createDataFrame([*pairs, ("alone", "other")], "host string, login string")
+    groups = graph.connected_components(chain, "host", "login")
+    sizes = groups.groupBy("group_id", "group_size").count().collect()
+    assert sorted(map(tuple, sizes)) == [("alone", 1, 1), ("host0000", 5000, 5000)]
+
+
 def test_identity_groups_match_union_find(spark, data_root):
     folder = data_root / "sf0.01"
     got = learned.visitor_identity_groups(spark, str(folder)).toPandas()
