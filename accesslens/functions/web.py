@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 IPV4_SHAPE = r"^\d+\.\d+\.\d+\.\d+\z"
 # Scheme, optional user info, then the host part of an absolute URL.
-URL_HOST_SHAPE = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
+URL_HOST_SHAPE = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)"
 
 
 def utc_day(ts: Column) -> Column:

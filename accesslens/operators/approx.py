@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.operators.joins import join_by_size
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -108,7 +107,7 @@ def heavy_hitter_urls(requests: DataFrame, share: float = 0.01) -> DataFrame:
     marks = dated.mapInPandas(_batch_candidates(share), "day date, url string, n long")
     totals = marks.where(F.col("url").isNull()).groupBy("day").agg(F.sum("n").alias("__m"))
     candidates = marks.where(F.col("url").isNotNull()).select("day", "url").distinct()
-    counted = join_by_size(dated, candidates, ["day", "url"], "left_semi")
+    counted = dated.join(candidates, ["day", "url"], "left_semi")
     exact = counted.groupBy("day", "url").agg(F.count(F.lit(1)).alias("est_hits"))
     # One row per calendar day: its size is bounded by the days covered.
     joined = exact.join(F.broadcast(totals), "day")

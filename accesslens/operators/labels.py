@@ -2,9 +2,8 @@
 
 Requests are first aggregated per host (and day or url), so a host that
 sends a large share of all traffic becomes a handful of rows before it
-meets the labels; the join then moves aggregates, not requests.  The label
-table has one row per host and is broadcast only behind a size check
-(:func:`accesslens.operators.joins.join_by_size`).
+meets the labels; the join then moves aggregates, not requests.  Adaptive
+execution broadcasts the labels where they turn out small.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslens.operators.joins import join_by_size
 
 def host_class_per_day(requests: DataFrame, labels: DataFrame) -> DataFrame:
     """Per (day, host_class): requests, distinct hosts and share of the day.
@@ -24,7 +22,7 @@ def host_class_per_day(requests: DataFrame, labels: DataFrame) -> DataFrame:
     dated = requests.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
     per_host = dated.groupBy("day", "host").agg(F.count(F.lit(1)).alias("requests"))
     verdicts = labels.select("host", "is_robot")
-    classed = join_by_size(per_host, verdicts, "host", "left").withColumn(
+    classed = per_host.join(verdicts, "host", "left").withColumn(
         "host_class",
         F.when(F.col("is_robot"), F.lit("robot"))
         .when(~F.col("is_robot"), F.lit("human"))
@@ -45,5 +43,5 @@ def without_robots(requests: DataFrame, labels: DataFrame, keys: Sequence[str])
     the join sees one row per host and key rather than one per request."""
     per_host = requests.groupBy(*keys, "host").agg(F.count(F.lit(1)).alias("__n"))
     robots = labels.where(F.col("is_robot")).select("host")
-    kept = join_by_size(per_host, robots, "host", "left_anti")
+    kept = per_host.join(robots, "host", "left_anti")
     return kept.groupBy(*keys).agg(F.sum("__n").cast("bigint").alias("hits"))

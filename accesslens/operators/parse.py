@@ -72,23 +72,6 @@ def unparsed_lines(
     return dropped.select(*[F.col(c) for c in keep], line.alias(column), reason.alias("reason"))
 
 
-def split_parsed(
-    lines: DataFrame,
-    *,
-    column: str = "line",
-    tz: str = "UTC",
-    keep: Sequence[str] = (),
-) -> tuple[DataFrame, DataFrame]:
-    """Both halves of one parse: (requests, quarantined lines).
-
-    The two share the input plan; a caller writing both should persist the
-    input or use :func:`parse_with_status` to read it once."""
-    return (
-        parse_log(lines, column=column, tz=tz, keep=keep),
-        unparsed_lines(lines, column=column, keep=keep),
-    )
-
-
 def parse_with_status(
     lines: DataFrame,
     *,

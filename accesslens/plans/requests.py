@@ -200,12 +200,6 @@ def latest_request_versions(spark: SparkSession, folder: str) -> DataFrame:
     return latest_requests(spark, folder)
 
 
-def invalid_request_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Versions that break a validation rule, with the first reason."""
-    checked = records.with_failure_reason(request_records(spark, folder))
-    return checked.where(F.col("reason").isNotNull()).select("request_id", "logged_at", "reason")
-
-
 def host_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Reviewed robot/human verdicts, one per host."""
     return read_table(spark, folder, HOST_LABELS)

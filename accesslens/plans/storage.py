@@ -5,6 +5,9 @@ log deliveries arrive.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,21 +115,47 @@ def merge_record_batch(spark: SparkSession, table: str, batch: DataFrame, batch_
     return store.merge_batch(spark, table, batch, batch_id, records.latest_versions)
 
 
-def record_batches(records_frame: DataFrame, days: int = 7) -> list[tuple[str, DataFrame]]:
+def record_batches(records_frame: DataFrame, days: int = 7) -> list[DataFrame]:
     """Split records into batches of ``days`` calendar days of logged_at, in
-    order.  Only the distinct batch numbers reach the driver."""
+    order, records without it first.  Only the distinct batch numbers reach the
+    driver; each batch compares logged_at with literal bounds, which the
+    Parquet scan uses to skip data."""
     key = F.floor(F.unix_date(F.to_date("logged_at")) / F.lit(int(days)))
-    keys = [row[0] for row in records_frame.select(key.alias("k")).distinct().orderBy("k").collect()]
-    return [(f"days{days}-{k:08d}", records_frame.where(key == F.lit(k))) for k in keys]
+    keys = [row[0] for row in records_frame.select(key.alias("k")).distinct().orderBy(F.asc_nulls_first("k")).collect()]
+    first_day = dt.datetime(1970, 1, 1)
+    logged = F.col("logged_at")
+    return [
+        records_frame.where(
+            logged.isNull() if k is None
+            else (logged >= F.lit(first_day + dt.timedelta(days * k)).cast("timestamp_ntz"))
+            & (logged < F.lit(first_day + dt.timedelta(days * (k + 1))).cast("timestamp_ntz"))
+        )
+        for k in keys
+    ]
+
+
+def update_latest_records(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
+    """Merge into the keyed table the records logged since its newest one, one
+    week per batch, and return the table (empty when nothing was ever merged).
+
+    Records arrive in the order of logged_at.  Those that share the newest time
+    are merged again, which changes nothing, so a run that was stopped, or one
+    that finds more records of a week already merged, goes on where the table
+    ends."""
+    stored = store.read_snapshot(spark, table)
+    newest = stored.agg(F.max("logged_at")).first()[0] if stored is not None else None
+    if newest is not None:
+        logged = F.col("logged_at")
+        incoming = incoming.where((logged >= F.lit(newest).cast("timestamp_ntz")) | logged.isNull())
+    for batch in record_batches(incoming):
+        merge_record_batch(spark, table, batch, f"logged-{uuid.uuid4().hex}")
+    stored = store.read_snapshot(spark, table)
+    return stored if stored is not None else incoming.limit(0)
 
 
 def latest_request_records(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Backfill the keyed table from all stored records, one week of
-    logged_at per merged batch, and return the table."""
-    path = table or fresh_dir(spark, "latest-records")
-    for batch_id, batch in record_batches(request_records(spark, folder)):
-        merge_record_batch(spark, path, batch, batch_id)
-    return store.read_snapshot(spark, path)
+    """The latest version of every request record, kept in a keyed table."""
+    return update_latest_records(spark, request_records(spark, folder), table or fresh_dir(spark, "latest-records"))
 
 
 # --- daily reports kept current as deliveries arrive ------------------------------

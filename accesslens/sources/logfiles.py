@@ -59,8 +59,10 @@ def first_readable(
 
     ``read`` builds a DataFrame for one location; a location fails when
     building it raises (missing path, unreadable metadata) or, with ``probe``,
-    when reading its first row raises.  Later locations are not touched once
-    one succeeds.  When all fail, :class:`NoReadableLocation` names every
+    when counting its rows raises.  The count opens every file in a distributed
+    pass, so one damaged file anywhere rules the location out; of Parquet files
+    it reads only the footers.  Later locations are not touched once one
+    succeeds.  When all fail, :class:`NoReadableLocation` names every
     location tried together with its error.
     """
     failures: list[str] = []
@@ -68,7 +70,7 @@ def first_readable(
         try:
             frame = read(location)
             if probe:
-                frame.limit(1).collect()
+                frame.count()
         except Exception as err:  # any failure moves on to the next location
             text = str(err).strip()
             failures.append(f"{location}: {text.splitlines()[0] if text else type(err).__name__}")

@@ -14,6 +14,7 @@ time trigger instead with the same batch functions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -247,10 +248,16 @@ def read_hour_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 def upsert_records(spark: SparkSession, source: str, table: str, state: str) -> str:
     """Merge arriving request records into the keyed table at ``table``,
     keeping the latest version of each request id.  Each micro-batch is one
-    committed merge; a replayed batch finds its marker and changes nothing."""
+    committed merge; a replayed batch finds its marker and changes nothing.
+    Markers carry an id stored with the stream's state, so another stream, or
+    the same one restarted with a new state, never takes them for its own."""
+    id_path = f"{state}/_stream_id"
+    if not fs.exists(spark, id_path):
+        fs.write_text(spark, id_path, uuid.uuid4().hex)
+    stream = fs.read_text(spark, id_path).strip()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge_batch(spark, table, batch, f"stream-{batch_id:010d}", records.latest_versions)
+        store.merge_batch(spark, table, batch, f"stream-{stream}-{batch_id:010d}", records.latest_versions)
 
     run_batches(read_stream(spark, source, RECORD_SCHEMA), handle, f"{state}/_checkpoint", "upsert_records")
     return table

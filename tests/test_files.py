@@ -7,7 +7,7 @@ import pytest
 
 from accesslens.operators.ranking import report_order
 from accesslens.plans.files import URL_REPORT_SCHEMA, read_log_table, run_daily_reports
-from accesslens.sources.logfiles import NoReadableLocation, read_log_lines
+from accesslens.sources.logfiles import NoReadableLocation, read_first_available, read_log_lines
 from accesslens.sources.reports import csv_part_files, read_csv_report, write_csv_report
 
 # Log lines made up for the test.
@@ -60,6 +60,20 @@ def test_fallback_uses_first_readable_location(spark, tmp_path):
     assert [tuple(r) for r in frame.collect()] == [(1, "x")]
 
 
+def test_fallback_when_any_file_of_the_primary_is_damaged(spark, tmp_path):
+    primary, backup = str(tmp_path / "primary"), str(tmp_path / "backup")
+    for part in ("a", "b", "c"):
+        spark.createDataFrame([(part,)], "line string").coalesce(1).write.mode("append").parquet(primary)
+    spark.createDataFrame([("backup",)], "line string").write.parquet(backup)
+    damaged = sorted((tmp_path / "primary").glob("part-*"))[-1]
+    damaged.write_bytes(damaged.read_bytes()[:-20])
+    (tmp_path / "primary" / f".{damaged.name}.crc").unlink()
+    assert [r.line for r in read_first_available(spark, [primary, backup]).collect()] == ["backup"]
+    with pytest.raises(NoReadableLocation) as error:
+        read_first_available(spark, [primary, primary])
+    assert str(error.value).count(primary) >= 2
+
+
 def test_fallback_names_every_location_when_none_reads(spark, tmp_path):
     first, second = str(tmp_path / "one"), str(tmp_path / "two")
     with pytest.raises(NoReadableLocation) as info:

@@ -45,6 +45,7 @@ def test_path_of(spark, url, path):
     [
         ("https://WWW.Site.Example/a?b", "www.site.example"), ("http://user@host.example:8080/x", "host.example"),
         ("/relative/path", None), ("-", None), ("ftp://files.example", "files.example"),
+        ("http://[2001:DB8::1]:8080/x", "[2001:db8::1]"),
     ],
 )
 def test_url_site(spark, url, site):

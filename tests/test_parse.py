@@ -22,7 +22,7 @@ def parse_one(spark, line, tz="UTC"):
 
 
 def test_complete_line_gives_typed_fields(spark):
-    line = 'unicomp6.unicomp.net - - [01/Jul/1995:00:00:06 -0400] "GET /shuttle/countdown/ HTTP/1.0" 200 3985'
+    line = 'gate7.office.example - - [14/Mar/2021:23:10:42 +0100] "GET /menu/today.html HTTP/1.1" 200 51207'
     frame = parse_log(spark.createDataFrame([(line,)], "line string"))
     assert tuple(frame.columns) == REQUEST_COLUMNS
     assert frame.schema.simpleString() == (
@@ -30,13 +30,13 @@ def test_complete_line_gives_typed_fields(spark):
         "protocol:string,status:int,bytes:bigint>"
     )
     assert frame.collect()[0].asDict() == dict(
-        host="unicomp6.unicomp.net", ident="-", auth_user="-", day=dt.date(1995, 7, 1), method="GET",
-        url="/shuttle/countdown/", protocol="HTTP/1.0", status=200, bytes=3985,
+        host="gate7.office.example", ident="-", auth_user="-", day=dt.date(2021, 3, 14), method="GET",
+        url="/menu/today.html", protocol="HTTP/1.1", status=200, bytes=51207,
     )
 
 
 def test_line_without_timestamp_is_dropped(spark):
-    line = 'unicomp6.unicomp.net - - "GET /shuttle/countdown/ HTTP/1.0" 200 3985'
+    line = 'gate7.office.example - - "GET /menu/today.html HTTP/1.1" 200 51207'
     assert parse_one(spark, line) is None
 
 

@@ -39,6 +39,15 @@ def test_merge_keeps_latest_and_is_idempotent(spark, tmp_path):
     assert rows_of(store.read_snapshot(spark, other)) == expected
 
 
+def test_later_records_of_a_merged_week_are_merged_too(spark, tmp_path):
+    hours = [0, 5, 5, 30, 200, 201]
+    rows = [(at % 4, f"h{at}", 200, T + dt.timedelta(hours=hour)) for at, hour in enumerate(hours)]
+    for end in (2, 4, 6, 6):
+        table = storage.update_latest_records(spark, records(spark, rows[:end]), str(tmp_path / "table"))
+        assert rows_of(table) == rows_of(latest_versions(records(spark, rows[:end])))
+    assert storage.update_latest_records(spark, records(spark, []), str(tmp_path / "none")).count() == 0
+
+
 def test_merge_resumes_after_a_stop_before_commit(spark, tmp_path):
     table = str(tmp_path / "t")
     batch = records(spark, [(1, "a", 200, T)])
@@ -169,6 +178,11 @@ def test_stream_upserts_equal_latest_versions(spark, tmp_path):
     jobs.upsert_records(spark, f"{source}/*", table, state)
     jobs.upsert_records(spark, f"{source}/*", table, state)
     assert rows_of(store.read_snapshot(spark, table)) == rows_of(latest_versions(frame))
+    # Another stream into the same table numbers its batches from zero again.
+    more = frame.withColumn("request_id", frame.request_id + 100)
+    more.write.parquet(f"{tmp_path}/other/a")
+    jobs.upsert_records(spark, f"{tmp_path}/other/*", table, f"{state}-other")
+    assert rows_of(store.read_snapshot(spark, table)) == rows_of(latest_versions(frame.union(more)))
 
 
 def test_hourly_stream_drops_late_lines_and_closes_windows_once(spark, tmp_path):
