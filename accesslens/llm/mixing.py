@@ -152,7 +152,8 @@ def taken_words(
     counted = spark.read.schema(counted.schema).parquet(path)
     streamed, targets = _plan(counted, F.col("n_words"), ["doc_id"], weights)
     draws = _draws(targets, block_words, SHARD_BLOCKS, seed).groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("times"))
-    taken = _pieces(streamed, block_words).join(draws, ["source_key", "block"])
+    # Spark's size estimate misses that draws are many, and would broadcast them.
+    taken = _pieces(streamed, block_words).join(draws.hint("merge"), ["source_key", "block"])
     taken = taken.groupBy("source_key", "start").agg(F.sum(F.col("length") * F.col("times")).alias("taken"))
     return streamed.join(taken, ["source_key", "start"], "left").join(targets, "source_key").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
@@ -178,7 +179,8 @@ def mixed_blocks(
         F.first("source").alias("source"), F.sum("length").alias("n_words"),
         F.array_sort(F.collect_list(F.struct("start", "doc_id", "part"))).alias("pieces"),
     )
-    return _draws(targets, block_words, shard_blocks, seed).join(blocks, ["source_key", "block"]).select(
+    draws = _draws(targets, block_words, shard_blocks, seed).hint("merge")
+    return draws.join(blocks, ["source_key", "block"]).select(
         "shard", "slot", "source", "n_words", F.col("pieces.doc_id").alias("doc_ids"),
         F.array_join("pieces.part", " ").alias("text"),
     )
