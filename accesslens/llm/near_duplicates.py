@@ -7,9 +7,9 @@ at least 0.75, and the linked documents of a component count as one document.
 How it runs:
 
 1. One pass over the texts stores, per document, the set's size, a key of the
-   set and 128 universal-hash minima.  Documents with equal sets, such as exact
+   set and 1024 universal-hash minima.  Documents with equal sets, such as exact
    copies, collapse to one representative by that key.
-2. Minima are cut into 32 bands of 4; equal bands put representatives into a
+2. The first 128 minima are cut into 32 bands of 4; equal bands put representatives into a
    bucket.  Every bucket compares its members with one of them, a hub that
    differs from band to band, so a bucket of n members makes n - 1 pairs.
 3. Minima and sizes rule out pairs that cannot reach the threshold; the rest
@@ -38,17 +38,17 @@ from accesslens.workspace import fresh_dir
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS, ROWS = 32, 4
-# Bits kept of each minimum for comparing two documents before their sets.
-SKETCH_BITS = 4
+# Minima that estimate the similarity of two documents before their sets are
+# compared, and the bits kept of each.
+SKETCH_SIZE, SKETCH_BITS = 1024, 2
 # How far below the threshold the estimate from the minima may lie, in
 # standard deviations, before a pair is ruled out.
 SLACK = 4.0
 
-_SIZE = BANDS * ROWS
-_SKETCH_LONGS = _SIZE * SKETCH_BITS // 64
+_SKETCH_LONGS = SKETCH_SIZE * SKETCH_BITS // 64
 _HASHES = np.random.default_rng(20240601)
-_FACTORS = _HASHES.integers(0, 1 << 32, _SIZE, np.uint32) | np.uint32(1)
-_OFFSETS = _HASHES.integers(0, 1 << 32, _SIZE, np.uint32)
+_FACTORS = _HASHES.integers(0, 1 << 32, SKETCH_SIZE, np.uint32) | np.uint32(1)
+_OFFSETS = _HASHES.integers(0, 1 << 32, SKETCH_SIZE, np.uint32)
 _PLACES = _HASHES.integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -73,11 +73,11 @@ def _shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
 
 def _minima(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each universal hash over the shingles."""
-    lowest = np.full(_SIZE, 0xFFFFFFFF, np.uint32)
+    lowest = np.full(SKETCH_SIZE, 0xFFFFFFFF, np.uint32)
     upper = (shingles >> np.uint64(32)).astype(np.uint32)
-    for at in range(0, len(upper), 2048):
-        values = _FACTORS[:, None] * upper[None, at:at + 2048] + _OFFSETS[:, None]
-        np.minimum(lowest, values.min(axis=1), out=lowest)
+    for at in range(0, len(upper), 256):
+        values = upper[at:at + 256, None] * _FACTORS + _OFFSETS
+        np.minimum(lowest, values.min(axis=0), out=lowest)
     return lowest
 
 
@@ -98,7 +98,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             minima = _minima(shingles)
             sizes.append(len(shingles))
             keys.append(_set_key(shingles))
-            bands.append(minima.tobytes())
+            bands.append(minima[:BANDS * ROWS].tobytes())
             sketches.append(_sketch(minima))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
@@ -124,7 +124,7 @@ def _sizes_fit(one: str, other: str) -> Column:
 def _minima_fit(one: str, other: str) -> Column:
     """Whether two sketches agree in as many places as similar sets' do,
     allowing for chance agreement of the kept bits and for sampling error."""
-    low_bits = int("1" * (64 // SKETCH_BITS), 1 << SKETCH_BITS) if SKETCH_BITS > 1 else -1
+    low_bits = int("1" * (64 // SKETCH_BITS), 1 << SKETCH_BITS)
     differing = []
     for at in range(_SKETCH_LONGS):
         bits = F.col(one)[at].bitwiseXOR(F.col(other)[at])
@@ -135,7 +135,7 @@ def _minima_fit(one: str, other: str) -> Column:
         differing.append(F.bit_count(bits.bitwiseAND(F.lit(low_bits))))
     similar = SIMILARITY_PERCENT / 100
     agree = similar + (1 - similar) / (1 << SKETCH_BITS)
-    most = _SIZE * (1 - agree) + SLACK * (_SIZE * agree * (1 - agree)) ** 0.5
+    most = SKETCH_SIZE * (1 - agree) + SLACK * (SKETCH_SIZE * agree * (1 - agree)) ** 0.5
     return reduce(Column.__add__, differing) <= F.lit(int(most) + 1)
 
 
@@ -195,7 +195,9 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
         banded.join(hubs.where("members > 1"), "bucket").select("bucket", "set_key", "first.hub"), "buckets"
     )
     involved = shared.select("set_key").distinct()
-    sketches = stored(distinct.join(involved, "set_key").select("set_key", "doc_id", "n", "sketch"), "sketches")
+    sketches = stored(distinct.join(involved, "set_key").select(
+        "set_key", "doc_id", "n", "sketch", F.array(*bands).alias("buckets")
+    ), "sketches")
 
     # Full sets of the documents that share a bucket with another one.
     wanted = sketches.select("set_key", "doc_id")
@@ -224,12 +226,15 @@ def near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text"
     member = lambda name: split.select(
         "bucket", F.col("set_key").alias(name), F.col("component").alias(f"component_{name}"),
         F.col("main").alias(f"main_{name}"), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"),
+        F.col("buckets").alias(f"buckets_{name}"),
     )
     outside = member("a").where("component_a <> main_a")
     across = F.col("component_a") != F.col("component_b")
     # Two members outside the main component meet once, not twice.
     once = (F.col("component_b") == F.col("main_b")) | (F.col("a") < F.col("b"))
-    missed = outside.join(member("b"), "bucket").where(across & once & likely).select(*_pair("a", "b")).distinct()
+    # A pair that shares several buckets is compared in the first of them.
+    here = F.array_intersect("buckets_a", "buckets_b")[0] == F.col("bucket")
+    missed = outside.join(member("b"), "bucket").where(across & once & likely & here).select(*_pair("a", "b")).distinct()
     links = links.unionByName(_confirmed(missed, sets))
 
     joined = linked_components(links, "a", "b").withColumnRenamed("node", "set_key")
