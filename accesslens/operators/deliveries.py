@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def received_line_counts(lines: DataFrame) -> DataFrame:
     """Distinct ``line_no`` values per ``delivery_id``.
 
@@ -106,10 +105,10 @@ def reconcile_locations(primary: DataFrame, backup: DataFrame) -> DataFrame:
         distinct = lines.select("file", "line_no", "line").distinct()
         return distinct.groupBy("file", "line_no").agg(F.array_sort(F.collect_list("line")).alias(name))
 
-    p = text_sets(primary, "__p")
-    b = text_sets(backup, "__b")
-    both_files = primary.select("file").distinct().join(backup.select("file").distinct(), "file")
-    joined = p.join(b, ["file", "line_no"], "full_outer").join(both_files, "file", "left_semi")
+    # Lines of files that only one location holds never reach the shuffle by line.
+    p = text_sets(primary.join(backup.select("file").distinct(), "file", "left_semi"), "__p")
+    b = text_sets(backup.join(primary.select("file").distinct(), "file", "left_semi"), "__b")
+    joined = p.join(b, ["file", "line_no"], "full_outer")
     in_p = F.col("__p").isNotNull()
     in_b = F.col("__b").isNotNull()
     same = in_p & in_b & (F.col("__p") == F.col("__b"))
