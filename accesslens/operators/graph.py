@@ -101,7 +101,8 @@ def stationary_rank(
     to 1, with teleport ``1 - damping`` spread evenly and the mass of
     dangling nodes (no outgoing weight) spread evenly too.
 
-    Power iteration until the L1 change drops below ``tolerance``.
+    Power iteration until the L1 change drops below ``tolerance``; an error if
+    ``max_rounds`` rounds do not get there.
     """
     # The edges are read three times below; compute them once.
     edges = _cut(edges.select(src, dst, weight))
@@ -138,4 +139,6 @@ def stationary_rank(
             change = updated.agg(F.sum(F.abs(F.col("score") - F.col("__old")))).collect()[0][0] or 0.0
             if change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"scores still change after {max_rounds} rounds")
     return scores.select(F.col("node").alias(src), "score")
