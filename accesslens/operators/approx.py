@@ -1,13 +1,15 @@
 """Approximate and sampled views of the traffic.
 
 Distinct visitors use HyperLogLog++ sketches and quantiles use Spark's
-mergeable quantile summaries: each task builds a fixed-size sketch that is
-merged after the shuffle, so memory does not grow with the data.  Heavy
-hitters keep per-batch candidates only (see :func:`heavy_hitter_urls`).
+mergeable quantile summaries, and heavy hitters a frequent-items sketch: each
+task builds a sketch of fixed size that is merged after the shuffle, so memory
+does not grow with the data.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,51 +69,23 @@ def visitor_bandwidth_percentiles(requests: DataFrame, accuracy: int = QUANTILE_
     )
 
 
-def _batch_candidates(share: float):
-    """Per Arrow batch: the (day, url) pairs holding at least ``share`` of
-    that batch's requests of the day, plus the batch's request count per day
-    (as rows with a NULL url)."""
-
-    def candidates(batches):
-        import pandas as pd
-
-        for batch in batches:
-            if batch.empty:
-                continue
-            per_url = batch.groupby(["day", "url"], sort=False).size()
-            per_day = batch.groupby("day", sort=False).size()
-            need = per_day.reindex(per_url.index.get_level_values("day")).to_numpy() * share
-            heavy = per_url[per_url.to_numpy() >= need].reset_index()[["day", "url"]]
-            heavy["n"] = 0
-            days = per_day.reset_index(name="n")
-            days["url"] = None
-            yield pd.concat([heavy, days[["day", "url", "n"]]], ignore_index=True)
-
-    return candidates
-
-
 def heavy_hitter_urls(requests: DataFrame, share: float = 0.01) -> DataFrame:
     """Per UTC day, the urls taking at least ``share`` of the day's requests
-    (among requests with a url), with their counts.
-
-    Two passes with memory bounded by one Arrow batch per task.  First each
-    batch keeps the urls holding at least ``share`` of its own requests of
-    the day: a url with that share of the whole day holds it in at least one
-    batch (its surplus over ``share`` summed over batches is not negative),
-    so no heavy url is missed, and a batch yields at most 1/``share`` of
-    them per day.  Then only those candidates are counted exactly, so the
-    shuffle carries candidates rather than every distinct (day, url)."""
-    dated = requests.where(F.col("ts").isNotNull() & F.col("url").isNotNull()).select(
-        F.to_date("ts").alias("day"), "url"
+    (among requests with a url), with their estimated counts.
+
+    A frequent-items sketch per day tracks 30 / ``share`` urls.  Estimates are
+    never below the true count and exceed it by less than a tenth of ``share``
+    of the day's requests, so no heavy url is missed, and fewer than
+    2 / ``share`` can look heavy.  Days with fewer distinct urls than the
+    sketch tracks are exact."""
+    dated = requests.where(F.col("ts").isNotNull() & F.col("url").isNotNull())
+    kept, tracked = math.ceil(2 / share), math.ceil(30 / share)
+    days = dated.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("__m"), F.expr(f"approx_top_k(url, {kept}, {tracked})").alias("__top")
     )
-    marks = dated.mapInPandas(_batch_candidates(share), "day date, url string, n long")
-    totals = marks.where(F.col("url").isNull()).groupBy("day").agg(F.sum("n").alias("__m"))
-    candidates = marks.where(F.col("url").isNotNull()).select("day", "url").distinct()
-    counted = dated.join(candidates, ["day", "url"], "left_semi")
-    exact = counted.groupBy("day", "url").agg(F.count(F.lit(1)).alias("est_hits"))
-    # One row per calendar day: its size is bounded by the days covered.
-    joined = exact.join(F.broadcast(totals), "day")
-    return joined.where(F.col("est_hits") >= F.lit(share) * F.col("__m")).select("day", "url", "est_hits")
+    rows = days.select("day", "__m", F.explode("__top").alias("__url"))
+    heavy = rows.where(F.col("__url.count") >= F.lit(share) * F.col("__m"))
+    return heavy.select("day", F.col("__url.item").alias("url"), F.col("__url.count").alias("est_hits"))
 
 
 def sample_by_key(frame: DataFrame, fraction: float, seed: int, key: str = "request_id") -> DataFrame:

@@ -8,15 +8,15 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.operators import parse, ranking, records
 from accesslens.plans.files import REPORT_KEYS
 from accesslens.plans.logs import access_lines
 from accesslens.plans.requests import request_records
-from accesslens.sources import fs, store
-from accesslens.sources.tables import spread
+from accesslens.sources import store
+from accesslens.sources.tables import spread, wall_time
 from accesslens.workspace import fresh_dir
 
 REQUEST_SCHEMA = (
@@ -109,10 +109,10 @@ def read_table_schema(frame: DataFrame) -> str:
 # --- latest version per request id -----------------------------------------------
 
 
-def merge_record_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str) -> bool:
+def merge_record_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: str, **options) -> bool:
     """Upsert a batch of request records into the table keyed by request_id,
     keeping the version with the greatest logged_at."""
-    return store.merge_batch(spark, table, batch, batch_id, records.latest_versions)
+    return store.merge_batch(spark, table, batch, batch_id, records.latest_versions, records.KEY, **options)
 
 
 def record_batches(records_frame: DataFrame, days: int = 7) -> list[DataFrame]:
@@ -127,8 +127,8 @@ def record_batches(records_frame: DataFrame, days: int = 7) -> list[DataFrame]:
     return [
         records_frame.where(
             logged.isNull() if k is None
-            else (logged >= F.lit(first_day + dt.timedelta(days * k)).cast("timestamp_ntz"))
-            & (logged < F.lit(first_day + dt.timedelta(days * (k + 1))).cast("timestamp_ntz"))
+            else (logged >= wall_time(first_day + dt.timedelta(days * k)))
+            & (logged < wall_time(first_day + dt.timedelta(days * (k + 1))))
         )
         for k in keys
     ]
@@ -142,15 +142,13 @@ def update_latest_records(spark: SparkSession, incoming: DataFrame, table: str)
     are merged again, which changes nothing, so a run that was stopped, or one
     that finds more records of a week already merged, goes on where the table
     ends."""
-    stored = store.read_snapshot(spark, table)
-    newest = stored.agg(F.max("logged_at")).first()[0] if stored is not None else None
+    newest = store.read_keyed(spark, table, incoming.schema).agg(F.max("logged_at")).first()[0]
     if newest is not None:
         logged = F.col("logged_at")
-        incoming = incoming.where((logged >= F.lit(newest).cast("timestamp_ntz")) | logged.isNull())
+        incoming = incoming.where((logged >= wall_time(newest)) | logged.isNull())
     for batch in record_batches(incoming):
         merge_record_batch(spark, table, batch, f"logged-{uuid.uuid4().hex}")
-    stored = store.read_snapshot(spark, table)
-    return stored if stored is not None else incoming.limit(0)
+    return store.read_keyed(spark, table, incoming.schema)
 
 
 def latest_request_records(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -160,67 +158,61 @@ def latest_request_records(spark: SparkSession, folder: str, table: str | None =
 
 # --- daily reports kept current as deliveries arrive ------------------------------
 
-
-
-def _processed_ids(spark: SparkSession, state: str) -> DataFrame | None:
-    if not fs.exists(spark, f"{state}/processed"):
-        return None
-    return spark.read.parquet(f"{state}/processed").select("delivery_id").distinct()
+_PROCESSED = "delivery_id BIGINT, run STRING"
+_PARTIALS = "key STRING, hits BIGINT, report STRING, day DATE, run STRING"
 
 
 def update_daily_reports(spark: SparkSession, lines: DataFrame, state: str, n: int = 2, *, tz: str = "UTC") -> int:
     """Process the deliveries in ``lines`` not yet processed into the stored
     daily reports under ``state``; returns how many days were rewritten.
 
-    Each delivery's counts per (report, day, key) are stored in the
-    delivery's own partition (``partials``), written by dynamic partition
-    overwrite, so processing a delivery again after a stop replaces its
-    counts instead of adding them twice.  Re-ranking reads only the touched
-    days (a filter pushed into the Parquet scan).  Only the days the new lines touch are re-ranked and
-    rewritten in ``reports``; other days keep their rows.  A delivery is
-    marked processed last.
+    A run first stores which deliveries it takes (``taken``), then its counts
+    per (report, day, key) by day and run (``partials``).  Only days the new
+    lines touch are ranked again, from their own partitions, and rewritten in
+    ``reports``.  Marking the deliveries as processed is the last step, and
+    counts of runs that never got there are left out, so after a stop the next
+    run takes the same deliveries again and nothing counts twice.
     """
-    done = _processed_ids(spark, state)
-    pending = lines.select("delivery_id", "line")
-    if done is not None:
-        pending = pending.join(done, "delivery_id", "left_anti")
-    parsed = parse.parse_log(spread(pending), keep=["delivery_id"], tz=tz)
-    # One pass over the parsed lines counts both reports; a delivery's
-    # counts then land in a few files of its own partition.
-    counts = ranking.hits_by_report(parsed, REPORT_KEYS, extra=["delivery_id"]).repartition("delivery_id", "day")
-    new_ids = [r[0] for r in pending.select("delivery_id").distinct().collect()]
-    if not new_ids:
+    run = uuid.uuid4().hex
+    processed = store.read_or_empty(spark, _PROCESSED, f"{state}/processed")
+    arrived = lines.select("delivery_id").distinct()
+    new = arrived.join(processed, arrived.delivery_id.eqNullSafe(processed.delivery_id), "left_anti")
+    new.withColumn("run", F.lit(run)).write.parquet(f"{state}/taken/{run}")
+    taken = spark.read.schema(_PROCESSED).parquet(f"{state}/taken/{run}")
+    if taken.isEmpty():
         return 0
-    store.overwrite_partitions(counts, f"{state}/partials", ["delivery_id"])
-    schema = "day DATE, key STRING, hits BIGINT, report STRING, delivery_id BIGINT"
-    # The days these deliveries touch, read back from what was just written
-    # (the scan reads only their partitions).
-    written = store.read_or_empty(spark, schema, f"{state}/partials").where(F.col("delivery_id").isin(new_ids))
-    touched = [r[0] for r in written.select("day").distinct().collect()]
+    pending = spread(lines.select("delivery_id", "line"))
+    pending = pending.join(taken, pending.delivery_id.eqNullSafe(taken.delivery_id), "left_semi")
+    counts = ranking.hits_by_report(parse.parse_log(pending, tz=tz), REPORT_KEYS).withColumn("run", F.lit(run))
+    # Few files for a quiet day, several for a busy one.
+    counts.hint("rebalance", "day").write.mode("append").partitionBy("day", "run").parquet(f"{state}/partials")
+    partials = store.read_or_empty(spark, _PARTIALS, f"{state}/partials")
+    touched = [r[0] for r in partials.where(F.col("run") == run).select("day").distinct().collect()]
     if touched:
-        partials = spark.read.schema(schema).parquet(f"{state}/partials").where(F.col("day").isin(touched))
-        totals = partials.groupBy("report", "day", "key").agg(F.sum("hits").cast("bigint").alias("hits"))
-        window = Window.partitionBy("report", "day").orderBy(F.col("hits").desc())
-        ranked = totals.withColumn("rnk", F.rank().over(window)).where(F.col("rnk") <= F.lit(int(n)))
-        ranked = ranked.withColumn("rnk", F.col("rnk").cast("int"))
+        counted = processed.select("run").union(taken.select("run")).distinct()
+        totals = (
+            partials.where(F.col("day").isin(touched))
+            .join(counted, "run", "left_semi")
+            .groupBy("report", "day", "key")
+            .agg(F.sum("hits").cast("bigint").alias("hits"))
+        )
         # Every touched day has a key, so it gets rows unless n <= 0.
+        ranked = ranking.keep_top(totals, measure="hits", n=n, group=["report", "day"])
         store.overwrite_partitions(ranked, f"{state}/reports", ["day"])
-    mark_processed(spark, state, new_ids)
+    mark_processed(taken, state)
     return len(touched)
 
 
-def mark_processed(spark: SparkSession, state: str, delivery_ids: list[int]) -> None:
-    """Record deliveries as processed (the last step of an update)."""
-    rows = [(int(i),) for i in delivery_ids]
-    spark.createDataFrame(rows, "delivery_id BIGINT").write.mode("append").parquet(f"{state}/processed")
+def mark_processed(taken: DataFrame, state: str) -> None:
+    """Record a run's deliveries as processed (the last step of an update), in
+    one file, so that all of them are recorded or none."""
+    taken.coalesce(1).write.mode("append").parquet(f"{state}/processed")
 
 
 def read_daily_reports_state(spark: SparkSession, state: str) -> DataFrame:
     """The stored daily reports: report, day, key, hits, rnk."""
     schema = "report STRING, key STRING, hits BIGINT, rnk INT, day DATE"
-    if not fs.exists(spark, f"{state}/reports"):
-        return spark.createDataFrame([], schema).select("report", "day", "key", "hits", "rnk")
-    return spark.read.schema(schema).parquet(f"{state}/reports").select("report", "day", "key", "hits", "rnk")
+    return store.read_or_empty(spark, schema, f"{state}/reports").select("report", "day", "key", "hits", "rnk")
 
 
 def incremental_daily_reports(spark: SparkSession, folder: str, state: str | None = None, n: int = 2) -> DataFrame:

@@ -39,11 +39,11 @@ def stream_upsert_request_records(spark: SparkSession, folder: str, state: str |
     """Stream request records into the table keyed by request id; return it."""
     path = state or fresh_dir(spark, "stream-upsert")
     table = jobs.upsert_records(spark, table_path(folder, REQUEST_RECORDS), f"{path}/table", path)
-    return store.read_snapshot(spark, table)
+    return store.read_keyed(spark, table, jobs.RECORD_SCHEMA)
 
 
 def stream_visit_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Stream request records into per-host visits, emitted when they end."""
     path = state or fresh_dir(spark, "stream-visits")
     visits = jobs.visit_sessions(spark, table_path(folder, REQUEST_RECORDS), path)
-    return spark.read.schema(jobs.VISIT_SCHEMA).parquet(visits)
+    return store.read_or_empty(spark, jobs.VISIT_SCHEMA, visits)

@@ -6,6 +6,8 @@ HDFS or an object store, wherever the job's shared folder lives.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,13 +32,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file (a commit marker)."""
+    """Create a small text file (a commit marker) that readers see whole or
+    not at all: it gets its name after it is written."""
     fs, hpath = _fs_and_path(spark, path)
-    stream = fs.create(hpath, True)
+    fs.mkdirs(hpath.getParent())
+    unnamed = hpath.getParent().suffix(f"-{uuid.uuid4().hex}")
+    stream = fs.create(unnamed, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if not fs.rename(unnamed, hpath):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

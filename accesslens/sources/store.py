@@ -1,60 +1,57 @@
 """Stored tables maintained across runs: keyed upserts and day partitions.
 
-Plain Parquet has no MERGE, so a keyed table is kept as numbered snapshots
-plus one commit marker per merged batch:
-
-    <table>/snapshot-000007-<id>/   the Parquet data of one version
-    <table>/_commits/<batch>        names the snapshot that batch produced
-
-Merging a batch writes the next snapshot, under a name no earlier attempt
-used, in full and only then its marker, so a stop at any point leaves the
-last committed snapshot intact; a batch whose marker exists is skipped, so a
-batch merged twice changes nothing and a restarted job neither loses nor
-repeats a batch.  Nothing is ever deleted: an attempt cut short leaves an
-uncommitted folder that no reader looks at.
+Plain Parquet has no MERGE, so a keyed table is split into ranges of its key
+and every merged batch writes new files for the ranges it touches:
+
+    <table>/merge-<id>/key_range=<n>/   rows of one range, as one merge left them
+    <table>/_commits/<number>-<batch>   which folder holds each range from then on
+
+The commit is written last, so a stop at any point leaves the last committed
+state intact.  A batch whose commit exists is skipped, so a batch merged twice
+changes nothing.  Nothing is ever deleted: an attempt cut short leaves a folder
+that no reader looks at.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accesslens.sources import fs
 
 COMMITS = "_commits"
-SNAPSHOT_PREFIX = "snapshot-"
-
-
-def _snapshot_name(seq: int) -> str:
-    return f"{SNAPSHOT_PREFIX}{seq:06d}-{uuid.uuid4().hex[:12]}"
+KEY_RANGE = "key_range"
+# Keys in one range.  A merge rewrites whole ranges, so a range should fill a
+# few files and no more; a table keeps the width it was created with.
+RANGE_WIDTH = 10_000_000
 
 
-def _snapshot_seq(name: str) -> int:
-    return int(name[len(SNAPSHOT_PREFIX):].split("-")[0])
+def _last_commit(spark: SparkSession, table: str) -> tuple[int, dict]:
+    """Number and content of the newest commit; (0, an empty table) if none."""
+    names = fs.list_names(spark, f"{table}/{COMMITS}")
+    if not names:
+        return 0, {"ranges": {}}
+    return int(names[-1].split("-")[0]), json.loads(fs.read_text(spark, f"{table}/{COMMITS}/{names[-1]}"))
 
 
-def committed_snapshot(spark: SparkSession, table: str) -> str | None:
-    """Name of the newest committed snapshot, or None for an empty table."""
-    markers = fs.list_names(spark, f"{table}/{COMMITS}")
-    if not markers:
-        return None
-    names = [fs.read_text(spark, f"{table}/{COMMITS}/{m}").strip() for m in markers]
-    return max(names, key=_snapshot_seq)
+def read_keyed(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The committed rows of a keyed table; no rows when nothing was merged."""
+    _, commit = _last_commit(spark, table)
+    return _read_ranges(spark, table, commit, list(commit["ranges"]), schema)
 
 
-def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest committed snapshot of a keyed table, or None when it has none."""
-    name = committed_snapshot(spark, table)
-    if name is None:
-        return None
-    return spark.read.parquet(f"{table}/{name}")
+def _read_ranges(spark: SparkSession, table: str, commit: dict, ranges: list[str], schema) -> DataFrame:
+    paths = [f"{table}/{commit['ranges'][r]}/{KEY_RANGE}={r}" for r in ranges if r in commit["ranges"]]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def is_committed(spark: SparkSession, table: str, batch_id: str) -> bool:
     """Whether the batch ``batch_id`` was merged into the table."""
-    return fs.exists(spark, f"{table}/{COMMITS}/{batch_id}")
+    return any(name.partition("-")[2] == batch_id for name in fs.list_names(spark, f"{table}/{COMMITS}"))
 
 
 def merge_batch(
@@ -63,24 +60,32 @@ def merge_batch(
     batch: DataFrame,
     batch_id: str,
     combine: Callable[[DataFrame], DataFrame],
+    key: str,
+    range_width: int = RANGE_WIDTH,
 ) -> bool:
-    """Merge ``batch`` into the keyed table at ``table``.
+    """Merge ``batch`` into the table at ``table``, keyed by the integer ``key``.
 
-    ``combine`` turns the union of the current rows and the batch into the
-    new table (for example, the latest version per key); it must give the
-    same result whatever the order of merged batches.  Returns False when
-    the batch was already committed.
+    ``combine`` turns the union of stored rows and the batch into the new rows
+    (for example, the latest version per key); it must give the same result
+    whatever the order of merged batches.  Only ranges in which the batch has
+    keys are read and rewritten.  Returns False when the batch was already
+    committed.
     """
     if is_committed(spark, table, batch_id):
         return False
-    current_name = committed_snapshot(spark, table)
-    rows = batch
-    if current_name is not None:
-        rows = spark.read.parquet(f"{table}/{current_name}").unionByName(batch)
-    seq = 0 if current_name is None else _snapshot_seq(current_name) + 1
-    name = _snapshot_name(seq)
-    combine(rows).write.mode("errorifexists").parquet(f"{table}/{name}")
-    fs.write_text(spark, f"{table}/{COMMITS}/{batch_id}", name)
+    number, commit = _last_commit(spark, table)
+    width = commit.get("width", range_width)
+    key_range = F.coalesce(F.floor(F.col(key) / F.lit(width)).cast("string"), F.lit("none"))
+    touched = [r[0] for r in batch.select(key_range).distinct().collect()]
+    if touched:
+        rows = _read_ranges(spark, table, commit, touched, batch.schema).unionByName(batch)
+        folder = f"merge-{uuid.uuid4().hex}"
+        # Tasks take neighbouring keys, so each writes few ranges, sorted for skipping.
+        merged = combine(rows).repartitionByRange(key).sortWithinPartitions(key).withColumn(KEY_RANGE, key_range)
+        merged.write.partitionBy(KEY_RANGE).parquet(f"{table}/{folder}")
+        commit["ranges"].update(dict.fromkeys(touched, folder))
+    commit["width"] = width
+    fs.write_text(spark, f"{table}/{COMMITS}/{number + 1:010d}-{batch_id}", json.dumps(commit))
     return True
 
 

@@ -6,7 +6,10 @@ are lazy: Catalyst prunes columns and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ACCESS_LINES = "access_lines"
 MIRROR_LINES = "mirror_lines"
@@ -46,6 +49,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """``value`` as a TIMESTAMP_NTZ literal, whatever zone the machine is in."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def spread(frame: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``frame`` spread over at least ``min_partitions`` tasks (default: the
     session's parallelism) before CPU-heavy per-row work such as parsing.

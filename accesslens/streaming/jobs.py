@@ -14,17 +14,18 @@ time trigger instead with the same batch functions.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from accesslens.functions import clf
-from accesslens.operators import parse, records
+from accesslens.operators import parse, ranking, records
 from accesslens.sources import fs, store
-from accesslens.sources.tables import spread
+from accesslens.sources.tables import spread, wall_time
 
 LINE_SCHEMA = "file STRING, line_no BIGINT, line STRING, delivery_id BIGINT, received_at TIMESTAMP_NTZ"
 RECORD_SCHEMA = (
@@ -70,9 +71,9 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
         raise RuntimeError(str(query.exception()))
 
 
-def _write_batch(frame: DataFrame, path: str, batch_id: int) -> None:
-    """Replace this micro-batch's partition of ``path`` with ``frame``."""
-    store.overwrite_partitions(frame.withColumn("batch_id", F.lit(int(batch_id))), path, ["batch_id"])
+def _of_batch(frame: DataFrame, batch_id: int) -> DataFrame:
+    """``frame`` marked with the micro-batch that wrote it."""
+    return frame.withColumn("batch_id", F.lit(int(batch_id)))
 
 
 # --- parse arriving lines into a request table with a quarantine -----------------
@@ -90,8 +91,7 @@ def ingest_requests(spark: SparkSession, source: str, state: str, *, tz: str = "
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = parse.with_outcome(parse.parse_with_status(spread(batch), keep=keep, tz=tz), keep)
-        rows = rows.withColumn("batch_id", F.lit(int(batch_id)))
-        store.overwrite_partitions(rows, base, ["outcome", "batch_id"])
+        store.overwrite_partitions(_of_batch(rows, batch_id), base, ["outcome", "batch_id"])
 
     run_batches(read_stream(spark, source, LINE_SCHEMA), handle, f"{state}/_checkpoint", "ingest_requests")
     return {"requests": f"{base}/outcome=requests", "quarantine": f"{base}/outcome=quarantine"}
@@ -118,19 +118,12 @@ def read_ingested_quarantine(spark: SparkSession, state: str) -> DataFrame:
 # --- each day's top URLs kept current ---------------------------------------------
 
 
-def rank_top_keys(totals: DataFrame, n: int) -> DataFrame:
-    """Rows of each day ranked ``n`` or better by hits, ties kept."""
-    window = Window.partitionBy("day").orderBy(F.col("hits").desc())
-    ranked = totals.withColumn("rnk", F.rank().over(window)).where(F.col("rnk") <= F.lit(int(n)))
-    return ranked.withColumn("rnk", F.col("rnk").cast("int"))
-
-
 def track_top_urls(spark: SparkSession, source: str, state: str, n: int = 2, *, tz: str = "UTC") -> str:
     """Keep each day's top-``n`` URLs in ``state``/ranking as lines arrive.
 
-    Each micro-batch stores its own counts per (day, url) in a partition of
-    its batch id; the days it touches are then re-ranked from all stored
-    counts and their ranking rows replaced.  Late lines count for their own
+    Each micro-batch stores its own counts per (day, url), partitioned by day
+    and batch id; the days it touches are then re-ranked from their own
+    partitions and their ranking rows replaced.  Late lines count for their own
     day, however late."""
     counts_path, ranking_path = f"{state}/counts", f"{state}/ranking"
 
@@ -140,14 +133,15 @@ def track_top_urls(spark: SparkSession, source: str, state: str, n: int = 2, *,
         try:
             if counts.isEmpty():
                 return
-            _write_batch(counts, counts_path, batch_id)
+            store.overwrite_partitions(_of_batch(counts, batch_id), counts_path, ["day", "batch_id"])
             touched = [r[0] for r in counts.select("day").distinct().collect()]
         finally:
             counts.unpersist()
-        stored = spark.read.schema("day DATE, url STRING, hits BIGINT, batch_id INT").parquet(counts_path)
+        stored = spark.read.schema("url STRING, hits BIGINT, day DATE, batch_id INT").parquet(counts_path)
         stored = stored.where(F.col("day").isin(touched))
         totals = stored.groupBy("day", "url").agg(F.sum("hits").cast("bigint").alias("hits"))
-        store.overwrite_partitions(rank_top_keys(totals, n), ranking_path, ["day"])
+        ranked = ranking.keep_top(totals, measure="hits", n=n, group=["day"])
+        store.overwrite_partitions(ranked, ranking_path, ["day"])
 
     run_batches(read_stream(spark, source, LINE_SCHEMA), handle, f"{state}/_checkpoint", "top_urls")
     return ranking_path
@@ -156,16 +150,37 @@ def track_top_urls(spark: SparkSession, source: str, state: str, n: int = 2, *,
 def read_top_urls(spark: SparkSession, ranking_path: str) -> DataFrame:
     """The stored top-URL ranking: day, url, hits, rnk."""
     schema = "url STRING, hits BIGINT, rnk INT, day DATE"
-    return spark.read.schema(schema).parquet(ranking_path).select("day", "url", "hits", "rnk")
+    return store.read_or_empty(spark, schema, ranking_path).select("day", "url", "hits", "rnk")
 
 
 # --- hourly counts with a lateness bound -------------------------------------------
 
 LATENESS_SECONDS = 24 * 3600
-# State tables of the hourly counts; read with their schema, since a batch
-# may write an empty table.
-_HOUR_COUNTS = "window_t BIGINT, requests BIGINT, bytes BIGINT, batch_id INT"
+_HOUR_COUNTS = "window_t BIGINT, requests BIGINT, bytes BIGINT, window_day DATE, batch_id INT"
 _ARRIVAL_MARKS = "received_at TIMESTAMP_NTZ, max_t BIGINT, batch_id INT"
+_CLOSED = "window_t BIGINT, requests BIGINT, bytes BIGINT, batch_id INT"
+
+
+def _greatest(marks: DataFrame, column: str):
+    return marks.agg(F.max(column)).first()[0]
+
+
+def _closing_time(marks: DataFrame, lateness_seconds: int) -> int | None:
+    """Event time before which no line is accepted any more.  More lines of the
+    newest delivery may follow, so its own times do not count yet."""
+    newest = _greatest(marks, "received_at")
+    reached = None if newest is None else _greatest(marks.where(F.col("received_at") < wall_time(newest)), "max_t")
+    return None if reached is None else reached - lateness_seconds
+
+
+def _hour_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_t").agg(
+        F.sum("requests").cast("bigint").alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")
+    )
+
+
+def _utc_date(seconds: Column) -> Column:
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
 
 
 def count_hours(
@@ -179,67 +194,74 @@ def count_hours(
 
     A line is late, and left out, when its event time is more than
     ``lateness_seconds`` before the greatest event time of the lines of
-    deliveries received strictly earlier.  The rule depends on arrival
-    times only, not on how lines fall into micro-batches: each batch
-    carries the maximum event time per arrival time into ``state``/marks,
-    and a line's bound comes from all marks of earlier arrivals.  Windows
-    that no later line can change are appended once to ``state``/closed.
+    deliveries received strictly earlier.  The rule depends on arrival times
+    only, not on how lines fall into micro-batches: ``state``/marks holds the
+    greatest event time per delivery time, and all marks from before a batch
+    count as one.  Hour counts are stored by day.  Windows that no later line
+    can change are appended once to ``state``/closed; only the days between the
+    previous closing time and the new one are read for them.
     """
     paths = {"counts": f"{state}/counts", "marks": f"{state}/marks", "closed": f"{state}/closed"}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seconds = clf.epoch_seconds(F.col("line"))
-        timed = spread(batch).select("received_at", seconds.alias("t"), clf.size(F.col("line")).alias("bytes")).where(
-            F.col("t").isNotNull()
-        )
-        timed = timed.cache()
+        timed = spread(batch).select("received_at", seconds.alias("t"), clf.size(F.col("line")).alias("bytes"))
+        timed = timed.where(F.col("t").isNotNull()).cache()
         try:
             marks_here = timed.groupBy("received_at").agg(F.max("t").alias("max_t"))
-            earlier = None
-            if fs.exists(spark, paths["marks"]):
-                earlier = spark.read.schema(_ARRIVAL_MARKS).parquet(paths["marks"])
-                earlier = earlier.where(F.col("batch_id") != F.lit(int(batch_id)))
-                earlier = earlier.select("received_at", "max_t")
-            all_marks = marks_here if earlier is None else earlier.unionByName(marks_here)
-            # One row per arrival time: bounded by the number of deliveries.
-            per_arrival = all_marks.groupBy("received_at").agg(F.max("max_t").alias("max_t"))
+            store.overwrite_partitions(_of_batch(marks_here, batch_id), paths["marks"], ["batch_id"])
+            first = timed.agg(F.min("received_at")).first()[0]
+            if first is None:
+                return
+            marks = spark.read.schema(_ARRIVAL_MARKS).parquet(paths["marks"]).where(F.col("batch_id") <= batch_id)
+            reached = _greatest(marks.where(F.col("received_at") < wall_time(first)), "max_t")
+            # One row per delivery time since this batch's first one.
+            recent = marks.where(F.col("received_at") >= wall_time(first)).groupBy("received_at")
             before = Window.orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-            bounds = per_arrival.select("received_at", F.max("max_t").over(before).alias("prior_max"))
-            kept = timed.join(F.broadcast(bounds), "received_at").where(
+            bounds = recent.agg(F.max("max_t").alias("max_t")).select(
+                "received_at",
+                F.greatest(F.max("max_t").over(before), F.lit(reached).cast("bigint")).alias("prior_max"),
+            )
+            kept = timed.join(bounds, "received_at").where(
                 F.col("prior_max").isNull() | (F.col("t") >= F.col("prior_max") - F.lit(int(lateness_seconds)))
             )
             hours = kept.groupBy((F.floor(F.col("t") / 3600) * 3600).alias("window_t")).agg(
                 F.count(F.lit(1)).alias("requests"),
                 F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
             )
-            _write_batch(hours, paths["counts"], batch_id)
-            _write_batch(marks_here, paths["marks"], batch_id)
-            watermark = spark.read.schema(_ARRIVAL_MARKS).parquet(paths["marks"]).agg(F.max("max_t")).collect()[0][0]
-            if watermark is not None:
-                limit = watermark - int(lateness_seconds)
-                totals = spark.read.schema(_HOUR_COUNTS).parquet(paths["counts"]).groupBy("window_t").agg(
-                    F.sum("requests").cast("bigint").alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")
-                )
-                closed_now = totals.where(F.col("window_t") + 3600 <= F.lit(limit))
-                if fs.exists(spark, paths["closed"]):
-                    done = spark.read.schema(_HOUR_COUNTS).parquet(paths["closed"])
-                    done = done.where(F.col("batch_id") != F.lit(int(batch_id)))
-                    closed_now = closed_now.join(done.select("window_t"), "window_t", "left_anti")
-                _write_batch(closed_now, paths["closed"], batch_id)
+            hours = _of_batch(hours.withColumn("window_day", _utc_date(F.col("window_t"))), batch_id)
+            store.overwrite_partitions(hours, paths["counts"], ["window_day", "batch_id"])
         finally:
             timed.unpersist()
+        limit = _closing_time(marks, lateness_seconds)
+        if limit is None:
+            return
+        end = F.col("window_t") + 3600
+        counts = store.read_or_empty(spark, _HOUR_COUNTS, paths["counts"])
+        counts = counts.where((end <= limit) & (F.col("window_day") <= _utc_date(F.lit(limit))))
+        closed_before = _closing_time(marks.where(F.col("batch_id") < batch_id), lateness_seconds)
+        if closed_before is not None:
+            since = _utc_date(F.lit(closed_before - 3600))
+            counts = counts.where((end > closed_before) & (F.col("window_day") >= since))
+        store.overwrite_partitions(_of_batch(_hour_totals(counts), batch_id), paths["closed"], ["batch_id"])
 
     run_batches(read_stream(spark, source, LINE_SCHEMA), handle, f"{state}/_checkpoint", "hourly_hits")
     return paths
 
 
+def _window_start() -> Column:
+    return F.timestamp_add("SECOND", F.col("window_t"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias("window_start")
+
+
 def read_hour_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Requests and bytes per hour window summed over all micro-batches."""
-    totals = spark.read.schema(_HOUR_COUNTS).parquet(counts_path).groupBy("window_t").agg(
-        F.sum("requests").cast("bigint").alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")
-    )
-    start = F.timestamp_add("SECOND", F.col("window_t"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
-    return totals.select(start.alias("window_start"), "requests", "bytes")
+    totals = _hour_totals(store.read_or_empty(spark, _HOUR_COUNTS, counts_path))
+    return totals.select(_window_start(), "requests", "bytes")
+
+
+def read_closed_hours(spark: SparkSession, closed_path: str) -> DataFrame:
+    """The hour windows closed so far, each as it was emitted."""
+    return store.read_or_empty(spark, _CLOSED, closed_path).select(_window_start(), "requests", "bytes")
 
 
 # --- latest record versions, merged batch by batch ----------------------------------
@@ -257,7 +279,8 @@ def upsert_records(spark: SparkSession, source: str, table: str, state: str) ->
     stream = fs.read_text(spark, id_path).strip()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.merge_batch(spark, table, batch, f"stream-{stream}-{batch_id:010d}", records.latest_versions)
+        name = f"stream-{stream}-{batch_id:010d}"
+        store.merge_batch(spark, table, batch, name, records.latest_versions, records.KEY)
 
     run_batches(read_stream(spark, source, RECORD_SCHEMA), handle, f"{state}/_checkpoint", "upsert_records")
     return table
@@ -266,9 +289,32 @@ def upsert_records(spark: SparkSession, source: str, table: str, state: str) ->
 # --- visits emitted when they end ------------------------------------------------------
 
 VISIT_GAP = "30 minutes"
+VISIT_LATENESS_SECONDS = 3600
 VISIT_SCHEMA = (
     "host STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, requests BIGINT, distinct_urls BIGINT"
 )
+_ARRIVED = RECORD_SCHEMA + ", event_time TIMESTAMP, late BOOLEAN, batch_id INT"
+
+
+def _split_late_records(spark: SparkSession, source: str, state: str, lateness_seconds: int) -> None:
+    """Store arriving records under ``state``/arrived, apart by whether they
+    come more than ``lateness_seconds`` after a record of an earlier batch."""
+    arrived, marks_path = f"{state}/arrived", f"{state}/marks"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Watermarks need an instant; ts holds UTC wall-clock time.
+        micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ts"))
+        timed = batch.where(F.col("ts").isNotNull() & F.col("host").isNotNull() & (F.col("host") != ""))
+        timed = timed.withColumn("event_time", F.timestamp_micros(micros))
+        marks = store.read_or_empty(spark, "ts TIMESTAMP_NTZ, batch_id INT", marks_path)
+        reached = _greatest(marks.where(F.col("batch_id") < batch_id), "ts")
+        late = F.lit(False)
+        if reached is not None:
+            late = F.col("ts") < wall_time(reached - dt.timedelta(seconds=lateness_seconds))
+        store.overwrite_partitions(_of_batch(timed.withColumn("late", late), batch_id), arrived, ["late", "batch_id"])
+        store.overwrite_partitions(_of_batch(timed.agg(F.max("ts").alias("ts")), batch_id), marks_path, ["batch_id"])
+
+    run_batches(read_stream(spark, source, RECORD_SCHEMA), handle, f"{state}/_arrivals", "visit_arrivals")
 
 
 def visit_sessions(
@@ -277,33 +323,38 @@ def visit_sessions(
     state: str,
     *,
     gap: str = VISIT_GAP,
-    allowed_lateness: str = "1 hour",
+    lateness_seconds: int = VISIT_LATENESS_SECONDS,
 ) -> str:
     """Per-host visits closed after ``gap`` without requests, appended to
     ``state``/visits when the event-time watermark passes their end.
 
-    Uses Spark's session windows with a watermark: the state store holds
-    only open visits, and each closed visit is emitted exactly once.
+    Records that come too late to count are set aside first (see
+    :func:`read_late_records`), so every record is in one place or the other.
+    Session windows then hold only open visits as state.  Each task merges a
+    host's requests into visits before they are shuffled, so a host with a
+    large share of all traffic sends few rows; ``distinct_urls`` is an estimate
+    of fixed size (about 2%), so a visit that never ends does not grow.
     Re-sent copies of a record are dropped within the watermark."""
-    records_stream = read_stream(spark, source, RECORD_SCHEMA).where(
-        F.col("ts").isNotNull() & F.col("host").isNotNull() & (F.col("host") != "")
-    )
-    # Watermarks need an instant; ts holds UTC wall-clock time.
-    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ts"))
-    timed = records_stream.withColumn("event_time", F.timestamp_micros(micros))
+    _split_late_records(spark, source, state, lateness_seconds)
+    target = f"{state}/visits"
+    on_time = f"{state}/arrived/late=false"
+    if not fs.exists(spark, on_time):
+        return target
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     visits = (
-        timed.withWatermark("event_time", allowed_lateness)
+        read_stream(session, on_time, _ARRIVED.replace(", late BOOLEAN", ""))
+        .withWatermark("event_time", f"{int(lateness_seconds)} seconds")
         .dropDuplicatesWithinWatermark(["request_id"])
         .groupBy("host", F.session_window("event_time", gap).alias("visit"))
         .agg(
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
             F.count(F.lit(1)).alias("requests"),
-            F.size(F.collect_set("url")).cast("bigint").alias("distinct_urls"),
+            F.approx_count_distinct("url", 0.02).alias("distinct_urls"),
         )
         .select("host", "session_start", "session_end", "requests", "distinct_urls")
     )
-    target = f"{state}/visits"
     query = (
         visits.writeStream.queryName("visit_sessions")
         .outputMode("append")
@@ -315,3 +366,9 @@ def visit_sessions(
     )
     query.awaitTermination()
     return target
+
+
+def read_late_records(spark: SparkSession, state: str) -> DataFrame:
+    """Records that came too late for their visit, as they arrived."""
+    late = store.read_or_empty(spark, _ARRIVED.replace(", late BOOLEAN", ""), f"{state}/arrived/late=true")
+    return late.drop("event_time", "batch_id")

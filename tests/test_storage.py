@@ -32,11 +32,11 @@ def test_merge_keeps_latest_and_is_idempotent(spark, tmp_path):
     assert storage.merge_record_batch(spark, table, second, "b2")
     assert not storage.merge_record_batch(spark, table, second, "b2")
     expected = [(1, "a", 404, T + dt.timedelta(hours=1)), (2, "b", 200, T), (3, "c", None, T)]
-    assert rows_of(store.read_snapshot(spark, table)) == expected
+    assert rows_of(store.read_keyed(spark, table, RECORD_SCHEMA)) == expected
     other = str(tmp_path / "u")
     storage.merge_record_batch(spark, other, second, "b2")
     storage.merge_record_batch(spark, other, first, "b1")
-    assert rows_of(store.read_snapshot(spark, other)) == expected
+    assert rows_of(store.read_keyed(spark, other, RECORD_SCHEMA)) == expected
 
 
 def test_later_records_of_a_merged_week_are_merged_too(spark, tmp_path):
@@ -48,6 +48,20 @@ def test_later_records_of_a_merged_week_are_merged_too(spark, tmp_path):
     assert storage.update_latest_records(spark, records(spark, []), str(tmp_path / "none")).count() == 0
 
 
+def test_merge_rewrites_only_the_ranges_it_touches(spark, tmp_path):
+    table = tmp_path / "t"
+    first = records(spark, [(i, "a", 200, T) for i in (None, -1, 5, 15, 25)])
+    storage.merge_record_batch(spark, str(table), first, "b1", range_width=10)
+    late = records(spark, [(15, "b", 404, T + dt.timedelta(hours=1)), (16, "c", 200, T)])
+    storage.merge_record_batch(spark, str(table), late, "b2")
+    rewritten = [{p.name for p in folder.glob("key_range=*")} for folder in table.glob("merge-*")]
+    assert sorted(rewritten, key=len)[0] == {"key_range=1"}
+    stored = store.read_keyed(spark, str(table), RECORD_SCHEMA)
+    assert {(r.request_id, r.host) for r in stored.collect()} == {
+        (None, "a"), (-1, "a"), (5, "a"), (15, "b"), (16, "c"), (25, "a")
+    }
+
+
 def test_merge_resumes_after_a_stop_before_commit(spark, tmp_path):
     table = str(tmp_path / "t")
     batch = records(spark, [(1, "a", 200, T)])
@@ -56,10 +70,10 @@ def test_merge_resumes_after_a_stop_before_commit(spark, tmp_path):
         raise RuntimeError("stopped")
 
     with pytest.raises(RuntimeError):
-        store.merge_batch(spark, table, batch, "b1", broken)
-    assert store.read_snapshot(spark, table) is None
+        store.merge_batch(spark, table, batch, "b1", broken, "request_id")
+    assert store.read_keyed(spark, table, RECORD_SCHEMA).isEmpty()
     assert storage.merge_record_batch(spark, table, batch, "b1")
-    assert rows_of(store.read_snapshot(spark, table)) == [(1, "a", 200, T)]
+    assert rows_of(store.read_keyed(spark, table, RECORD_SCHEMA)) == [(1, "a", 200, T)]
 
 
 # Log lines made up for the test.
@@ -177,12 +191,12 @@ def test_stream_upserts_equal_latest_versions(spark, tmp_path):
     frame.where("logged_at >= TIMESTAMP_NTZ'2024-06-01 00:10:00'").write.parquet(f"{source}/b")
     jobs.upsert_records(spark, f"{source}/*", table, state)
     jobs.upsert_records(spark, f"{source}/*", table, state)
-    assert rows_of(store.read_snapshot(spark, table)) == rows_of(latest_versions(frame))
+    assert rows_of(store.read_keyed(spark, table, jobs.RECORD_SCHEMA)) == rows_of(latest_versions(frame))
     # Another stream into the same table numbers its batches from zero again.
     more = frame.withColumn("request_id", frame.request_id + 100)
     more.write.parquet(f"{tmp_path}/other/a")
     jobs.upsert_records(spark, f"{tmp_path}/other/*", table, f"{state}-other")
-    assert rows_of(store.read_snapshot(spark, table)) == rows_of(latest_versions(frame.union(more)))
+    assert rows_of(store.read_keyed(spark, table, jobs.RECORD_SCHEMA)) == rows_of(latest_versions(frame.union(more)))
 
 
 def test_hourly_stream_drops_late_lines_and_closes_windows_once(spark, tmp_path):
@@ -214,13 +228,54 @@ def test_hourly_stream_drops_late_lines_and_closes_windows_once(spark, tmp_path)
         dt.datetime(2024, 7, 3, 13): (1, 5),
         dt.datetime(2024, 7, 5, 0): (1, 5),
     }
-    closed = spark.read.parquet(paths["closed"]).collect()
-    windows = [r.window_t for r in closed]
-    assert len(windows) == len(set(windows))
-    # The watermark is 5 Jul 00:00 minus 24 h: windows ending by 4 Jul 00:00 are closed.
-    assert sorted(windows) == sorted(
-        int((w - dt.datetime(1970, 1, 1)).total_seconds()) for w in counts if w < dt.datetime(2024, 7, 3, 23)
-    )
+    # The newest delivery may still grow, so the bound is 3 Jul 13:00 minus 24 h.
+    closed = rows_of(jobs.read_closed_hours(spark, paths["closed"]))
+    assert closed == [(dt.datetime(2024, 7, 1, hour), 1, 5) for hour in (9, 10, 11)]
+
+
+def test_delivery_split_over_batches_counts_in_windows_still_open(spark, tmp_path):
+    # Log lines made up for the test: (delivery, day, hour) per batch.
+    batches = [[(1, 1, 10)], [(2, 5, 0)], [(2, 1, 10), (2, 1, 9)], [(3, 6, 0), (3, 1, 10)]]
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    for number, batch in enumerate(batches):
+        rows = [("f", 1, f'h - - [{day:02d}/Jul/2024:{hour:02d}:00:00 +0000] "GET /a HTTP/1.0" 200 5', delivery,
+                 T + dt.timedelta(hours=delivery)) for delivery, day, hour in batch]
+        spark.createDataFrame(rows, jobs.LINE_SCHEMA).coalesce(1).write.parquet(f"{source}/{number}")
+        paths = jobs.count_hours(spark, f"{source}/*", state)
+    assert rows_of(jobs.read_closed_hours(spark, paths["closed"])) == [
+        (dt.datetime(2024, 7, 1, 9), 1, 5), (dt.datetime(2024, 7, 1, 10), 2, 10)
+    ]
+
+
+def test_streams_without_usable_input_give_empty_results(spark, tmp_path):
+    source = str(tmp_path / "lines")
+    spark.createDataFrame([("f", 1, "no log line", 1, T)], jobs.LINE_SCHEMA).write.parquet(source)
+    assert jobs.read_top_urls(spark, jobs.track_top_urls(spark, source, str(tmp_path / "top"))).isEmpty()
+    paths = jobs.count_hours(spark, source, str(tmp_path / "hours"))
+    assert jobs.read_hour_counts(spark, paths["counts"]).isEmpty()
+
+
+def test_late_records_and_a_dominant_host_in_visits(spark, tmp_path):
+    def record(number, host, minute):
+        ts = T + dt.timedelta(minutes=minute)
+        return (number, host, "-", "-", ts, "GET", f"/{number % 7}", "HTTP/1.0", 200, 1, "-", "ua", "s", ts)
+
+    source, state = str(tmp_path / "in"), str(tmp_path / "state")
+    first = [record(i, "relay", i / 50) for i in range(5000)] + [record(5000, "a", 0), record(5001, "a", 300)]
+    second = [record(5002, "b", 10), record(5003, "b", 290), record(5004, "b", 900)]
+    for name, rows in (("1", first), ("2", second), ("3", [record(5005, "c", 2000)])):
+        spark.createDataFrame(rows, jobs.RECORD_SCHEMA).write.parquet(f"{source}/{name}")
+        target = jobs.visit_sessions(spark, f"{source}/*", state)
+    visits = {(r.host, r.session_start): (r.requests, r.distinct_urls) for r in spark.read.parquet(target).collect()}
+
+    def at(minute):
+        return T + dt.timedelta(minutes=minute)
+
+    assert visits == {
+        ("relay", at(0)): (5000, 7), ("a", at(0)): (1, 1), ("a", at(300)): (1, 1),
+        ("b", at(290)): (1, 1), ("b", at(900)): (1, 1),
+    }
+    assert [r.request_id for r in jobs.read_late_records(spark, state).collect()] == [5002]
 
 
 def test_streamed_visits_match_batch_visits_once_ended(spark, tmp_path):
