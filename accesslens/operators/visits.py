@@ -148,6 +148,44 @@ def session_summary_per_day(visits: DataFrame) -> DataFrame:
     )
 
 
+def peak_concurrent_visits(visits: DataFrame) -> DataFrame:
+    """Per UTC day: the most visits under way at one instant, and the first
+    instant with that number.  Both ends of a visit belong to it.
+
+    The number can only grow at a visit's start, so starts and the midnights
+    that visits span are looked at.  Changes are summed per minute first; only
+    that table, one row per minute, is added up in order, and each minute then
+    counts its own instants."""
+    start, end = _micros(F.col("session_start")), _micros(F.col("session_end"))
+    day = 86_400_000_000
+    midnights = F.sequence(F.floor(start / day) + 1, F.floor(end / day) + 1)
+    none = F.lit(0)
+    changes = F.concat(
+        F.array(
+            F.struct(start.alias("t"), F.lit(1).alias("starts"), none.alias("ends")),
+            F.struct(end.alias("t"), none.alias("starts"), F.lit(1).alias("ends")),
+        ),
+        F.transform(
+            F.filter(midnights, lambda d: d * day <= end),
+            lambda d: F.struct((d * day).alias("t"), none.alias("starts"), none.alias("ends")),
+        ),
+    )
+    instants = visits.select(F.inline(changes)).groupBy("t").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
+    instants = instants.withColumn("minute", F.floor(F.col("t") / 60_000_000))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = instants.groupBy("minute").agg(F.sum(F.col("starts") - F.col("ends")).alias("change"))
+    minutes = minutes.select("minute", F.coalesce(F.sum("change").over(earlier), none).alias("open"))
+    within = Window.partitionBy("minute").orderBy("t")
+    ended = F.coalesce(F.sum("ends").over(within.rowsBetween(Window.unboundedPreceding, -1)), none)
+    started = F.sum("starts").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    under_way = instants.join(minutes, "minute").select("t", (F.col("open") + started - ended).alias("visits"))
+    peaks = under_way.groupBy(F.date_from_unix_date(F.floor(F.col("t") / day).cast("int")).alias("day")).agg(
+        F.max(F.struct("visits", (-F.col("t")).alias("before"))).alias("peak")
+    )
+    at = F.timestamp_add("MICROSECOND", -F.col("peak.before"), _epoch_ntz())
+    return peaks.select("day", F.col("peak.visits").alias("peak_visits"), at.alias("peak_at"))
+
+
 def url_transitions(marked: DataFrame) -> DataFrame:
     """Counts of moves from one url straight to the next within a visit;
     pairs with a NULL url are skipped, not bridged."""

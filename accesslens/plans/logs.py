@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import clf
-from accesslens.operators import compare, deliveries, parse, profile
+from accesslens.operators import compare, deliveries, parse, profile, sharing
 from accesslens.sources.tables import ACCESS_LINES, LOG_DELIVERIES, MIRROR_LINES, read_table, spread
 
 
@@ -30,6 +32,20 @@ def parse_access_log(spark: SparkSession, folder: str, tz: str = "UTC") -> DataF
     return parse.parse_log(spread(access_lines(spark, folder).select("line")), tz=tz)
 
 
+def parse_access_log_in_local_days(spark: SparkSession, folder: str, tz: str = "America/New_York") -> DataFrame:
+    """The parsed primary log with days that begin at the site's local midnight."""
+    return parse_access_log(spark, folder, tz)
+
+
+def pseudonymize_access_log(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """The primary log with hosts and user names behind pseudonyms, for sharing.
+
+    Pass the same ``secret`` to get the same pseudonyms in another run; without
+    one, a random secret is used once and forgotten."""
+    lines = access_lines(spark, folder).select("file", "line_no", "delivery_id", "line")
+    return sharing.pseudonymize(lines, secret or secrets.token_hex(32))
+
+
 def request_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing-looking values per field of the parsed primary log."""
     return profile.missing_value_profile(parse_access_log(spark, folder))

@@ -11,10 +11,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.operators import parse, ranking, records
+from accesslens.functions import clf
+from accesslens.operators import parse, ranking, records, sharing
 from accesslens.plans.files import REPORT_KEYS
-from accesslens.plans.logs import access_lines
-from accesslens.plans.requests import request_records
+from accesslens.plans.logs import access_lines, assemble_complete_files
+from accesslens.plans.requests import latest_requests, request_records
 from accesslens.sources import store
 from accesslens.sources.tables import spread, wall_time
 from accesslens.workspace import fresh_dir
@@ -48,6 +49,54 @@ def partition_requests_by_day(spark: SparkSession, folder: str, target: str | No
     return read_requests_by_day(spark, path)
 
 
+# --- one table for both tiers ------------------------------------------------------
+
+_SITE_SCHEMA = (
+    "tier STRING, file STRING, line_no BIGINT, request_id BIGINT, ts TIMESTAMP_NTZ, host STRING, ident STRING, "
+    "auth_user STRING, method STRING, url STRING, protocol STRING, status INT, bytes BIGINT, line STRING, "
+    "reason STRING, day DATE"
+)
+
+
+def store_site_requests(lines: DataFrame, latest: DataFrame, target: str) -> None:
+    """Write log lines and the application tier's latest records as one request
+    table by day (``outcome=requests``); rows without a usable time go to
+    ``outcome=quarantine`` with the reason.  A rerun replaces the table."""
+    seconds = clf.epoch_seconds(F.col("line"))
+    edge = lines.select(
+        F.lit("edge").alias("tier"), "file", "line_no", "line", *parse.request_fields("line", "UTC"),
+        F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias("ts"),
+    )
+    app = latest.select(F.lit("app").alias("tier"), "request_id", "ts", F.to_date("ts").alias("day"),
+                        *[c for c in parse.REQUEST_COLUMNS if c != "day"])
+    rows = edge.unionByName(app, allowMissingColumns=True)
+    timed = F.col("day").isNotNull()
+    rows = rows.withColumns({
+        "reason": F.when(~timed, F.when(clf.is_blank(F.col("line")), "blank").otherwise("no_timestamp")),
+        "line": F.when(~timed, F.col("line")),
+        "outcome": F.when(timed, "requests").otherwise("quarantine"),
+    })
+    # Few files for a quiet day, several for a busy one.
+    rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("outcome", "day").parquet(target)
+
+
+def consolidate_site_requests(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The whole site's requests: repaired log files and application records."""
+    path = target or fresh_dir(spark, "site-requests")
+    store_site_requests(assemble_complete_files(spark, folder), latest_requests(spark, folder), path)
+    stored = store.read_or_empty(spark, _SITE_SCHEMA, f"{path}/outcome=requests")
+    return stored.select("tier", "file", "line_no", "request_id", "ts", "day",
+                         *[c for c in parse.REQUEST_COLUMNS if c != "day"])
+
+
+def export_access_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the application tier's requests as access-log files by day for
+    tools that read those; return the written lines."""
+    path = target or fresh_dir(spark, "exported-log")
+    sharing.write_log_files(latest_requests(spark, folder), path)
+    return spark.read.schema("line STRING, day DATE").text(path).select("day", "line")
+
+
 # --- parse with quarantine ------------------------------------------------------
 
 

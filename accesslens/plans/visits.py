@@ -20,6 +20,11 @@ def session_summary_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return visits.session_summary_per_day(sessionize_visits(spark, folder))
 
 
+def peak_concurrent_visits_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: the most visits under way at once, and when."""
+    return visits.peak_concurrent_visits(sessionize_visits(spark, folder))
+
+
 def url_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How often visitors go from one URL straight to another within a visit."""
     return visits.url_transitions(visits.mark_visits(latest_requests(spark, folder, _VISIT_COLUMNS)))

@@ -77,6 +77,8 @@ JOBS = {
     "robot_traffic_per_day": requests.robot_traffic_per_day,
     "approx_heavy_hitter_urls": requests.approx_heavy_hitter_urls,
     "top_human_urls_per_day": requests.top_human_urls_per_day,
+    "parse_log_by_timezone": logs.parse_access_log_in_local_days,
+    "peak_concurrent_visits_per_day": visits.peak_concurrent_visits_per_day,
     "stream_ingest_requests": streams.stream_ingest_requests,
     "stream_top_urls_per_day": streams.stream_top_urls_per_day,
     "stream_hourly_hits": streams.stream_hourly_hits,
