@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from accesslens.llm.license_scan import NOTICES, document_licenses, license_notices
+from accesslens.llm.license_scan import NOTICES, document_licenses, license_notices, license_texts
 
 
 def pairs(text):
@@ -40,6 +40,23 @@ def test_matches_comparison_of_every_sentence(spark, documents, data_root):
         assert got == want and any(want.values())
 
 
+def test_whole_texts_and_headers_are_named(documents):
+    texts = license_texts()
+    wrapped = [f"Our program.\n{body}\nThe end of it." for _, body in texts]
+    one_line = [f"Our program. {' '.join(body.split())} The end of it." for _, body in texts]
+    got = {r.doc_id: r.notices for r in license_notices(documents(enumerate(wrapped + one_line))).collect()}
+    for place, (licence, _) in enumerate(texts * 2):
+        best = max(got[place], key=lambda n: n.dice, default=None)
+        assert best and best.license == licence, (licence, got[place])
+
+
+def test_licences_with_similar_names(documents):
+    named = {"GNU Lesser": "LGPL-3.0", "GNU Affero": "AGPL-3.0", "GNU": "GPL-3.0"}
+    rows = [(at, f"This work is licensed under the {name} General Public License, version 3.") for at, name in enumerate(named)]
+    got = {r.doc_id: [n.license for n in r.notices] for r in license_notices(documents(rows)).collect()}
+    assert got == {at: [licence] for at, licence in enumerate(named.values())}
+
+
 def test_empty_inputs(spark, documents):
     assert license_notices(documents([])).count() == 0
     assert license_notices(documents([(1, "Released under the MIT License.")]), []).first().notices == []
