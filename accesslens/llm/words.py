@@ -50,15 +50,17 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """Words of ``texts``, ASCII letters lower-cased.
+    """Words of ``texts``, ASCII letters lower-cased unless ``fold`` is off.
 
     ``data`` joins the texts, each followed by a line feed; word i is
     ``data[starts[i]:ends[i]]`` and text t has the words ``first[t]`` up to
     ``first[t + 1]``.
     """
 
-    def __init__(self, texts: list[bytes], letters: np.ndarray):
-        self.data = b"\n".join([*texts, b""]).lower()
+    def __init__(self, texts: list[bytes], letters: np.ndarray, fold: bool = True):
+        self.data = b"\n".join([*texts, b""])
+        if fold:
+            self.data = self.data.lower()
         raw = np.frombuffer(self.data, np.uint8)
         inside = np.zeros(len(raw) + 1, bool)
         np.take(letters, raw, out=inside[1:])
