@@ -22,7 +22,7 @@ def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
-def _micros(ts: Column) -> Column:
+def micros(ts: Column) -> Column:
     """Microseconds since the epoch of a TIMESTAMP_NTZ, independent of the
     session time zone."""
     return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts)
@@ -50,7 +50,7 @@ def mark_visits(
       equal times never split.
     """
     gap = F.lit(int(gap_seconds) * 1_000_000)
-    rows = visit_requests(requests).withColumn("__t", _micros(F.col("ts")))
+    rows = visit_requests(requests).withColumn("__t", micros(F.col("ts")))
     rows = rows.withColumn("__b", F.floor(F.col("__t") / F.lit(int(bucket_seconds) * 1_000_000)))
 
     inner = Window.partitionBy("host", "__b").orderBy("__t", "request_id")
@@ -156,7 +156,7 @@ def peak_concurrent_visits(visits: DataFrame) -> DataFrame:
     that visits span are looked at.  Changes are summed per minute first; only
     that table, one row per minute, is added up in order, and each minute then
     counts its own instants."""
-    start, end = _micros(F.col("session_start")), _micros(F.col("session_end"))
+    start, end = micros(F.col("session_start")), micros(F.col("session_end"))
     day = 86_400_000_000
     midnights = F.sequence(F.floor(start / day) + 1, F.floor(end / day) + 1)
     none = F.lit(0)

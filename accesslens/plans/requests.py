@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import web
-from accesslens.operators import ranking, records, traffic
+from accesslens.operators import caching, ranking, records, traffic
 from accesslens.sources.tables import HOST_LABELS, RECORD_COLUMNS, REQUEST_RECORDS, read_table
 
 
@@ -254,3 +254,12 @@ def visitor_bandwidth_percentiles(spark: SparkSession, folder: str) -> DataFrame
     from accesslens.operators.approx import visitor_bandwidth_percentiles as percentiles
 
     return percentiles(latest_requests(spark, folder, ["ts", "host", "bytes"]))
+
+
+def cache_savings_by_lifetime(
+    spark: SparkSession, folder: str, lifetimes: Sequence[int] = caching.LIFETIMES
+) -> DataFrame:
+    """Requests and bytes that a shared page cache would have saved, per lifetime
+    of a cached page: successful GET requests only."""
+    frame = latest_requests(spark, folder, ["request_id", "ts", "url", "method", "status", "bytes"])
+    return caching.cache_savings(frame.where("method = 'GET' and status = 200"), lifetimes)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import visitors, visits
+from accesslens.operators import journeys, visitors, visits
 from accesslens.plans.requests import latest_requests
 
 _VISIT_COLUMNS = ["request_id", "host", "ts", "url"]
@@ -35,6 +37,19 @@ def entry_exit_pages(spark: SparkSession, folder: str) -> DataFrame:
     return visits.entry_exit_pages(visits.mark_visits(latest_requests(spark, folder, _VISIT_COLUMNS)))
 
 
+def page_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that visitors tend to view in the same visit."""
+    return journeys.page_association_rules(visits.mark_visits(latest_requests(spark, folder, _VISIT_COLUMNS)))
+
+
+def page_path_funnel(
+    spark: SparkSession, folder: str, path: Sequence[str] = ("/", "/index.html", "/search"), limit_seconds: int = 600
+) -> DataFrame:
+    """How many visits follow a path of pages, and where the others drop out."""
+    marked = visits.mark_visits(latest_requests(spark, folder, _VISIT_COLUMNS))
+    return journeys.page_path_funnel(marked, path, limit_seconds)
+
+
 def visitor_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Per host: first and last request time, active days and requests."""
     return visitors.first_last_seen(latest_requests(spark, folder, ["host", "ts"]))
