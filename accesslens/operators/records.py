@@ -20,10 +20,9 @@ def latest_versions(records: DataFrame, *, key: str = KEY, version: str = VERSIO
     """One row per ``key``: the row with the greatest ``version``.
 
     Rows sharing key and version are identical, so the pick is determined.
-    This is a group-by on the key with ``max_by`` over the other columns:
-    exact copies collapse map-side before the shuffle, and no window sort of
-    the whole table is needed.  Select only the columns a query needs before
-    calling it; they are all that cross the shuffle.
+    This is a group-by on the key with ``max_by`` over the other columns, which
+    sorts the records by key.  Select only the columns a query needs before
+    calling it; they are all that is sorted and crosses the shuffle.
     """
     others = [c for c in records.columns if c not in (key, version)]
     if not others:

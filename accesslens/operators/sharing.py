@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import clf
@@ -60,10 +60,16 @@ def write_log_files(requests: DataFrame, target: str) -> None:
     rows.select("day", "line").write.partitionBy("day").text(target)
 
 
-def _pseudonym(field: str, value: Column, secret: bytes) -> Column:
-    """Keyed hash (HMAC-SHA-256) of a field's value, 32 hexadecimal digits."""
+def _padded_keys(spark: SparkSession, secret: bytes) -> tuple[Column, Column]:
+    """The two padded keys of HMAC-SHA-256.  They are read from a table of one row:
+    literals would show in query plans and event logs."""
     key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")
-    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    keys = spark.createDataFrame([tuple(bytes(b ^ pad for b in key) for pad in (0x36, 0x5C))], "inner binary, outer binary")
+    return keys.select("inner").scalar(), keys.select("outer").scalar()
+
+
+def _pseudonym(field: str, value: Column, inner: Column, outer: Column) -> Column:
+    """Keyed hash (HMAC-SHA-256) of a field's value, 32 hexadecimal digits."""
     message = F.concat(F.lit(f"{field}:"), value).cast("binary")
     digest = F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
     return F.when(value.isin("", "-"), value).otherwise(F.substring(digest, 1, 32))
@@ -80,7 +86,8 @@ def pseudonymize(lines: DataFrame, secret: str, *, column: str = "line") -> Data
     before_stamp = F.regexp_extract(line, f"(?s)^(.*?){clf.STAMP_SHAPE}", 1)
     head = F.when(line.rlike(clf.STAMP_SHAPE), before_stamp).otherwise(line)
     parts = [F.regexp_extract(head, r"(?s)^(\s*)(\S*)(\s*)(\S*)(\s*)(\S*)(.*)$", n) for n in range(1, 8)]
+    keys = _padded_keys(lines.sparkSession, secret.encode())
     for place, field in ((1, "host"), (3, "ident"), (5, "user")):
-        parts[place] = _pseudonym(field, parts[place], secret.encode())
+        parts[place] = _pseudonym(field, parts[place], *keys)
     rest = F.substring(line, F.length(head) + 1, F.length(line))
     return lines.withColumn(column, F.concat(*parts, rest))

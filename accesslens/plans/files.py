@@ -95,8 +95,12 @@ def read_daily_reports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def daily_reports(spark: SparkSession, folder: str, out: str | None = None, n: int = 2) -> DataFrame:
-    """End-to-end: log lines (primary, else backup) -> parse once -> two CSV
-    reports; returns both reports read back."""
-    lines = log_table_with_fallback(spark, folder)
-    paths = run_daily_reports(spark, lines, out or fresh_dir(spark, "daily-reports"), n)
-    return read_daily_reports(spark, paths)
+    """End-to-end: log lines -> parse once -> two CSV reports; returns both reports
+    read back.  When the primary location is missing or holds damaged data, the
+    reports are made from the backup."""
+    target = out or fresh_dir(spark, "daily-reports")
+
+    def report(location: str) -> dict[str, str]:
+        return run_daily_reports(spark, spark.read.parquet(location), target, n)
+
+    return read_daily_reports(spark, logfiles.first_usable(log_locations(folder), report)[1])

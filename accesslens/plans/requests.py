@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import web
-from accesslens.operators import caching, ranking, records, traffic
+from accesslens.operators import bursts, caching, ranking, records, traffic
 from accesslens.sources.tables import HOST_LABELS, RECORD_COLUMNS, REQUEST_RECORDS, read_table
 
 
@@ -263,3 +263,11 @@ def cache_savings_by_lifetime(
     of a cached page: successful GET requests only."""
     frame = latest_requests(spark, folder, ["request_id", "ts", "url", "method", "status", "bytes"])
     return caching.cache_savings(frame.where("method = 'GET' and status = 200"), lifetimes)
+
+
+def error_burst_context(
+    spark: SparkSession, folder: str, gap_seconds: int = 600, min_errors: int = 3
+) -> DataFrame:
+    """For each burst of errors of one visitor, how the others fared meanwhile."""
+    frame = latest_requests(spark, folder, ["request_id", "host", "ts", "status"])
+    return bursts.error_burst_context(frame, gap_seconds, min_errors)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import clf
-from accesslens.operators import parse, ranking, records, sharing
+from accesslens.operators import parse, ranking, records, sharing, tracing
 from accesslens.plans.files import REPORT_KEYS
 from accesslens.plans.logs import access_lines, assemble_complete_files
 from accesslens.plans.requests import latest_requests, request_records
-from accesslens.sources import store
+from accesslens.sources import fs, store
 from accesslens.sources.tables import spread, wall_time
 from accesslens.workspace import fresh_dir
 
@@ -89,11 +89,21 @@ def consolidate_site_requests(spark: SparkSession, folder: str, target: str | No
                          *[c for c in parse.REQUEST_COLUMNS if c != "day"])
 
 
+def trace_requests_across_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each application request, the edge request of the same visitor and url
+    that is nearest in time."""
+    site = consolidate_site_requests(spark, folder)
+    return tracing.nearest_edge_requests(site.where("tier = 'app'"), site.where("tier = 'edge'"))
+
+
 def export_access_log(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the application tier's requests as access-log files by day for
     tools that read those; return the written lines."""
     path = target or fresh_dir(spark, "exported-log")
     sharing.write_log_files(latest_requests(spark, folder), path)
+    # Without requests there is no folder of a day, and none to read the day from.
+    if not any(name.startswith("day=") for name in fs.list_names(spark, path)):
+        return spark.createDataFrame([], "day DATE, line STRING")
     return spark.read.schema("line STRING, day DATE").text(path).select("day", "line")
 
 
@@ -184,17 +194,17 @@ def record_batches(records_frame: DataFrame, days: int = 7) -> list[DataFrame]:
 
 
 def update_latest_records(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
-    """Merge into the keyed table the records logged since its newest one, one
-    week per batch, and return the table (empty when nothing was ever merged).
-
-    Records arrive in the order of logged_at.  Those that share the newest time
-    are merged again, which changes nothing, so a run that was stopped, or one
-    that finds more records of a week already merged, goes on where the table
-    ends."""
-    newest = store.read_keyed(spark, table, incoming.schema).agg(F.max("logged_at")).first()[0]
-    if newest is not None:
-        logged = F.col("logged_at")
-        incoming = incoming.where((logged >= wall_time(newest)) | logged.isNull())
+    """Merge into the keyed table the records it doesn't hold yet, one week per
+    batch, and return the table (empty when nothing was ever merged).
+
+    A record is left out when the table has its request in the same version or a
+    later one.  So records may come in any order, and a run that was stopped goes
+    on where it ended."""
+    stored = store.read_keyed(spark, table, incoming.schema).select(
+        F.col("request_id").alias("stored_id"), F.col("logged_at").alias("stored_at")
+    )
+    known = (F.col("request_id") == F.col("stored_id")) & (F.col("logged_at") <= F.col("stored_at"))
+    incoming = incoming.join(stored, known, "left_anti")
     for batch in record_batches(incoming):
         merge_record_batch(spark, table, batch, f"logged-{uuid.uuid4().hex}")
     return store.read_keyed(spark, table, incoming.schema)

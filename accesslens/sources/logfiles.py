@@ -9,10 +9,13 @@ spreads the lines before the (CPU-heavy) parse when files are few and large.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 
 class NoReadableLocation(RuntimeError):
     """Raised when none of the given locations can be read."""
@@ -49,37 +52,36 @@ def read_log_lines(
     return lines
 
 
-def first_readable(
-    locations: Sequence[str],
-    read: Callable[[str], DataFrame],
-    *,
-    probe: bool = True,
-) -> tuple[str, DataFrame]:
-    """The first location in ``locations`` that ``read`` can open.
-
-    ``read`` builds a DataFrame for one location; a location fails when
-    building it raises (missing path, unreadable metadata) or, with ``probe``,
-    when counting its rows raises.  The count opens every file in a distributed
-    pass, so one damaged file anywhere rules the location out; of Parquet files
-    it reads only the footers.  Later locations are not touched once one
-    succeeds.  When all fail, :class:`NoReadableLocation` names every
-    location tried together with its error.
+def first_usable(locations: Sequence[str], use: Callable[[str], T]) -> tuple[str, T]:
+    """The first location in ``locations`` for which ``use`` succeeds, and what it
+    returned.
+
+    A job given as ``use`` reads its input once: a missing path or damaged data
+    anywhere in a location stops the job there, and it runs again on the next one.
+    Later locations are not touched once one succeeds.  When all fail,
+    :class:`NoReadableLocation` names every location tried together with its
+    error.
     """
     failures: list[str] = []
     for location in locations:
         try:
-            frame = read(location)
-            if probe:
-                frame.count()
+            return location, use(location)
         except Exception as err:  # any failure moves on to the next location
             text = str(err).strip()
             failures.append(f"{location}: {text.splitlines()[0] if text else type(err).__name__}")
-            continue
-        return location, frame
     raise NoReadableLocation("no readable location; tried " + "; ".join(failures))
 
 
 def read_first_available(spark: SparkSession, locations: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """Every row of the first of ``locations`` that exists and can be read."""
-    _, frame = first_readable(locations, lambda loc: spark.read.format(fmt).load(loc))
-    return frame
+    """Every row of the first of ``locations`` that exists and can be read.
+
+    The rows are read later, when it is too late to turn to another location, so
+    each one is first read whole in a distributed pass that keeps nothing.  To
+    read the data only once, run the job itself with :func:`first_usable`."""
+
+    def read(location: str) -> DataFrame:
+        frame = spark.read.format(fmt).load(location)
+        frame.write.format("noop").mode("overwrite").save()
+        return frame
+
+    return first_usable(locations, read)[1]

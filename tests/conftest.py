@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 from pathlib import Path
@@ -31,33 +30,3 @@ def spark():
 def data_root() -> Path:
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return Path(os.environ["TEST_DATA_DIR"])
-
-
-def normalise(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 9)
-    if hasattr(value, "item"):
-        return normalise(value.item())
-    return value
-
-
-def rows_of_spark(frame) -> list[tuple]:
-    return sorted((tuple(normalise(v) for v in row) for row in frame.collect()), key=repr)
-
-
-def rows_of_duckdb(sql: str, folder: Path, tables: list[str]) -> list[tuple]:
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in tables:
-        path = folder / f"{name}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rows = con.execute(sql).fetchall()
-    return sorted((tuple(normalise(v) for v in row) for row in rows), key=repr)
-
-
-TABLES = ["access_lines", "mirror_lines", "log_deliveries", "request_records", "host_labels"]

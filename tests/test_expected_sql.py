@@ -7,7 +7,7 @@ import pytest
 
 import accesslens.plans as plans
 from accesslens.plans import fields, files, learned, logs, requests, storage, streams, visits
-from conftest import TABLES, rows_of_duckdb, rows_of_spark
+from sql_results import TABLES, rows_of_duckdb, rows_of_spark
 
 JOBS = {
     "daily_reports": files.daily_reports,
@@ -79,6 +79,9 @@ JOBS = {
     "top_human_urls_per_day": requests.top_human_urls_per_day,
     "parse_log_by_timezone": logs.parse_access_log_in_local_days,
     "peak_concurrent_visits_per_day": visits.peak_concurrent_visits_per_day,
+    "page_association_rules": visits.page_association_rules,
+    "page_path_funnel": visits.page_path_funnel,
+    "error_burst_context": requests.error_burst_context,
     "stream_ingest_requests": streams.stream_ingest_requests,
     "stream_top_urls_per_day": streams.stream_top_urls_per_day,
     "stream_hourly_hits": streams.stream_hourly_hits,

@@ -6,7 +6,7 @@ import gzip
 import pytest
 
 from accesslens.operators.ranking import report_order
-from accesslens.plans.files import URL_REPORT_SCHEMA, read_log_table, run_daily_reports
+from accesslens.plans.files import URL_REPORT_SCHEMA, daily_reports, log_table_with_fallback, read_log_table, run_daily_reports
 from accesslens.sources.logfiles import NoReadableLocation, read_first_available, read_log_lines
 from accesslens.sources.reports import csv_part_files, read_csv_report, write_csv_report
 
@@ -136,3 +136,30 @@ def test_fallback_skips_a_location_that_exists_but_cannot_be_read(spark, tmp_pat
     spark.createDataFrame([(7, "y")], "line_no bigint, line string").write.parquet(str(backup))
     frame = read_log_table(spark, [str(broken), str(backup)])
     assert [tuple(r) for r in frame.collect()] == [(7, "y")]
+
+
+def test_damaged_data_in_the_primary_gives_the_backup(spark, tmp_path):
+    """The file's footer is whole, so only reading the data shows the damage."""
+    stored = [f'h{i}.example - - [01/Jul/1995:10:00:00 -0400] "GET /{i % 7} HTTP/1.0" 200 10' for i in range(5000)]
+    table = spark.createDataFrame([(line,) for line in stored], "line string").coalesce(1)
+    table.write.parquet(str(tmp_path / "access_lines.parquet"))
+    table.limit(100).coalesce(1).write.parquet(str(tmp_path / "mirror_lines.parquet"))
+
+    def damage(name):
+        # Made up for the test: bytes in the middle of the data are overwritten.
+        part = next((tmp_path / name).glob("part-*"))
+        data = bytearray(part.read_bytes())
+        middle = len(data) // 2
+        data[middle:middle + 400] = b"\xff" * 400
+        part.write_bytes(bytes(data))
+        (tmp_path / name / f".{part.name}.crc").unlink()
+
+    damage("access_lines.parquet")
+    assert spark.read.parquet(str(tmp_path / "access_lines.parquet")).count() == 5000
+    assert sorted(r.line for r in log_table_with_fallback(spark, str(tmp_path)).collect()) == sorted(stored[:100])
+    reports = daily_reports(spark, str(tmp_path), str(tmp_path / "out"), 1)
+    assert {(r.key, r.hits) for r in reports.where("report = 'urls'").collect()} == {("/0", 15), ("/1", 15)}
+    damage("mirror_lines.parquet")
+    with pytest.raises(NoReadableLocation) as error:
+        daily_reports(spark, str(tmp_path), str(tmp_path / "out"), 1)
+    assert "access_lines" in str(error.value) and "mirror_lines" in str(error.value)

@@ -47,6 +47,19 @@ def test_pseudonyms(spark):
     ]
 
 
+def test_secret_stays_out_of_the_plan(spark):
+    lines = pseudonymize(spark.createDataFrame([("h - -",)], "line string"), "key")
+    inner = bytes(b ^ 0x36 for b in b"key".ljust(64, b"\0"))
+    assert inner.hex() not in lines._jdf.queryExecution().toString().lower()
+
+
+def test_export_of_no_requests(spark, data_root, tmp_path):
+    records = requests.request_records(spark, str(data_root / "sf0.001"))
+    records.limit(0).write.parquet(f"{tmp_path}/request_records.parquet")
+    assert storage.export_access_log(spark, str(tmp_path)).columns == ["day", "line"]
+    assert storage.export_access_log(spark, str(tmp_path)).count() == 0
+
+
 def test_pseudonymized_log_keeps_its_requests(spark, data_root):
     folder = str(data_root / "sf0.001")
     kept = ["day", "method", "url", "protocol", "status", "bytes"]

@@ -7,7 +7,7 @@ import pytest
 from accesslens.operators.ranking import top_per_day
 from accesslens.operators.parse import parse_log
 from accesslens.operators.records import latest_versions
-from accesslens.plans import storage
+from accesslens.plans import requests, storage
 from accesslens.plans.files import run_daily_reports
 from accesslens.sources import store
 from accesslens.streaming import jobs
@@ -48,6 +48,16 @@ def test_later_records_of_a_merged_week_are_merged_too(spark, tmp_path):
     assert storage.update_latest_records(spark, records(spark, []), str(tmp_path / "none")).count() == 0
 
 
+def test_records_merge_in_any_order(spark, data_root, tmp_path):
+    table = str(tmp_path / "table")
+    every = requests.request_records(spark, str(data_root / "sf0.001"))
+    half = every.selectExpr("timestamp_micros(cast(avg(unix_micros(cast(logged_at as timestamp))) as bigint)) as half").first()[0]
+    for part in (every.where(every.logged_at >= half), every.where(every.logged_at < half)):
+        merged = storage.update_latest_records(spark, part, table)
+    want = latest_versions(every)
+    assert merged.exceptAll(want).isEmpty() and want.exceptAll(merged).isEmpty()
+
+
 def test_merge_rewrites_only_the_ranges_it_touches(spark, tmp_path):
     table = tmp_path / "t"
     first = records(spark, [(i, "a", 200, T) for i in (None, -1, 5, 15, 25)])
