@@ -8,14 +8,16 @@ latest-version shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import web
-from accesslens.operators import bursts, caching, ranking, records, traffic
+from accesslens.operators import audiences, bursts, caching, ranking, records, templates, traffic
 from accesslens.sources.tables import HOST_LABELS, RECORD_COLUMNS, REQUEST_RECORDS, read_table
+from accesslens.workspace import fresh_dir
 
 
 def request_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,3 +273,19 @@ def error_burst_context(
     """For each burst of errors of one visitor, how the others fared meanwhile."""
     frame = latest_requests(spark, folder, ["request_id", "host", "ts", "status"])
     return bursts.error_burst_context(frame, gap_seconds, min_errors)
+
+
+def url_templates(spark: SparkSession, folder: str, min_paths: int = 10) -> DataFrame:
+    """The template behind each url, such as ``/story/{}``."""
+    return templates.url_templates(request_records(spark, folder).select("url"), min_paths)
+
+
+def audience_overlap(
+    spark: SparkSession, folder: str, periods: Sequence[tuple[dt.date, dt.date]] | None = None, summaries: str | None = None
+) -> DataFrame:
+    """Visitors that any two periods have in common (default: calendar weeks),
+    estimated from one stored summary per day."""
+    path = summaries or fresh_dir(spark, "daily-visitors")
+    audiences.store_daily_visitors(latest_requests(spark, folder, ["ts", "host"]), path)
+    daily = audiences.read_daily_visitors(spark, path)
+    return audiences.audience_overlap(daily, audiences.active_weeks(daily) if periods is None else periods)

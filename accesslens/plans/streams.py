@@ -47,3 +47,9 @@ def stream_visit_sessions(spark: SparkSession, folder: str, state: str | None =
     path = state or fresh_dir(spark, "stream-visits")
     visits = jobs.visit_sessions(spark, table_path(folder, REQUEST_RECORDS), path)
     return store.read_or_empty(spark, jobs.VISIT_SCHEMA, visits)
+
+
+def stream_not_found_alerts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Stream request records; return the alerts on bursts of 'not found' responses."""
+    path = state or fresh_dir(spark, "stream-alerts")
+    return jobs.read_alerts(spark, jobs.alert_on_misses(spark, table_path(folder, REQUEST_RECORDS), path))

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from accesslens.functions import clf
 from accesslens.operators import parse, ranking, records
+from accesslens.operators.visits import mark_visits
 from accesslens.sources import fs, store
 from accesslens.sources.tables import spread, wall_time
 
@@ -372,3 +373,75 @@ def read_late_records(spark: SparkSession, state: str) -> DataFrame:
     """Records that came too late for their visit, as they arrived."""
     late = store.read_or_empty(spark, _ARRIVED.replace(", late BOOLEAN", ""), f"{state}/arrived/late=true")
     return late.drop("event_time", "batch_id")
+
+
+# --- alerts on bursts of 'not found' responses ---------------------------------------
+
+# How long a request may be sent again after it was first logged.
+RESENT_WITHIN = dt.timedelta(days=30)
+_FIRST_VERSIONS = "request_id BIGINT, ts TIMESTAMP_NTZ, host STRING, missed BOOLEAN, day DATE, batch_id INT"
+_BURSTS = "host STRING, burst_start TIMESTAMP_NTZ, latest TIMESTAMP_NTZ, misses BIGINT, alert_at TIMESTAMP_NTZ, day DATE, batch_id INT"
+
+
+def _store_first_versions(batch: DataFrame, batch_id: int, path: str, since: dt.datetime) -> DataFrame:
+    """Store each request of the batch in its first version, and return the misses
+    that no earlier batch had in another version; ``ts`` is when they were logged."""
+    missed = F.coalesce((F.col("status") == 404) & (F.col("host") != ""), F.lit(False))
+    first = F.min(F.struct(F.col("logged_at").alias("ts"), "host", missed.alias("missed"))).alias("first")
+    first = batch.groupBy("request_id").agg(first).select("request_id", "first.*").withColumn("day", F.to_date("ts"))
+    store.overwrite_partitions(_of_batch(first, batch_id), path, ["missed", "day", "batch_id"])
+    stored = store.read_or_empty(batch.sparkSession, _FIRST_VERSIONS, path)
+    misses = stored.where(F.col("missed") & (F.col("batch_id") == batch_id))
+    earlier = stored.where((F.col("batch_id") < batch_id) & (F.col("day") >= F.lit((since - RESENT_WITHIN).date())))
+    # Few requests are misses, so it is they that are sent to the many known ones.
+    known = earlier.select("request_id").join(misses.select("request_id"), "request_id", "left_semi")
+    return misses.join(known, "request_id", "left_anti")
+
+
+def alert_on_misses(
+    spark: SparkSession, source: str, state: str, *, min_misses: int = 3, quiet: dt.timedelta = dt.timedelta(minutes=10)
+) -> str:
+    """One alert per burst of 'not found' responses to a host, stored with the batch
+    that brings the miss that makes the burst ``min_misses`` long.  A burst ends
+    when the host has no miss for ``quiet``.
+
+    Records arrive in the order of logged_at, which is the time that counts; a
+    request counts once, in its first version.  ``state``/bursts keeps every burst
+    as each batch left it.  A host's first burst in a batch goes on with its latest
+    stored one unless that ended before."""
+    bursts_path = f"{state}/bursts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        since = batch.agg(F.min("logged_at")).first()[0]
+        if since is None:
+            return
+        misses = _store_first_versions(batch, batch_id, f"{state}/requests", since).withColumn("url", F.lit(None).cast("string"))
+        marked = mark_visits(misses.select("request_id", "host", "ts", "url"), gap_seconds=int(quiet.total_seconds()))
+        burst = ["host", "session_start"]
+        # Only the first misses of a burst can complete it.
+        place = F.row_number().over(Window.partitionBy(*burst).orderBy("ts", "request_id"))
+        times = marked.withColumn("place", place).where(F.col("place") <= min_misses).groupBy(*burst).agg(F.array_sort(F.collect_list("ts")).alias("times"))
+        found = marked.groupBy(*burst).agg(F.max("ts").alias("latest"), F.count(F.lit(1)).alias("misses")).join(times, burst)
+
+        stored = store.read_or_empty(spark, _BURSTS, bursts_path).where(
+            (F.col("batch_id") < batch_id) & (F.col("day") >= F.lit((since - quiet).date()))
+        )
+        opened = stored.groupBy("host").agg(F.max(F.struct("latest", "burst_start", "misses")).alias("open"))
+        found = found.join(opened, "host", "left")
+        goes_on = F.coalesce(F.timestamp_add("SECOND", F.lit(int(quiet.total_seconds())), F.col("open.latest")) >= F.col("session_start"), F.lit(False))
+        before = F.when(goes_on, F.col("open.misses")).otherwise(0)
+        completes = F.get("times", (F.lit(min_misses - 1) - before).cast("int"))
+        found = found.select(
+            "host", F.when(goes_on, F.col("open.burst_start")).otherwise(F.col("session_start")).alias("burst_start"), "latest",
+            (F.col("misses") + before).alias("misses"), F.when(before < min_misses, completes).alias("alert_at"), F.to_date("latest").alias("day"),
+        )
+        store.overwrite_partitions(_of_batch(found, batch_id), bursts_path, ["day", "batch_id"])
+
+    run_batches(read_stream(spark, source, RECORD_SCHEMA), handle, f"{state}/_checkpoint", "alert_on_misses")
+    return bursts_path
+
+
+def read_alerts(spark: SparkSession, bursts_path: str) -> DataFrame:
+    """The alerts raised so far: host, burst_start, alert_at."""
+    bursts = store.read_or_empty(spark, _BURSTS, bursts_path)
+    return bursts.where(F.col("alert_at").isNotNull()).select("host", "burst_start", "alert_at")

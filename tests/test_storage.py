@@ -317,3 +317,21 @@ def test_quarantine_tables_when_every_line_parses(spark, tmp_path):
     assert storage.read_quarantine(spark, paths).count() == 0
     got = sorted((r.file, r.line_no, r.host, r.url) for r in storage.read_parsed(spark, paths).collect())
     assert got == [("f", 1, "a", "/x"), ("f", 2, "b", "/y")]
+
+
+def test_one_alert_per_burst_however_the_stream_is_split(spark, tmp_path):
+    minutes = [("a", 0), ("a", 10), ("b", 11), ("a", 20), ("b", 12), ("a", 21), ("a", 32), ("a", 33), ("b", 40), ("a", 34), ("a", 35), ("c", 36)]
+    # Records made up for the test: all are misses; the last ones repeat earlier requests.
+    rows = [(i, host, 404, T + dt.timedelta(minutes=at)) for i, (host, at) in enumerate(sorted(minutes, key=lambda m: m[1]))]
+    rows += [(0, "c", 404, T + dt.timedelta(minutes=41)), (1, "c", 404, T + dt.timedelta(minutes=42)), (99, None, 404, T), (98, "a", 200, T)]
+    want = [("a", T, T + dt.timedelta(minutes=20)), ("a", T + dt.timedelta(minutes=32), T + dt.timedelta(minutes=34))]
+    for size in (3, 100):
+        source, state = tmp_path / f"in-{size}", str(tmp_path / f"state-{size}")
+        for start in range(0, len(rows), size):
+            # The stream stops and starts again from its checkpoint after each part.
+            records(spark, rows[start:start + size]).coalesce(1).write.mode("append").parquet(str(source))
+            bursts = jobs.alert_on_misses(spark, f"{source}/*", state)
+            if size == 3 and start == 3:
+                assert rows_of(jobs.read_alerts(spark, bursts)) == want[:1]
+        assert rows_of(jobs.read_alerts(spark, bursts)) == want
+
