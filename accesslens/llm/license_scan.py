@@ -9,6 +9,7 @@ text has at all, is never compared, which rules out most texts early.
 
 from __future__ import annotations
 
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,6 +72,9 @@ def license_texts() -> list[tuple[str, str]]:
 
 THRESHOLD = 0.8
 
+# Pairs of two of these words are everywhere, so they tell nothing about licences.
+_PLAIN_WORDS = set("a an and any are as at be by for from in is it may not of on or that the this to with you".split())
+
 _SENTENCE_END = r"(?<=[.!?])\s+|[\r\n]+"
 
 
@@ -82,8 +86,35 @@ def _pairs(words: list[str]) -> list[str]:
     return list(dict.fromkeys(f"{one} {other}" for one, other in zip(words, words[1:])))
 
 
+def _telling(pairs: list[str]) -> list[str]:
+    return [pair for pair in pairs if not set(pair.split()) <= _PLAIN_WORDS]
+
+
+def _needed(pairs: list[str], threshold: float) -> float:
+    """How many telling pairs of a template a passage has at least if it reaches the
+    threshold, even if it has all others."""
+    return len(pairs) * threshold / (2 - threshold) - (len(pairs) - len(_telling(pairs)))
+
+
+def _with_telling_pairs(documents: DataFrame, templates: list[list[str]], text: str) -> DataFrame:
+    """``documents`` with the distinct telling pairs of the templates in its text."""
+    every = ", ".join(f"'{pair}'" for pair in sorted({pair for pairs in templates for pair in _telling(pairs)}))
+    found = documents.withColumn("_telling", _pairs_of(_words_of(F.col(text))))
+    return found.withColumn("_telling", F.array_distinct(F.expr(f"filter(_telling, pair -> pair in ({every or 'null'}))")))
+
+
+def _may_hold(pairs: list[str], threshold: float) -> Column:
+    """Whether the text can have a passage that reaches the threshold."""
+    telling = F.split(F.lit("|".join(_telling(pairs))), "[|]")
+    return F.size(F.array_intersect("_telling", telling)) >= _needed(pairs, threshold)
+
+
+def _joined_words(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
 def _words_of(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.split(_joined_words(text), " ")
 
 
 def _pairs_of(words: Column) -> Column:
@@ -95,25 +126,20 @@ def license_passages(documents: DataFrame, texts: list[tuple[str, str]], thresho
     """``documents`` with a column ``passages``: the passages that reach the
     threshold, in reading order, each as (sentence, license, dice) with the
     sentence it starts with.  Of overlapping ones, the one that shares most word
-    pairs with its licence stays."""
+    pairs with its licence stays.  ``_telling`` has the text's telling pairs."""
     known = [(licence, words, _pairs(words)) for licence, words in ((name, _normal_words(body)) for name, body in texts)]
     nothing = F.array().cast("array<struct<sentence: string, license: string, dice: double>>")
     if not known:
         return documents.withColumn("passages", nothing)
-    ratio = threshold / (2 - threshold)
-    least = min(len(pairs) for _, _, pairs in known) * ratio
-    every = ", ".join(f"'{pair}'" for pair in sorted({pair for _, _, pairs in known for pair in pairs}))
-    # A passage can reach the threshold only if its text has this share of the pairs.
-    seen = documents.withColumn("_pairs", F.when(F.length(text) > 2 * least, _pairs_of(_words_of(F.col(text)))))
-    seen = seen.withColumn("_pairs", F.array_distinct(F.expr(f"filter(_pairs, pair -> pair in ({every}))")))
-
+    # Few texts have enough pairs of any template to be looked at closer.
+    least = min(_needed(pairs, threshold) for _, _, pairs in known)
     sentences = F.filter(F.split(F.col(text), _SENTENCE_END), lambda s: s.rlike(r"[\p{L}\p{N}]"))
-    seen = seen.withColumn("_sentences", F.when(F.size("_pairs") >= least, sentences))
-    seen = seen.withColumn("_words", F.transform("_sentences", _words_of))
-    # Word pairs of the text in order, and the words before each sentence.
-    seen = seen.withColumn("_following", _pairs_of(F.flatten("_words"))).withColumn("_starts", F.transform(
-        F.sequence(F.lit(0), F.size("_words") - 1), lambda before: F.size(F.flatten(F.slice("_words", F.lit(1), before)))
-    ))
+    seen = documents.withColumn("_sentences", F.when(F.size("_telling") >= least, sentences))
+    # The words of each sentence, the first one marked, and the places of the marks.
+    marked = F.transform("_sentences", lambda s: F.split(F.concat(F.lit("^"), _joined_words(s)), " "))
+    seen = seen.withColumn("_words", F.flatten(marked))
+    starts = F.filter(F.transform("_words", lambda word, at: F.when(word.startswith("^"), at)), lambda at: at.isNotNull())
+    seen = seen.withColumn("_starts", starts).withColumn("_following", _pairs_of(F.transform("_words", lambda word: F.ltrim(word, F.lit("^")))))
 
     def matches(licence: str, words: list[str], pairs: list[str]) -> Column:
         template = F.split(F.lit("|".join(pairs)), "[|]")
@@ -135,9 +161,7 @@ def license_passages(documents: DataFrame, texts: list[tuple[str, str]], thresho
 
         scored = F.transform("_starts", compared)
         reached = F.filter(scored, lambda f: 2 * f["shared"] >= threshold * (f["size"] + len(pairs)))
-        needed = len(pairs) * ratio
-        possible = (F.size("_pairs") >= needed) & (F.size(F.array_intersect("_pairs", template)) >= needed)
-        return F.when(possible, F.transform(reached, placed))
+        return F.when(_may_hold(pairs, threshold), F.transform(reached, placed))
 
     found = F.filter(F.array(*(matches(*template) for template in known)), lambda part: part.isNotNull())
     seen = seen.withColumn("_found", F.when(F.size("_following") > 0, F.sort_array(F.flatten(found), asc=False)))
@@ -200,8 +224,12 @@ def license_notices(
         empty = F.array().cast("array<struct<sentence: string, license: string, dice: double>>")
         return documents.select(F.col(id).alias("doc_id"), empty.alias("notices"))
     notices = F.transform(F.transform("sized", paired), best)
-    rows = documents.select(F.col(id).alias("doc_id"), F.col(text).alias("text"), sized.alias("sized"))
-    rows = license_passages(rows, license_texts() if texts is None else texts, threshold, "text")
+    texts = license_texts() if texts is None else texts
+    rows = documents.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
+    rows = _with_telling_pairs(rows, [pairs for _, pairs in known] + [_pairs(_normal_words(body)) for _, body in texts], "text")
+    may_hold = reduce(Column.__or__, (_may_hold(pairs, threshold) for _, pairs in known))
+    rows = rows.withColumn("sized", F.when(may_hold, sized).otherwise(F.array().cast("array<struct<sentence: string, words: array<string>>>")))
+    rows = license_passages(rows, texts, threshold, "text")
     rows = rows.select("doc_id", "passages", F.filter(notices, lambda found: found["dice"] >= threshold).alias("notices"))
     # A header on one line is a sentence and a passage; it counts once.
     new = F.filter("passages", lambda p: ~F.exists("notices", lambda n: (n["sentence"] == p["sentence"]) & (n["license"] == p["license"])))

@@ -1,6 +1,7 @@
 """Licence notices against a direct comparison of every sentence."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +51,20 @@ def test_whole_texts_and_headers_are_named(documents):
         assert best and best.license == licence, (licence, got[place])
 
 
+def test_time_grows_with_the_length_of_a_text(documents):
+    """Sentences made up for the test, with enough licence phrases to be compared."""
+    licence = " ".join(license_texts()[-1][1].split())
+    took = []
+    for sentences in (800, 1600):
+        text = f"{licence} " + "The copyright holder of this file likes tea. " * sentences
+        frame = documents([(1, text)])
+        license_notices(frame).collect()
+        start = time.perf_counter()
+        assert license_notices(frame).first().notices
+        took.append(time.perf_counter() - start)
+    assert took[1] < 3 * took[0] + 1, took
+
+
 def test_licences_with_similar_names(documents):
     named = {"GNU Lesser": "LGPL-3.0", "GNU Affero": "AGPL-3.0", "GNU": "GPL-3.0"}
     rows = [(at, f"This work is licensed under the {name} General Public License, version 3.") for at, name in enumerate(named)]
