@@ -21,9 +21,9 @@ from accesslens.llm.annotate import annotate
 from accesslens.sources.tables import read_table
 
 # Elements whose content is no text of the page.
-_UNREAD = "script|style|template|noscript|iframe|svg|title|textarea|select|object|canvas|math"
+_UNREAD = "script|style|template|noscript|iframe|svg|title|textarea|select|object|canvas|button"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNREAD})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({_UNREAD})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<[/!?a-z][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -32,13 +32,24 @@ _CONTAINERS = frozenset(
 )
 _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li tr td th dt dd blockquote pre hr caption figcaption address summary".split())
 _BESIDE = frozenset("nav footer aside form menu dialog button".split())
-# Names in class, id or role by which pages mark what is not their main text.
-_BESIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notices?|alert|menu|nav\w*|sidebar|aside"
-    r"|footer|comments?|replies|share|sharing|social|related|recommend\w*|breadcrumbs?|newsletter|subscribe|signup|login"
-    r"|popup|modal|widget|search|toolbar|masthead|(?:site|page|top)-?header|header)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Names in class, id or role by which pages mark what is not their main text: of
+# any element, and of containers only.
+_BESIDE_BLOCK = (
+    r"ads?|advert\w*|promo\w*|sponsor\w*|cookies?|consent|notices?|comments?|replies|share|sharing|related|breadcrumbs?"
+    r"|newsletter|subscribe"
 )
+_BESIDE_CONTAINER = (
+    rf"{_BESIDE_BLOCK}|banner|alert|menu|nav\w*|sidebar|aside|footer|social|recommend\w*|signup|login|popup|modal|widget|search"
+    r"|toolbar|masthead"
+)
+_BLOCK_NAME, _CONTAINER_NAME = (
+    re.compile(rf"(?:^|[\s_-])(?:{names})(?:$|[\s_-])", re.IGNORECASE) for names in (_BESIDE_BLOCK, _BESIDE_CONTAINER)
+)
+# The header of a site; that of an article holds its headline.
+_HEADER_NAME = re.compile(r"(?:^|\s)(?:(?:site|page|top|main|global)[_-]?)?header(?:$|\s)", re.IGNORECASE)
+_COMMENT_NAME = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply)(?:$|[\s_-])", re.IGNORECASE)
+# Names such as has-sidebar tell of a page's layout.
+_LAYOUT_NAME = re.compile(r"(?<![\w-])(?:has|no|with|without)-[\w-]+", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # A page's vote goes down to the innermost container with this share of its text.
 _MOST = 0.7
@@ -46,22 +57,69 @@ _MOST = 0.7
 _DEEPEST = 100
 
 
+def _names(attributes: str) -> dict[str, str]:
+    return {m[1].lower(): _LAYOUT_NAME.sub("", m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes)}
+
+
+class _Container:
+    """An open or closed element around blocks, and what is known about it."""
+
+    def __init__(self, tag: str, names: dict[str, str], parent: _Container | None):
+        self.tag, self.parent = tag, parent
+        self.label = ".".join([tag, *sorted(re.sub(r"\d+", "", names.get("class", "")).split())])
+        self.inside = parent is not None and (parent.inside or parent.tag in ("article", "main"))
+        self.by_tag = tag in _BESIDE or tag == "header" and not self.inside
+        if tag == "article":
+            self.by_name = any(map(_COMMENT_NAME.search, names.values()))
+        else:
+            self.by_name = tag not in ("html", "body", "main") and any(
+                _CONTAINER_NAME.search(name) or not self.inside and _HEADER_NAME.search(name) for name in names.values()
+            )
+        self.path = (*parent.path, self.label)[:_DEEPEST] if parent else (self.label,)
+        # Characters of running text, and whether the container is left out.
+        self.size, self.beside = 0, False
+
+
+def _leave_out(containers: list[_Container]) -> None:
+    """Mark the containers beside the main text.  A name never rules out what holds
+    the longest article or, on a page without one, most of the text."""
+    for container in reversed(containers):
+        if container.parent:
+            container.parent.size += container.size
+    total = sum(container.size for container in containers if not container.parent)
+    for container in containers:
+        container.by_tag = container.by_tag or bool(container.parent and container.parent.by_tag)
+    articles = [c for c in containers if c.tag in ("article", "main") and not (c.by_tag or c.by_name) and c.size]
+    around = max(articles, key=lambda c: c.size, default=None)
+    holders = {id(c) for c in containers if not articles and total and c.size >= _MOST * total}
+    while around:
+        holders.add(id(around))
+        around = around.parent
+    for container in containers:
+        named = container.by_name and id(container) not in holders
+        container.beside = container.by_tag or named or bool(container.parent and container.parent.beside)
+
+
 def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """(container path, text, characters inside links) of every block of running
     text, in page order, without what lies beside the main text."""
-    found: list[tuple[tuple[str, ...], str, int]] = []
-    # Open containers: tag, path label, whether it lies beside the main text.
-    around: list[tuple[str, str, bool]] = []
+    found: list[tuple[_Container | None, str, int]] = []
+    containers: list[_Container] = []
+    around: list[_Container] = []
     parts: list[str] = []
     linked = link = at = 0
+    skipped = False
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, skipped
         text = " ".join(unescape("".join(parts)).split())
-        if text and not (around and around[-1][2]):
-            found.append((tuple(label for _, label, _ in around[:_DEEPEST]), text, min(linked, len(text))))
+        if text and not skipped:
+            linked = min(linked, len(text))
+            found.append((around[-1] if around else None, text, linked))
+            if around:
+                around[-1].size += len(text) - linked
         parts.clear()
-        linked = 0
+        linked, skipped = 0, False
 
     for token in _TOKEN.finditer(html):
         parts.append(html[at:token.start()])
@@ -71,27 +129,22 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         if tag in _CONTAINERS:
             end_block()
             if not closing:
-                names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(token[4])}
-                inside = any(label[0] in ("article", "main") for label in around)
-                beside = (
-                    bool(around) and around[-1][2] or tag in _BESIDE or tag == "header" and not inside
-                    or tag not in ("html", "body", "article", "main")
-                    and any(_BESIDE_NAME.search(name) for name in names.values())
-                )
-                label = ".".join([tag, *sorted(re.sub(r"\d+", "", names.get("class", "")).split())])
-                around.append((tag, label, beside))
-            elif any(tag == open_tag for open_tag, _, _ in around):
-                while around.pop()[0] != tag:
+                around.append(_Container(tag, _names(token[4]), around[-1] if around else None))
+                containers.append(around[-1])
+            elif any(tag == container.tag for container in around):
+                while around.pop().tag != tag:
                     pass
         elif tag in _BLOCKS:
             end_block()
+            skipped = not closing and any(map(_BLOCK_NAME.search, _names(token[4]).values()))
         elif tag == "br":
             parts.append(" ")
         elif tag == "a":
             link = int(not closing)
     parts.append(html[at:])
     end_block()
-    return found
+    _leave_out(containers)
+    return [(place.path if place else (), text, linked) for place, text, linked in found if not (place and place.beside)]
 
 
 def main_path(found: list[tuple[tuple[str, ...], str, int]]) -> str:

@@ -33,6 +33,25 @@ def test_host_path_helps_a_page_that_would_choose_wrongly(spark):
     assert texts(spark, rows)[-1] == "short"
 
 
+def test_articles_keep_their_text(spark):
+    """Pages made up for the test whose names or elements look like something beside the text."""
+    words = "Many quiet words of an article. " * 5
+    body = f"<h1>Head</h1><p>{words}</p>"
+    text = f"Head\n\n{words.strip()}"
+    cases = {
+        f'<div class="has-sidebar"><div class="no-sidebar wide"><article>{body}</article></div></div>': text,
+        f'<div class="page-with-menu sidebar">{body}</div><div>x</div>': text,
+        f'<div class="sidebar"><article>{body}</article></div><div class="sidebar"><p>links</p></div>': text,
+        f'<article><header class="entry-header"><h1>Head</h1></header><p>{words}</p></article>': text,
+        f'<div class="post"><div class="entry-header"><h1>Head</h1></div><p>{words}</p></div>': text,
+        f"<article>{body}<p><math><mi>x</mi></math> is a number.</p></article>": f"{text}\n\nx is a number.",
+        f'<article><svg width="1"/><svg><text>no</text></svg>{body}</article>': text,
+        f"<article>{body}<p><button>Buy</button></p><p class='advert'>Buy</p><p class=\"comment\">Nice</p></article>": text,
+        f'<article>{body}</article><section id="comments"><article class="comment-body"><p>{words * 9}</p></article></section>': text,
+    }
+    assert texts(spark, [(f"http://{at}.com", page) for at, page in enumerate(cases)]) == list(cases.values())
+
+
 def test_odd_pages(spark):
     rows = [(None, None), ("http://a.com", ""), (None, "plain  text"), ("x", "<p>open <a href='"), ("x", "<" * 5000),
             ("x", "<div>" * 3000 + "deep"), ("x", '<p a="' * 2000)]
