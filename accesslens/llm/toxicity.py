@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm.annotate import annotate
@@ -39,7 +39,8 @@ CONTEXT_WORDS = 10
 THRESHOLD = 0.3
 
 _WORD = re.compile(r"[^\W_]+")
-_QUOTED = re.compile(r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“”\n]{1,400}[“”]')
+# Quotations of any length within a line; marks pair up in order.
+_QUOTED = re.compile(r'"[^"\n]+"|“[^“”\n]+”|«[^«»\n]+»|„[^„“”\n]+[“”]')
 # Words whose scores are remembered by a task.
 _REMEMBERED = 500_000
 
@@ -86,7 +87,7 @@ class Lexicon:
                 continue
             if letter in below:
                 reached.add((below[letter], edits, ""))
-            if edits == 0 and node:
+            if edits == 0:
                 reached.add((node, 1, ""))
                 for other, child in below.items():
                     if other != letter:
@@ -219,24 +220,20 @@ def learn(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
     """A model learned from (doc_id, toxic) ``labels`` of ``documents``.
 
     At most ``ROWS_PER_LABEL`` ids per label, picked by a hash, are looked up;
-    texts that begin or end alike count once, so that copies do not make their
-    every word a term.  Labels without an id or a value are ignored.  Without
+    copies of a text count once, so that they do not make its every word a term.  Labels without an id or a value are ignored.  Without
     labels of both kinds every text scores 0."""
     spark = documents.sparkSession
-    by_hash = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (
+    known = (
         labels.select(F.col(id).alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
         .where("doc_id is not null and toxic in (0, 1)")
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= ROWS_PER_LABEL)
-        .select("doc_id", "toxic")
     )
+    few = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(ROWS_PER_LABEL) for label in (0, 1)]
+    picked = few[0].unionByName(few[1])
     given = documents.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).where("text is not null")
     # The picked ids are few by their limit, so they go to the texts.
     sample = given.join(F.broadcast(picked), "doc_id").select("text", "toxic")
-    for end in (F.substring("text", 1, 80), F.substring("text", -80, 80)):
-        sample = sample.withColumn("end", end).dropDuplicates(["end", "toxic"]).drop("end")
+    sample = sample.dropDuplicates()
     path = fresh_dir(spark, "toxicity-sample")
     sample.write.parquet(path)
     sample = spark.read.schema(sample.schema).parquet(path)
@@ -265,6 +262,7 @@ def learn(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str
 
     untrained = ToxicityModel(terms, exceptions, np.zeros(4))
     rows = _with_features(sample, untrained, "features").select("toxic", "features").collect()
+    rows.sort()  # sums of doubles depend on their order
     weights = _fit(np.array([row.features for row in rows]), np.array([row.toxic for row in rows]))
     return ToxicityModel(terms, exceptions, weights)
 

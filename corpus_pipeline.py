@@ -24,17 +24,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go."""
-    found = language_id.predict_language(docs, language_id.learn(docs), name="_language")
+    """Documents whose language can be told; texts without a letter go.  Without any ``lang`` to learn from, all texts with a letter stay."""
+    network = language_id.learn(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict_language(docs, network, name="_language")
     return found.where(F.col("_language.lang") != language_id.UNDETERMINED).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, once
-    even if its row is repeated.  Rows without an id share one decision."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.join(kept, docs.doc_id.eqNullSafe(F.col("_kept")), "left_semi")
-    return rows.withColumn("_content", F.xxhash64("text")).dropDuplicates(["doc_id", "_content"]).select(*docs.columns)
+    """Of each group of near duplicates, the row with the smallest id, once even if
+    it is repeated.  Rows are told apart by all their columns, so rows that share
+    an id, or have none, are decided on their own."""
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = near_duplicates.near_duplicates(keyed, id="_row").select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -49,6 +49,19 @@ def test_each_document_meets_its_fate(spark, documents, tmp_path):
     assert abs(blocks.agg(F.sum("n_words")).first()[0] - words) < 0.05 * words
 
 
+def test_corpus_without_languages_keeps_its_documents(spark, documents):
+    docs = documents([(1, "some words"), (2, "12 34"), (3, None)])
+    assert [r.doc_id for r in corpus_pipeline.drop_unknown_language(spark, docs, "").collect()] == [1]
+
+
+def test_near_duplicates_are_decided_by_row(spark, documents):
+    """Texts made up for the test; ids are missing or shared."""
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abc"]
+    rows = [(None, texts[0]), (None, texts[1] + " more"), (4, texts[1]), (5, texts[2]), (5, texts[0] + " more"), (5, texts[2]), (6, None)]
+    got = corpus_pipeline.drop_near_duplicates(spark, documents(rows), "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in got) == [(4, texts[1]), (5, texts[0] + " more"), (5, texts[2]), (6, "")]
+
+
 def test_empty_corpus(spark, documents, tmp_path):
     folder = str(tmp_path)
     documents([]).write.parquet(f"{folder}/documents.parquet")

@@ -8,8 +8,6 @@ from accesslens.llm.toxicity import Lexicon, context_features, document_toxicity
 
 
 def one_edit_apart(a, b):
-    if a[0] != b[0]:
-        return False
     letters = sorted(set(a + b))
     near = {a[:i] + a[i + 1:] for i in range(len(a))} | {a[:i] + c + a[i:] for i in range(len(a) + 1) for c in letters}
     near |= {a[:i] + c + a[i + 1:] for i in range(len(a)) for c in letters}
@@ -37,6 +35,10 @@ def test_stems_exceptions_and_contexts():
     quoted = context_features('they wrote "a grotty day" there', lexicon)
     assert abuse[0] > plain[0] > quoted[0] > 0
     assert context_features("", lexicon) == [0.0, 0.0, 0.0]
+    # A long quotation neither counts in full nor leaves the text after it quoted.
+    long = "x " * 400
+    assert context_features(f'they wrote "a grotty day {long}" there', lexicon)[0] == quoted[0]
+    assert context_features(f'"{long}" a grotty day "said"', lexicon)[0] == plain[0]
 
 
 def test_held_out_labels(spark, data_root):
