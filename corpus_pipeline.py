@@ -24,7 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go.  Without any ``lang`` to learn from, all texts with a letter stay."""
+    """Documents whose language can be told; texts without a letter go.  Without any
+    ``lang`` to learn from, all texts with a letter stay."""
     network = language_id.learn(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
