@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def host_class() -> Column:
+    """'robot' or 'human' by the verdict ``is_robot``, 'unlabeled' without one."""
+    return F.when(F.col("is_robot"), "robot").when(~F.col("is_robot"), "human").otherwise("unlabeled")
+
+
 def host_class_per_day(requests: DataFrame, labels: DataFrame) -> DataFrame:
     """Per (day, host_class): requests, distinct hosts and share of the day.
 
@@ -22,12 +27,7 @@ def host_class_per_day(requests: DataFrame, labels: DataFrame) -> DataFrame:
     dated = requests.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
     per_host = dated.groupBy("day", "host").agg(F.count(F.lit(1)).alias("requests"))
     verdicts = labels.select("host", "is_robot")
-    classed = per_host.join(verdicts, "host", "left").withColumn(
-        "host_class",
-        F.when(F.col("is_robot"), F.lit("robot"))
-        .when(~F.col("is_robot"), F.lit("human"))
-        .otherwise(F.lit("unlabeled")),
-    )
+    classed = per_host.join(verdicts, "host", "left").withColumn("host_class", host_class())
     counts = classed.groupBy("day", "host_class").agg(
         F.sum("requests").cast("bigint").alias("requests"),
         F.count("host").alias("hosts"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import web
-from accesslens.operators import audiences, bursts, caching, ranking, records, templates, traffic
+from accesslens.operators import audiences, bursts, caching, cube, limits, ranking, records, templates, traffic
 from accesslens.sources.tables import HOST_LABELS, RECORD_COLUMNS, REQUEST_RECORDS, read_table
 from accesslens.workspace import fresh_dir
 
@@ -267,6 +267,20 @@ def cache_savings_by_lifetime(
     return caching.cache_savings(frame.where("method = 'GET' and status = 200"), lifetimes)
 
 
+def rate_limit_replay(
+    spark: SparkSession, folder: str, limit: int = 10, window: dt.timedelta = dt.timedelta(minutes=10)
+) -> DataFrame:
+    """Visitors whom a limit of requests per window of time would turn away."""
+    frame = latest_requests(spark, folder, ["host", "ts"])
+    return limits.refused_by_limit(frame, limit, int(window.total_seconds()))
+
+
+def traffic_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic totals with every subtotal by day, server, host class and status class."""
+    frame = latest_requests(spark, folder, ["ts", "server", "status", "host", "bytes"])
+    return cube.traffic_cube(frame, host_labels(spark, folder))
+
+
 def error_burst_context(
     spark: SparkSession, folder: str, gap_seconds: int = 600, min_errors: int = 3
 ) -> DataFrame:

@@ -81,6 +81,7 @@ JOBS = {
     "peak_concurrent_visits_per_day": visits.peak_concurrent_visits_per_day,
     "page_association_rules": visits.page_association_rules,
     "page_path_funnel": visits.page_path_funnel,
+    "traffic_cube": requests.traffic_cube,
     "url_templates": requests.url_templates,
     "stream_not_found_alerts": streams.stream_not_found_alerts,
     "error_burst_context": requests.error_burst_context,
