@@ -7,15 +7,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions import clf
 from accesslens.operators import parse, ranking, records, sharing, tracing
 from accesslens.plans.files import REPORT_KEYS
 from accesslens.plans.logs import access_lines, assemble_complete_files
-from accesslens.plans.requests import latest_requests, request_records
+from accesslens.plans.requests import host_labels, latest_requests, request_records
 from accesslens.sources import fs, store
 from accesslens.sources.tables import spread, wall_time
 from accesslens.workspace import fresh_dir
@@ -61,7 +62,8 @@ _SITE_SCHEMA = (
 def store_site_requests(lines: DataFrame, latest: DataFrame, target: str) -> None:
     """Write log lines and the application tier's latest records as one request
     table by day (``outcome=requests``); rows without a usable time go to
-    ``outcome=quarantine`` with the reason.  A rerun replaces the table."""
+    ``outcome=quarantine`` with the reason.  A rerun replaces the table and
+    leaves out the visitors erased from it before (:func:`erase_hosts`)."""
     seconds = clf.epoch_seconds(F.col("line"))
     edge = lines.select(
         F.lit("edge").alias("tier"), "file", "line_no", "line", *parse.request_fields("line", "UTC"),
@@ -76,17 +78,83 @@ def store_site_requests(lines: DataFrame, latest: DataFrame, target: str) -> Non
         "line": F.when(~timed, F.col("line")),
         "outcome": F.when(timed, "requests").otherwise("quarantine"),
     })
+    erased = erased_visitors(lines.sparkSession, target)
+    if erased is not None:
+        rows = rows.join(erased, _visitor_hash() == F.col("visitor"), "left_anti")
     # Few files for a quiet day, several for a busy one.
     rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("outcome", "day").parquet(target)
 
 
+def read_site_requests(spark: SparkSession, target: str) -> DataFrame:
+    """The requests stored by :func:`store_site_requests`."""
+    stored = store.read_or_empty(spark, _SITE_SCHEMA, f"{target}/outcome=requests")
+    return stored.select("tier", "file", "line_no", "request_id", "ts", "day",
+                         *[c for c in parse.REQUEST_COLUMNS if c != "day"])
+
+
 def consolidate_site_requests(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The whole site's requests: repaired log files and application records."""
     path = target or fresh_dir(spark, "site-requests")
     store_site_requests(assemble_complete_files(spark, folder), latest_requests(spark, folder), path)
-    stored = store.read_or_empty(spark, _SITE_SCHEMA, f"{path}/outcome=requests")
-    return stored.select("tier", "file", "line_no", "request_id", "ts", "day",
-                         *[c for c in parse.REQUEST_COLUMNS if c != "day"])
+    return read_site_requests(spark, path)
+
+
+def _visitor_hash() -> Column:
+    return F.sha2("host", 256)
+
+
+def erased_visitors(spark: SparkSession, target: str) -> DataFrame | None:
+    """Hashes of the hosts erased from the site's request table at ``target``, or
+    None.  They lie beside the table, so that replacing it keeps them."""
+    path = f"{target.rstrip('/')}-erased"
+    return spark.read.schema("visitor STRING").parquet(path).distinct() if fs.exists(spark, path) else None
+
+
+def erase_hosts(spark: SparkSession, hosts: DataFrame, target: str) -> int:
+    """Delete the requests of ``hosts`` (column ``host``, compared verbatim) from the
+    site's request table at ``target``, quarantined lines included; returns how
+    many days were rewritten.
+
+    The hosts are first noted, as hashes, so that a rebuilt table leaves them out.
+    Then every day that holds one of them gets new files without them.  A run that
+    was stopped is finished by calling this again, or, if it was just replacing
+    files, by building the table anew.
+    """
+    noted = hosts.where(F.col("host").isNotNull()).select(_visitor_hash().alias("visitor")).distinct()
+    noted.write.mode("append").parquet(f"{target.rstrip('/')}-erased")
+    erased = erased_visitors(spark, target)
+    site = spark.read.schema(f"{_SITE_SCHEMA}, outcome STRING").parquet(target)
+    known = site.select("outcome", "day", _visitor_hash().alias("visitor")).join(erased.withColumn("gone", F.lit(True)), "visitor", "left")
+    days = known.groupBy("outcome", "day").agg(F.count("gone").alias("gone"), F.count(F.lit(1)).alias("rows")).where("gone > 0").collect()
+    if not days:
+        return 0
+    # Quarantined rows are those without a day.
+    touched = F.col("day").isin([d.day for d in days if d.day])
+    if any(d.day is None for d in days):
+        touched |= F.col("day").isNull()
+    rest = site.where(touched).join(erased, _visitor_hash() == F.col("visitor"), "left_anti")
+    store.overwrite_partitions(rest.hint("rebalance", "day"), target, ["outcome", "day"])
+    # A day without any other visitor has no rows that could replace its files.
+    nothing = site.drop("outcome", "day").limit(0)
+    for d in days:
+        if d.gone == d.rows:
+            nothing.write.mode("overwrite").parquet(f"{target}/outcome={d.outcome}/day={d.day or '__HIVE_DEFAULT_PARTITION__'}")
+    return len(days)
+
+
+def erase_visitors(
+    spark: SparkSession, folder: str, target: str | None = None, hosts: Sequence[str] | None = None
+) -> DataFrame:
+    """Build the site's request table, erase ``hosts`` from it (default: those that a
+    honeypot caught) and return what is left."""
+    path = target or fresh_dir(spark, "site-requests")
+    consolidate_site_requests(spark, folder, path)
+    if hosts is None:
+        unwanted = host_labels(spark, folder).where("source = 'honeypot'").select("host")
+    else:
+        unwanted = spark.createDataFrame([(host,) for host in hosts], "host STRING")
+    erase_hosts(spark, unwanted, path)
+    return read_site_requests(spark, path)
 
 
 def trace_requests_across_tiers(spark: SparkSession, folder: str) -> DataFrame:
