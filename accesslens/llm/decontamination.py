@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from accesslens.llm.annotate import annotate
 from accesslens.llm.words import ALPHANUMERIC, Words, mix, slices, texts_of
 from accesslens.sources.tables import read_table
+from accesslens.workspace import shared_dir
 
 WINDOW_WORDS = 10
 # Benchmark text searched for at a time; a larger benchmark takes several
-# passes over each batch of documents, so what is broadcast stays bounded.
+# passes over the documents, so what is broadcast and held in memory stays bounded.
 BLOCK_BYTES = 16 << 20
 
 FOUND = "struct<n_words: bigint, n_hit: bigint, first: array<bigint>, last: array<bigint>, items: array<string>>"
@@ -32,34 +33,64 @@ _FOUND = pa.struct(
     [("n_words", pa.int64()), ("n_hit", pa.int64()), ("first", pa.list_(pa.int64())),
      ("last", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))]
 )
-_TABLE_BITS = 20
+_LEAST_TABLE_BITS = 20
 # Words that one search pointer covers; many pointers move at once.
 _LANE_WORDS = 256
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    changed = np.ones(len(columns[0]), bool)
+    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return changed
+
+
 class Strings:
-    """Test strings of one length in words, with their jump table."""
+    """Test strings of one length in words, with their jump table and buckets.
+
+    A string is kept as the place of its first word in ``passages``, so memory
+    grows with the benchmark's words and not with the strings that share them.
+    """
 
-    def __init__(self, length: int, items_by_text: dict[bytes, set[str]]):
-        self.length = length
+    def __init__(self, length: int, passages: Words, hashes: np.ndarray, places: np.ndarray, items: np.ndarray):
+        self.length, self.passages, self.hashes = length, passages, hashes
         self.block = min(2, length)
-        texts = list(items_by_text)
-        hashes = Words(texts, ALPHANUMERIC).hashes().reshape(len(texts), length)
-        self.jumps = np.full(1 << _TABLE_BITS, length - self.block + 1, np.uint8)
-        for end in range(self.block - 1, length):
-            np.minimum.at(self.jumps, self._slot(hashes.ravel(), np.arange(len(texts)) * length + end), length - 1 - end)
-        self.buckets = defaultdict(list)
-        ends = self._slot(hashes.ravel(), np.arange(len(texts)) * length + length - 1)
-        for slot, first, text in zip(ends.tolist(), hashes[:, 0].tolist(), texts):
-            self.buckets[slot, first].append((text, items_by_text[text]))
-
-    def _slot(self, hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Jump-table place of the words that end at each position."""
-        block = hashes[ends] if self.block == 1 else hashes[ends] + hashes[ends - 1] * np.uint64(0x9E3779B97F4A7C15)
-        return mix(block) >> np.uint64(64 - _TABLE_BITS)
-
-    def matches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, set[str]]]:
-        """(first word, last word, items) of every occurrence."""
+        self.bits = max(_LEAST_TABLE_BITS, len(places).bit_length() + 3)
+        ends = places + length - 1
+        self.jumps = np.full(1 << self.bits, length - self.block + 1, np.uint8)
+        for jump in range(length - self.block, -1, -1):
+            self.jumps[self._suffix(hashes, ends - jump) >> np.uint64(64 - self.bits)] = jump
+        buckets = self._bucket(hashes, ends)
+        whole = np.zeros(len(places), np.uint64)
+        for word in range(length):
+            whole = mix(whole + hashes[places + word])
+        # Strings of one bucket lie together, and so do the items that share a string.
+        order = np.lexsort((items, whole, buckets))
+        buckets, whole, items = buckets[order], whole[order], items[order]
+        once = _changes(buckets, whole, items)
+        strings = _changes(buckets[once], whole[once])
+        self.items = items[once]
+        self.item_bounds = np.append(np.flatnonzero(strings), len(strings))
+        self.buckets, self.places = buckets[once][strings], places[order][once][strings]
+
+    def _suffix(self, hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the block of words that ends at each position."""
+        return mix(hashes[ends] if self.block == 1 else hashes[ends] + hashes[ends - 1] * np.uint64(0x9E3779B97F4A7C15))
+
+    def _bucket(self, hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Bucket of the string that ends at each position: its last block and first word."""
+        return mix(self._suffix(hashes, ends) + hashes[ends - self.length + 1])
+
+    def _spelled(self, words: Words, first: int) -> list[bytes]:
+        places = slice(first, first + self.length)
+        return [words.data[start:end] for start, end in zip(words.starts[places].tolist(), words.ends[places].tolist())]
+
+    def items_of(self, string: int) -> np.ndarray:
+        """The items that hold a string."""
+        return self.items[self.item_bounds[string]:self.item_bounds[string + 1]]
+
+    def matches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(first word, last word, string) of every occurrence."""
         starts, stops = words.first[:-1] + self.length - 1, words.first[1:]
         lanes = np.maximum(-(-(stops - starts) // _LANE_WORDS), 0)
         text = np.repeat(np.arange(len(lanes)), lanes)
@@ -67,72 +98,84 @@ class Strings:
         at = starts[text] + order * _LANE_WORDS
         until = np.minimum(at + _LANE_WORDS, stops[text])
         while len(at):
-            slots = self._slot(hashes, at)
-            jumps = self.jumps[slots]
-            for end, slot in zip(at[jumps == 0].tolist(), slots[jumps == 0].tolist()):
+            jumps = self.jumps[self._suffix(hashes, at) >> np.uint64(64 - self.bits)]
+            ends = at[jumps == 0]
+            buckets = self._bucket(hashes, ends)
+            low, high = (np.searchsorted(self.buckets, buckets, side) for side in ("left", "right"))
+            for place in np.flatnonzero(low < high).tolist():
+                end = int(ends[place])
                 first = end - self.length + 1
-                candidates = self.buckets.get((slot, int(hashes[first])))
-                if candidates:
-                    pairs = zip(words.starts[first:end + 1], words.ends[first:end + 1])
-                    found = b" ".join(words.data[start:stop] for start, stop in pairs)
-                    for string, items in candidates:
-                        if string == found:
-                            yield first, end, items
+                hashed = hashes[first:end + 1].tobytes()
+                for string in range(low[place], high[place]):
+                    passage = int(self.places[string])
+                    alike = self.hashes[passage:passage + self.length].tobytes() == hashed
+                    if alike and self._spelled(self.passages, passage) == self._spelled(words, first):
+                        yield first, end, string
             at = at + np.maximum(jumps, 1)
             going = at < until
             at, until = at[going], until[going]
 
 
-def test_strings(items: list[tuple[str | None, bytes]]) -> list[Strings]:
-    """The strings of (item id, text) rows, grouped by length."""
-    by_length: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
-    words = Words([text for _, text in items], ALPHANUMERIC)
-    for (item, _), first, stop in zip(items, words.first[:-1], words.first[1:]):
-        spelled = [words.data[start:end] for start, end in zip(words.starts[first:stop], words.ends[first:stop])]
-        length = min(WINDOW_WORDS, len(spelled))
-        for at in range(len(spelled) - length + 1 if length else 0):
-            by_length[length][b" ".join(spelled[at:at + length])] |= {item} - {None}
-    return [Strings(length, texts) for length, texts in sorted(by_length.items())]
-
-
-def search(texts: list[bytes], strings: list[Strings], before: list[dict | None]) -> list[dict]:
-    """Per text its words, hit words and their ranges, and the items found,
-    together with what ``before`` has of earlier passes."""
+def test_strings(texts: list[bytes]) -> list[Strings]:
+    """The strings of benchmark texts, grouped by length; their items are
+    positions in ``texts``."""
+    passages = Words(texts, ALPHANUMERIC)
+    hashes = passages.hashes()
+    sizes = np.diff(passages.first)
+    lengths = np.minimum(sizes, WINDOW_WORDS)
+    strings = np.where(sizes > 0, sizes - lengths + 1, 0)
+    items = np.repeat(np.arange(len(texts), dtype=np.int32), strings)
+    places = np.arange(len(items)) + np.repeat(passages.first[:-1] - np.cumsum(strings) + strings, strings)
+    groups = [(length, lengths[items] == length) for length in np.unique(lengths[sizes > 0]).tolist()]
+    return [Strings(length, passages, hashes, places[own], items[own]) for length, own in groups]
+
+
+def search(
+    texts: list[bytes], strings: list[Strings], names: list[str | None], before: list[dict | None]
+) -> list[dict]:
+    """Per text its words, hit words and their ranges, and the items found by
+    their ``names``, together with what ``before`` has of earlier passes."""
     found = []
     for start, stop in slices(texts):
         words = Words(texts[start:stop], ALPHANUMERIC)
         hashes = words.hashes()
         edges = np.zeros(len(hashes) + 1, np.int64)
-        items: dict[int, set[str]] = defaultdict(set)
+        items: dict[int, set[str | None]] = defaultdict(set)
+        strings_found: dict[int, set[tuple[int, int]]] = defaultdict(set)
         for at, earlier in enumerate(before[start:stop]):
             if earlier and earlier["first"]:
                 np.add.at(edges, words.first[at] + np.array(earlier["first"]), 1)
                 np.add.at(edges, words.first[at] + np.array(earlier["last"]) + 1, -1)
                 items[at] |= set(earlier["items"])
-        for group in strings:
-            for first, last, named in group.matches(words, hashes):
+        for group, of_length in enumerate(strings):
+            for first, last, string in of_length.matches(words, hashes):
                 edges[first] += 1
                 edges[last + 1] -= 1
-                items[int(np.searchsorted(words.first, first, "right")) - 1] |= named
+                strings_found[int(np.searchsorted(words.first, first, "right")) - 1].add((group, string))
+        for at, held in strings_found.items():
+            holding = np.unique(np.concatenate([strings[group].items_of(string) for group, string in held]))
+            items[at].update(names[item] for item in holding.tolist())
         hit = np.cumsum(edges)[:-1] > 0
         for at, (first, end) in enumerate(zip(words.first[:-1], words.first[1:])):
             turns = np.flatnonzero(np.diff(hit[first:end].astype(np.int8), prepend=0, append=0))
             found.append({
                 "n_words": int(end - first), "n_hit": int(hit[first:end].sum()),
-                "first": turns[0::2].tolist(), "last": (turns[1::2] - 1).tolist(), "items": sorted(items[at]),
+                "first": turns[0::2].tolist(), "last": (turns[1::2] - 1).tolist(), "items": sorted(items[at] - {None}),
             })
     return found
 
 
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[str | None, bytes]]]:
-    block, held = [], 0
+    block, held, full = [], 0, False
     for row in benchmark.select(F.col(item).cast("string"), text).toLocalIterator():
         block.append((row[0], (row[1] or "").encode()))
         held += len(block[-1][1])
         if held >= BLOCK_BYTES:
             yield block
             block, held = [], 0
-    yield block
+            full = True
+    if block or not full:
+        yield block
 
 
 def benchmark_passages(
@@ -152,13 +195,18 @@ def benchmark_passages(
     found = documents.drop(name)
     before = F.lit(None).cast(FOUND)
     for number, block in enumerate(_blocks(benchmark, item, text)):
+        if number:
+            # Without this all passes would run at once, each with its strings in memory.
+            shared_dir(spark)
+            found = found.checkpoint()
         shared = spark.sparkContext.broadcast(block)
         step = f"__{name}_pass{number}"
 
         def compute(texts: pa.Array, earlier: pa.Array, shared=shared, built=[]) -> pa.Array:
             if not built:
-                built.extend(test_strings(shared.value))
-            return pa.array(search(texts_of(texts), built, earlier.to_pylist()), _FOUND)
+                names, passages = zip(*shared.value) if shared.value else ((), ())
+                built.extend((test_strings(list(passages)), names))
+            return pa.array(search(texts_of(texts), *built, earlier.to_pylist()), _FOUND)
 
         found = annotate(found, step, FOUND, compute, F.col(text), before).select(
             *[column for column in found.columns if not column.startswith(f"__{name}_pass")], F.col(step)
