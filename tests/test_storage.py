@@ -335,3 +335,18 @@ def test_one_alert_per_burst_however_the_stream_is_split(spark, tmp_path):
                 assert rows_of(jobs.read_alerts(spark, bursts)) == want[:1]
         assert rows_of(jobs.read_alerts(spark, bursts)) == want
 
+
+def test_a_merge_shuffles_rows_once(spark, tmp_path):
+    plans = []
+
+    def combine(rows):
+        latest = latest_versions(rows)
+        plans.append(latest._jdf.queryExecution().executedPlan().toString())
+        return latest
+
+    batch = spark.range(100).selectExpr("id % 50 AS request_id", "id AS logged_at", "string(id) AS host")
+    store.merge_batch(spark, f"{tmp_path}/t", batch, "b", combine, "request_id")
+    # Rows come dealt by key, as they are written, so that grouping them needs no other shuffle.
+    assert plans[0].count("Exchange") == 1 and "rangepartitioning" in plans[0]
+    got = store.read_keyed(spark, f"{tmp_path}/t", batch.schema).collect()
+    assert sorted(map(tuple, got)) == [(i, i + 50, str(i + 50)) for i in range(50)]
