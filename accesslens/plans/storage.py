@@ -184,10 +184,11 @@ def store_parsed_and_quarantined(lines: DataFrame, target: str, *, tz: str = "UT
     ``quarantine`` (dropped rows with the line and the reason).
 
     Both come out of one write partitioned by outcome, so the lines are read
-    and parsed once and nothing is cached, however large the log."""
+    and parsed once and nothing is cached or sorted, however large the log."""
     keep = ["file", "line_no", "delivery_id"]
     rows = parse.with_outcome(parse.parse_with_status(spread(lines), keep=keep, tz=tz), keep)
-    rows.write.mode("overwrite").partitionBy("outcome").parquet(target)
+    with store.few_partitions(lines.sparkSession):
+        rows.write.mode("overwrite").partitionBy("outcome").parquet(target)
     return {"requests": f"{target}/outcome=requests", "quarantine": f"{target}/outcome=quarantine"}
 
 
@@ -222,7 +223,8 @@ def validate_request_records(spark: SparkSession, folder: str, target: str | Non
     base = target or fresh_dir(spark, "validated")
     checked = records.with_failure_reason(request_records(spark, folder))
     outcome = F.when(F.col("reason").isNotNull(), F.lit("quarantine")).otherwise(F.lit("clean"))
-    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(base)
+    with store.few_partitions(spark):
+        checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(base)
     schema = read_table_schema(request_records(spark, folder)) + ", reason STRING"
     failing = store.read_or_empty(spark, schema, f"{base}/outcome=quarantine")
     return failing.select("request_id", "logged_at", "reason")

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from accesslens.operators.ranking import top_per_day
 from accesslens.operators.parse import parse_log
@@ -336,6 +337,30 @@ def test_one_alert_per_burst_however_the_stream_is_split(spark, tmp_path):
         assert rows_of(jobs.read_alerts(spark, bursts)) == want
 
 
+@pytest.mark.parametrize("store_lines", ["table"])
+def test_lines_are_set_apart_without_sorting_them(spark, tmp_path, monkeypatch, store_lines):
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    lines = spark.createDataFrame(
+        [("f", i, '1.2.3.4 - - [01/Jun/2024:00:00:00 +0000] "GET / HTTP/1.1" 200 5' if i % 3 else "?", 1, dt.datetime(2024, 6, 1)) for i in range(30)],
+        jobs.LINE_SCHEMA,
+    )
+    lines.write.parquet(f"{tmp_path}/lines")
+    before, during, write = spark.conf.get(open_files), [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **options):
+        during.append(int(writer._df.sparkSession.conf.get(open_files)))
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    if store_lines == "table":
+        paths = storage.store_parsed_and_quarantined(lines, f"{tmp_path}/out")
+    else:
+        paths = jobs.ingest_requests(spark, f"{tmp_path}/lines", f"{tmp_path}/out")
+    assert during and min(during) >= 2
+    assert spark.conf.get(open_files) == before
+    assert [spark.read.parquet(paths[name]).count() for name in ("requests", "quarantine")] == [20, 10]
+
+
 def test_a_merge_shuffles_rows_once(spark, tmp_path):
     plans = []
 
