@@ -92,7 +92,7 @@ def ingest_requests(spark: SparkSession, source: str, state: str, *, tz: str = "
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = parse.with_outcome(parse.parse_with_status(spread(batch), keep=keep, tz=tz), keep)
-        store.overwrite_partitions(_of_batch(rows, batch_id), base, ["outcome", "batch_id"])
+        store.overwrite_partitions(_of_batch(rows, batch_id), base, ["outcome", "batch_id"], few=True)
 
     run_batches(read_stream(spark, source, LINE_SCHEMA), handle, f"{state}/_checkpoint", "ingest_requests")
     return {"requests": f"{base}/outcome=requests", "quarantine": f"{base}/outcome=quarantine"}
@@ -312,7 +312,8 @@ def _split_late_records(spark: SparkSession, source: str, state: str, lateness_s
         late = F.lit(False)
         if reached is not None:
             late = F.col("ts") < wall_time(reached - dt.timedelta(seconds=lateness_seconds))
-        store.overwrite_partitions(_of_batch(timed.withColumn("late", late), batch_id), arrived, ["late", "batch_id"])
+        timed = _of_batch(timed.withColumn("late", late), batch_id)
+        store.overwrite_partitions(timed, arrived, ["late", "batch_id"], few=True)
         store.overwrite_partitions(_of_batch(timed.agg(F.max("ts").alias("ts")), batch_id), marks_path, ["batch_id"])
 
     run_batches(read_stream(spark, source, RECORD_SCHEMA), handle, f"{state}/_arrivals", "visit_arrivals")

@@ -337,7 +337,7 @@ def test_one_alert_per_burst_however_the_stream_is_split(spark, tmp_path):
         assert rows_of(jobs.read_alerts(spark, bursts)) == want
 
 
-@pytest.mark.parametrize("store_lines", ["table"])
+@pytest.mark.parametrize("store_lines", ["table", "stream"])
 def test_lines_are_set_apart_without_sorting_them(spark, tmp_path, monkeypatch, store_lines):
     open_files = "spark.sql.maxConcurrentOutputFileWriters"
     lines = spark.createDataFrame(
