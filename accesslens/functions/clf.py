@@ -118,7 +118,8 @@ def request(line: Column) -> Column:
 def request_tokens(line: Column) -> Column:
     """The request split on runs of blanks; NULL for an empty request."""
     trimmed = F.regexp_replace(request(line), r"^\s+|\s+$", "")
-    return F.split(F.nullif(trimmed, F.lit("")), r"\s+")
+    # Unlike nullif, this lets Spark match the line once for all fields after the timestamp.
+    return F.split(F.when(trimmed != "", trimmed), r"\s+")
 
 
 def status(line: Column) -> Column:

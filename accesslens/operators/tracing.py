@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from accesslens.operators.visits import micros
 
+# A host with more than one in this many requests is busy, so fewer hosts than this are.
+BUSY_SHARE = 1000
+
+
+def _busy_hosts(requests: DataFrame) -> DataFrame:
+    counts = requests.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))
+    return counts.crossJoin(F.broadcast(total)).where(F.col("n") * BUSY_SHARE > F.col("total")).select(F.col("host").alias("busy"))
+
 
 def nearest_edge_requests(app: DataFrame, edge: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Every application request (request_id, ts, host, url) with the edge request
@@ -14,43 +23,47 @@ def nearest_edge_requests(app: DataFrame, edge: DataFrame, bucket_seconds: int =
     time: ``file``, ``line_no`` and ``edge_ts``, null if there is none.
 
     Of equally near ones the earlier counts, then the smaller file and line_no.  A
-    null host or url matches nothing.
+    null host, url or ts matches nothing.
 
-    One relay may send a large share of all requests for a page, so time is cut
-    into buckets.  Neighbours are looked for within a bucket; the nearest edge
-    requests outside it come from a table with one row per host, url and bucket.
+    One relay may send a large share of all requests for a page, so the time of
+    busy hosts is cut into buckets.  Neighbours are looked for within a bucket; the
+    nearest edge requests outside it come from a table with one row per busy host,
+    url and bucket.
     """
     key = ["host", "url"]
-    bucket = F.floor(F.col("t") / (int(bucket_seconds) * 1_000_000)).alias("bucket")
-    known = F.col("host").isNotNull() & F.col("url").isNotNull()
-    app = app.select("request_id", "ts", *key, micros(F.col("ts")).alias("t"))
-    # Edge requests at the same time are equally near to all others: the first by name counts.
-    named = F.min(F.struct("file", "line_no")).alias("name")
-    seen = edge.where(known).groupBy(*key, "ts").agg(named).select(*key, micros(F.col("ts")).alias("t"), F.struct("ts", "name").alias("edge"))
-    rows = app.where(known).unionByName(seen, allowMissingColumns=True).select("*", bucket)
-
-    order = Window.partitionBy(*key, "bucket").orderBy("t", F.col("edge").isNull())
-    rows = rows.select(
+    known = F.col("host").isNotNull() & F.col("url").isNotNull() & F.col("ts").isNotNull()
+    rows = app.where(known).select("request_id", "ts", *key).unionByName(
+        edge.where(known).select("ts", *key, F.struct("ts", "file", "line_no").alias("edge")), allowMissingColumns=True
+    )
+    busy = F.broadcast(_busy_hosts(app.select("host").unionByName(edge.select("host")).where("host is not null")))
+    bucket = F.floor(micros(F.col("ts")) / (int(bucket_seconds) * 1_000_000))
+    rows = rows.join(busy, F.col("host") == F.col("busy"), "left")
+    rows = rows.withColumn("bucket", F.when(F.col("busy").isNotNull(), bucket)).drop("busy")
+
+    # At the same time, edge requests come first, and of these the one that counts last.
+    ties = [F.col("edge").isNull(), F.desc("edge.file"), F.desc("edge.line_no")]
+    place = Window.partitionBy(*key, "bucket").rowsBetween(Window.unboundedPreceding, 0)
+    near = rows.select(
         "*",
-        F.last("edge", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("before"),
-        F.first("edge", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing)).alias("after"),
+        F.last("edge", ignorenulls=True).over(place.orderBy("ts", *ties)).alias("before"),
+        F.last("edge", ignorenulls=True).over(place.orderBy(F.desc("ts"), *ties)).alias("after"),
     ).where(F.col("edge").isNull())
 
     # All buckets with requests of either tier, so that each one finds its neighbours.
-    ends = seen.select("*", bucket).groupBy(*key, "bucket").agg(F.min_by("edge", "t").alias("first"), F.max_by("edge", "t").alias("last"))
-    ends = ends.unionByName(rows.select(*key, "bucket").distinct(), allowMissingColumns=True)
-    ends = ends.groupBy(*key, "bucket").agg(F.max("first").alias("first"), F.max("last").alias("last"))
-    across = Window.partitionBy(*key).orderBy("bucket")
+    ends = rows.where(F.col("bucket").isNotNull()).groupBy(*key, "bucket", "ts").agg(F.min("edge").alias("edge"))
+    ends = ends.groupBy(*key, "bucket").agg(F.min("edge").alias("first"), F.max("edge").alias("last"))
+    others = Window.partitionBy(*key).rowsBetween(Window.unboundedPreceding, -1)
     ends = ends.select(
         *key, "bucket",
-        F.last("last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-        F.first("first", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("later"),
+        F.last("last", ignorenulls=True).over(others.orderBy("bucket")).alias("earlier"),
+        F.last("first", ignorenulls=True).over(others.orderBy(F.desc("bucket"))).alias("later"),
     )
-    found = rows.join(ends, [*key, "bucket"]).select(
-        "request_id", "ts", "t", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after")
+    found = near.join(ends, [*key, "bucket"], "left").select(
+        "request_id", "ts", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after")
     )
-    gone, coming = F.col("t") - micros(F.col("before.ts")), micros(F.col("after.ts")) - F.col("t")
+    t = micros(F.col("ts"))
+    gone, coming = t - micros(F.col("before.ts")), micros(F.col("after.ts")) - t
     nearest = F.when(F.col("after").isNull() | (gone <= coming), F.col("before")).otherwise(F.col("after"))
     found = found.select("request_id", "ts", nearest.alias("edge"))
     found = found.unionByName(app.where(~known).select("request_id", "ts"), allowMissingColumns=True)
-    return found.select("request_id", "ts", "edge.name.file", "edge.name.line_no", F.col("edge.ts").alias("edge_ts"))
+    return found.select("request_id", "ts", "edge.file", "edge.line_no", F.col("edge.ts").alias("edge_ts"))

@@ -33,3 +33,25 @@ def test_equals_search_of_all_edge_requests(spark):
         bucket_seconds=30,
     )
     assert sorted(map(tuple, got.collect())) == sorted(expected(app, edge))
+
+
+def test_quiet_hosts_and_requests_without_a_time(spark):
+    # Requests made up for the test: one busy relay among hosts with few requests each.
+    def at(seconds):
+        return START + dt.timedelta(seconds=seconds)
+
+    hosts = [f"h{i}" for i in range(1500)]
+    edge = [(f, n, at(7 * i % 50 + 10 * n), host, "/") for i, host in enumerate(hosts) for f, n in (("b", 0), ("a", 0), ("a", 2))]
+    edge += [("c", i, at(40 * i), "relay", "/") for i in range(20)]
+    app = [(i, at(i % 60), host, "/") for i, host in enumerate(hosts)] + [(2000 + i, at(13 * i), "relay", "/") for i in range(60)]
+    untimed = (3000, None, "relay", "/")
+    got = nearest_edge_requests(
+        spark.createDataFrame([*app, untimed], "request_id bigint, ts timestamp_ntz, host string, url string"),
+        spark.createDataFrame(edge, "file string, line_no bigint, ts timestamp_ntz, host string, url string"),
+        bucket_seconds=30,
+    )
+    by_host = {}
+    for row in edge:
+        by_host.setdefault(row[3], []).append(row)
+    wanted = [row for request in app for row in expected([request], by_host[request[2]])]
+    assert sorted(map(tuple, got.collect())) == [*sorted(wanted), (3000, None, None, None, None)]
