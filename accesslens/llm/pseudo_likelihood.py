@@ -43,6 +43,9 @@ LINE = 4
 
 Network = dict[str, np.ndarray]
 
+# Adds up the digits' columns: a product is much faster than numpy's row sums.
+_ONES = np.ones(BASE, np.float32)
+
 
 class Vocabulary:
     """Numbers of words and their digits.
@@ -56,6 +59,10 @@ class Vocabulary:
         self.size = len(words)
         self.places = np.argsort(words)
         self.sorted = words[self.places]
+        self.words = words
+        # The most frequent word with each ending of the hash, which finds most words.
+        self.likely = np.full(4 << self.size.bit_length(), -1, np.int32)
+        self.likely[words[::-1] & (len(self.likely) - 1)] = np.arange(self.size)[::-1]
         # The place in a group: 0 for the words without a number of their own.
         self.last_place = -(-max(self.size - FREQUENT, 0) // GROUPS)
         self.digits = 2
@@ -66,9 +73,10 @@ class Vocabulary:
         uses, known = np.concatenate([uses, rest]).astype(float), np.zeros(self.nodes * BASE)
         for rows, nodes, digits in self.steps(np.arange(self.edge)):
             known += np.bincount(nodes * BASE + digits, uses[rows], len(known))
+        known = known.reshape(-1, BASE)
         with np.errstate(divide="ignore"):
-            # Digits by their use in the corpus, which the network then corrects.
-            self.prior = np.log(known).astype(np.float32).reshape(-1, BASE)
+            # Digits by their share of a node's uses, which the network then corrects.
+            self.prior = np.log(known / np.maximum(known.sum(axis=1, keepdims=True), 1)).astype(np.float32)
             self.group_uses = np.log(rest.astype(float))
 
     def _prefixes(self, left: int) -> int:
@@ -78,23 +86,29 @@ class Vocabulary:
         shared = self.size + (hashes & (GROUPS - 1))
         if not self.size:
             return shared
-        place = np.minimum(np.searchsorted(self.sorted, hashes), self.size - 1)
-        return np.where(self.sorted[place] == hashes, self.places[place], shared)
-
-    def steps(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray | slice, np.ndarray, np.ndarray]]:
-        """For every digit: the rows that have it, the node that their earlier
-        digits lead to, and the digit."""
-        shared, beyond = numbers >= self.size, numbers - FREQUENT
-        group = np.where(shared, numbers - self.size, beyond % GROUPS)
+        likely = self.likely.take(hashes & (len(self.likely) - 1))
+        right = self.words.take(likely) == hashes
+        found = np.where(right, likely, shared)
+        others = np.flatnonzero(~right & (likely >= 0))
+        left = hashes.take(others)
+        place = np.minimum(np.searchsorted(self.sorted, left), self.size - 1)
+        found[others] = np.where(self.sorted[place] == left, self.places[place], shared[others])
+        return found
+
+    def steps(self, numbers: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For every digit of ascending ``numbers``: the rows that have it, the node
+        that their earlier digits lead to (the first digit has one node for all),
+        and the digit."""
+        grouped = slice(np.searchsorted(numbers, min(self.size, FREQUENT)), None)
+        shared, beyond = numbers[grouped] >= self.size, numbers[grouped] - FREQUENT
+        group = np.where(shared, numbers[grouped] - self.size, beyond % GROUPS)
         place = np.where(shared, 0, beyond // GROUPS + 1)
-        grouped = shared | (beyond >= 0)
-        top = np.where(grouped, FREQUENT + group, numbers)
-        yield slice(None), np.zeros_like(top), top // BASE
+        top = np.concatenate([numbers[:grouped.start], FREQUENT + group])
+        yield slice(None), np.zeros(1, np.int64), top // BASE
         yield slice(None), 1 + top // BASE, top % BASE
-        rows, node = np.flatnonzero(grouped), 1 + BASE
-        group, place = group[rows], place[rows]
+        node = 1 + BASE
         for left in reversed(range(self.digits - 2)):
-            yield rows, node + group * self._prefixes(left) + place // BASE ** (left + 1), place // BASE**left % BASE
+            yield grouped, node + group * self._prefixes(left) + place // BASE ** (left + 1), place // BASE**left % BASE
             node += GROUPS * self._prefixes(left)
 
     def shapes(self) -> dict[str, tuple[int, int]]:
@@ -133,26 +147,29 @@ def neighbours(numbers: np.ndarray, first: np.ndarray, edge: int) -> np.ndarray:
     return padded[places[:, None] + steps]
 
 
-def _with_one(values: np.ndarray) -> np.ndarray:
-    return np.concatenate([values, np.ones((len(values), 1), np.float32)], axis=1)
-
-
-def _log_chances(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores) @ np.ones((scores.shape[1], 1), np.float32))
-
-
 def _hidden(network: Network, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    seen = _with_one(network["embedding"][around].reshape(len(around), -1))
-    return seen, np.tanh(seen @ network["hidden"])
+    seen = network["embedding"].take(around.ravel(), axis=0).reshape(len(around), -1)
+    hidden = seen @ network["hidden"][:-1]
+    hidden += network["hidden"][-1]
+    return seen, np.tanh(hidden, out=hidden)
 
 
 def _digits(network: Network, vocabulary: Vocabulary, hidden: np.ndarray, numbers: np.ndarray):
-    """Every digit's rows, nodes, value, layer, weights and log-probabilities."""
+    """For ascending numbers, every digit's rows, nodes, layer and weights, its
+    scores, their exponentials and sums of these, and the places of the right
+    digits in the scores."""
     weights = network["digits"].reshape(-1, HIDDEN + 1, BASE)
     for part, (rows, nodes, digits) in zip(weights, vocabulary.steps(numbers)):
-        informed = _with_one(np.tanh(hidden[rows] + network["known"][nodes]))
-        yield rows, nodes, digits, informed, part, _log_chances(informed @ part + vocabulary.prior[nodes])
+        informed = hidden[rows] + network["known"].take(nodes, axis=0)
+        np.tanh(informed, out=informed)
+        scores = informed @ part[:-1]
+        scores += vocabulary.prior.take(nodes, axis=0) + part[-1]
+        # The layer is within 1 and the prior shares add up to 1, so the sums of
+        # exponentials leave the range of floats only with weights as large as this.
+        if np.abs(part).sum(axis=0).max() > 80:
+            scores -= scores.max(axis=1, keepdims=True)
+        powers = np.exp(scores)
+        yield rows, nodes, informed, part, scores, powers, powers @ _ONES, np.arange(0, scores.size, BASE) + digits
 
 
 def log_probabilities(
@@ -161,19 +178,29 @@ def log_probabilities(
     """Log-probability of each number given its neighbours."""
     found = np.zeros(len(numbers))
     for at in range(0, len(numbers), BATCH_WORDS):
-        part, sums = numbers[at:at + BATCH_WORDS], found[at:at + BATCH_WORDS]
-        _, hidden = _hidden(network, around[at:at + BATCH_WORDS])
-        for rows, _, digits, _, _, chances in _digits(network, vocabulary, hidden, part):
-            sums[rows] += chances[np.arange(len(digits)), digits]
+        chosen = at + np.argsort(numbers[at:at + BATCH_WORDS])
+        _, hidden = _hidden(network, around.take(chosen, axis=0))
+        sums = np.zeros(len(chosen))
+        for rows, _, _, _, scores, _, total, right in _digits(network, vocabulary, hidden, numbers.take(chosen)):
+            sums[rows] += scores.take(right) - np.log(total)
+        found[chosen] = sums
     return found
 
 
 def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different ``rows`` and the sums of their ``values`` vectors."""
-    rows, places = np.unique(rows, return_inverse=True)
-    width = values.shape[1]
-    places = (places[:, None] * width + np.arange(width)).ravel()
-    return rows, np.bincount(places, values.ravel(), len(rows) * width).reshape(-1, width)
+    # Of equal rows the last one written stands for all, so only different rows
+    # are sorted, for the sake of the memory that is read in this order.
+    every, place = np.arange(len(rows)), np.empty(rows.max(initial=0) + 1, np.int64)
+    place[rows] = every
+    different = np.sort(rows[place.take(rows) == every])
+    place[different] = every[:len(different)]
+    # Two values at a time, as the parts of a complex number.
+    pairs = values.view(np.result_type(values, np.complex64))
+    width = pairs.shape[1]
+    sums = np.zeros(len(different) * width, pairs.dtype)
+    np.add.at(sums, (place.take(rows)[:, None] * width + np.arange(width)).ravel(), pairs.ravel())
+    return different, sums.view(values.dtype).reshape(-1, values.shape[1])
 
 
 def gradients(
@@ -181,21 +208,24 @@ def gradients(
 ) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
     """Gradients of the mean negative log-probability, each as the rows of the
     matrix that it touches and their slopes."""
+    order = np.argsort(numbers)
+    around, numbers = around.take(order, axis=0), numbers.take(order)
     seen, hidden = _hidden(network, around)
     outer, reached, inner, heads = np.zeros_like(hidden), [], [], []
-    for rows, nodes, digits, informed, part, chances in _digits(network, vocabulary, hidden, numbers):
-        missed = np.exp(chances)
-        missed[np.arange(len(digits)), digits] -= 1
-        missed /= len(numbers)
-        heads.append(informed.T @ missed)
-        below = (missed @ part[:-1].T) * (1 - informed[:, :-1] ** 2)
+    for rows, nodes, informed, part, _, missed, total, right in _digits(network, vocabulary, hidden, numbers):
+        missed /= (total * len(numbers))[:, None]
+        missed.reshape(-1)[right] -= 1 / len(numbers)
+        heads += [informed.T @ missed, np.ones((1, len(missed)), np.float32) @ missed]
+        below = missed @ part[:-1].T
+        informed *= informed
+        below *= np.subtract(1, informed, out=informed)
         outer[rows] += below
         reached.append(nodes)
-        inner.append(below)
-    outer *= 1 - hidden**2
+        inner.append(below if len(nodes) == len(below) else below.sum(axis=0, keepdims=True))
+    outer *= 1 - hidden * hidden
     return {
         "embedding": _summed(around.ravel(), (outer @ network["hidden"][:-1].T).reshape(-1, EMBEDDING)),
-        "hidden": (slice(None), seen.T @ outer),
+        "hidden": (slice(None), np.concatenate([seen.T @ outer, outer.sum(axis=0)[None]])),
         "known": _summed(np.concatenate(reached), np.concatenate(inner)),
         "digits": (slice(None), np.concatenate(heads)),
     }
@@ -216,16 +246,22 @@ class Trainer:
     def learn(self, around: np.ndarray, numbers: np.ndarray) -> None:
         order = np.random.default_rng(self.steps).permutation(len(numbers))
         for at in range(0, len(order), BATCH_WORDS):
-            chosen = order[at:at + BATCH_WORDS]
+            chosen = np.sort(order[at:at + BATCH_WORDS])
             self.steps += 1
             rate = LEARNING_RATE * np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps) / np.sqrt(1 + self.steps / 200)
-            for name, (rows, slope) in gradients(self.network, self.vocabulary, around[chosen], numbers[chosen]).items():
+            slopes = gradients(self.network, self.vocabulary, around.take(chosen, axis=0), numbers.take(chosen))
+            for name, (rows, slope) in slopes.items():
                 slope = slope.astype(np.float32)
-                mean, square = self.mean[name][rows], self.square[name][rows]
-                mean = mean + np.float32(0.1) * (slope - mean)
-                square = square + np.float32(0.01) * (slope * slope - square)
+                rows = np.arange(len(slope)) if isinstance(rows, slice) else rows
+                weight, mean, square = (part[name].take(rows, axis=0) for part in (self.network, self.mean, self.square))
+                mean += np.float32(0.1) * (slope - mean)
+                slope *= slope
+                square += np.float32(0.01) * (slope - square)
                 self.mean[name][rows], self.square[name][rows] = mean, square
-                self.network[name][rows] -= np.float32(rate) * mean / (np.sqrt(square) + np.float32(1e-6))
+                mean *= np.float32(rate)
+                mean /= np.sqrt(square) + np.float32(1e-6)
+                weight -= mean
+                self.network[name][rows] = weight
         self.words += len(numbers)
 
     def lines(self) -> tuple[np.ndarray, np.ndarray]:

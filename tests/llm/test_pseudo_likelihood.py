@@ -53,6 +53,20 @@ def test_chances_of_all_words_add_up_to_one(size):
     assert np.isclose(np.exp(chances).sum(), 1, atol=1e-4)
 
 
+def test_words_with_the_same_ending_of_their_hash_keep_their_numbers():
+    hashes = np.arange(1, 2002) * 2**40 + 7
+    known = model.Vocabulary(hashes[:2000], np.arange(2000, 0, -1), np.ones(model.GROUPS, int))
+    assert known.numbers(hashes).tolist() == [*range(2000), 2000 + 7]
+
+
+def test_large_weights_keep_chances_in_range():
+    known = vocabulary(2000)
+    network = model.network_of(model.initial_weights(known) * 100, known)
+    every = np.random.default_rng(3).permutation(known.edge)
+    chances = model.log_probabilities(network, known, np.tile([0, 1, 2, known.edge], (len(every), 1)), every)
+    assert np.isfinite(chances).all() and np.isclose(np.exp(chances).sum(), 1, atol=1e-3)
+
+
 def test_words_are_told_apart_by_their_uses(documents):
     # Made-up words: 1500 used forty times each, 300 three times, 300 once.
     often, seldom, once = ([f"{kind}{at}" for at in range(n)] for kind, n in (("often", 1500), ("seldom", 300), ("once", 300)))
